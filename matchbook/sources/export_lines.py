@@ -139,9 +139,10 @@ _MONEY_CANDIDATES = ["capital", "capitalsocial", "capitalsocialdaempresa", "valo
 
 def _pick(headers: Column, candidates: list[str]) -> Column:
     """The last header whose normalized form equals the first present candidate."""
-    picks = [
-        F.try_element_at(F.filter(headers, lambda h, c=c: h["norm"] == F.lit(c)), F.lit(-1))["name"] for c in candidates
-    ]
+    def named(cand: str):
+        return lambda h: h["norm"] == F.lit(cand)
+
+    picks = [F.try_element_at(F.filter(headers, named(c)), F.lit(-1))["name"] for c in candidates]
     return F.coalesce(*picks)
 
 
