@@ -183,38 +183,63 @@ def pairs_by_root(pairs: DataFrame, golden: DataFrame, root_col: str = "cnpj_bas
     )
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of each edge, as ``(u, v)``."""
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    d = _undirected(edges)
+    low = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (
+        d.filter(F.col("v") > F.col("u"))
+        .join(low, "u")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    d = _undirected(edges).filter(F.col("v") < F.col("u"))
+    low = d.groupBy("u").agg(F.min("v").alias("m"))
+    to_low = d.join(low, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    self_link = low.select("u", F.col("m").alias("v"))
+    return to_low.unionByName(self_link).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id linked to it.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and stay inside the component, and chains of
-    length L settle in O(log L) rounds.  Each round is checkpointed to cut
-    the lineage; the loop runs on the driver, the work on the cluster.
+                         max_rounds: int = 200) -> DataFrame:
+    """``(node, component)``: each node of the edge list with the smallest id it is linked to.
+
+    The alternating algorithm of Kiveris et al. (2014): large-star and
+    small-star steps rewire the edges until every component is a star around
+    its smallest node, within O(log^2 n) rounds.  Each step is a grouped
+    minimum and a join; no node's neighbourhood is collected, so a hub with
+    millions of links costs no more than its partial aggregates.  Every round
+    is checkpointed to cut the lineage; only the loop runs on the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).filter(F.col("x") != F.col("y"))
-    both = both.unionByName(both.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("label")).withColumnRenamed("x", "node")
-    labels = labels.checkpoint(eager=True)
+    e = (
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
-        nb = both.join(labels.select(F.col("node").alias("y"), F.col("label").alias("ly")), "y")
-        prop = nb.groupBy("x").agg(F.min("ly").alias("m")).withColumnRenamed("x", "node")
-        step = labels.join(prop, "node").select("node", F.least("label", "m").alias("label"))
-        hop = step.alias("s").join(
-            step.select(F.col("node").alias("_n"), F.col("label").alias("_l")).alias("t"),
-            F.col("s.label") == F.col("t._n"),
-        ).select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("t._l")).alias("label"))
-        hop = hop.checkpoint(eager=True)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = hop
+        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        e = nxt
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    else:
+        raise RuntimeError("connected components did not settle")
+    roots = e.select(F.col("v").alias("node")).distinct().join(e.select(F.col("u").alias("node")), "node", "left_anti")
+    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
 
 
 def duplicate_clusters(pairs: DataFrame) -> DataFrame:
