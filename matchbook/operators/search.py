@@ -351,15 +351,22 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
 
 
 def approx_trigram_search_batch(golden: DataFrame, terms: DataFrame, threshold: float = 0.5,
-                                exclude: list[str] = ("phonetic_code",)) -> DataFrame:
-    """Strong batch matches (score >= ``threshold``) found by prefix filtering.
-
-    Named for the trade-off it allows, but the candidate rule is exact, so
-    its recall is complete; it is fast because only rare trigrams are joined.
+                                exclude: list[str] = ("phonetic_code",), method: str = "count") -> DataFrame:
+    """Strong batch matches (score >= ``threshold``) for every term.
+
+    A high threshold lets the size filter drop most name-term pairs before
+    the join, which is where the speed comes from.  Both candidate methods
+    are exact, so recall is complete: ``"count"`` counts shared trigrams in
+    the equi-join (fastest for term tables of ordinary size), ``"prefix"``
+    joins only each term's rarest trigrams and verifies candidates (for very
+    large term tables, where common trigrams dominate the join).
     """
     t = _terms(terms, None, list(exclude))
     names = golden.select("nome_padronizado").filter(F.col("nome_padronizado").isNotNull()).distinct()
-    hits = trigram_matches_by_prefix(names, "nome_padronizado", t, threshold, strict=False)
+    if method == "prefix":
+        hits = trigram_matches_by_prefix(names, "nome_padronizado", t, threshold, strict=False)
+    else:
+        hits = trigram_matches_by_counting(names, ["nome_padronizado"], "nome_padronizado", t, threshold)
     return hits.join(golden.select("id_golden", "nome_padronizado"), "nome_padronizado").select(
         "term_id", "id_golden", "score"
     )
@@ -370,14 +377,18 @@ def hybrid_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome_fantas
                         weights: tuple[float, float, float] = (0.5, 0.3, 0.2), k: int = 20) -> DataFrame:
     """``hybrid_search`` for every term at once, ``k`` best rows per term.
 
-    Candidates come from prefix-filtered trigram joins on distinct names.  A
+    Candidates come from trigram equi-joins on distinct names, whose join
+    rows count the shared trigrams (at a low threshold such as 0.15 this
+    beats prefix filtering, which must carry and re-intersect whole sets).  A
     name repeated in many rows fills at most ``k`` ranks, so each candidate is
     repeated min(occurrences, k) times before the per-term top-k, which Spark
     evaluates as a partial limit before the shuffle.
     """
     t = _terms(terms, list(purposes) if purposes else None)
     names = distinct_names(df, col)
-    hits = trigram_matches_by_prefix(names.select(col), col, t, prefilter, strict=True)
+    hits = trigram_matches_by_counting(names.select(col), [col], col, t, prefilter).filter(
+        S.passes(F.col("score"), prefilter, strict=True)
+    )
     with_terms = hits.join(small_side(t), "term_id").join(names, col)
     parts = hybrid_parts(F.col(col), F.col("term"), F.col("score"), weights)
     scored = with_terms.select(

@@ -99,8 +99,10 @@ def test_trigram_batch_scan_and_postings_equal_brute_force(spark, golden, terms,
 
 def test_prefix_filtered_search_has_full_recall(golden, terms):
     want = _brute_trigram(golden, terms, 0.5)
-    got = {(r["term_id"], r["id_golden"]): r["score"] for r in SR.approx_trigram_search_batch(golden, terms).collect()}
-    assert got == want
+    for method in ("count", "prefix"):
+        got = {(r["term_id"], r["id_golden"]): r["score"]
+               for r in SR.approx_trigram_search_batch(golden, terms, method=method).collect()}
+        assert got == want, method
 
 
 def test_postings_rows(golden):
