@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import text as T
 from matchbook.functions.phonetics import double_metaphone_keys
-from matchbook.schemas import GOLDEN_COLUMNS
+from matchbook.operators.layout import spread_small
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
@@ -28,7 +28,7 @@ def add_phonetic_keys(df: DataFrame, col: str = "nome_fantasia",
                       primary: str = "fonetica_primaria", alternate: str = "fonetica_secundaria") -> DataFrame:
     """Add primary and alternate Double Metaphone keys of ``col`` (NULL stays NULL)."""
     keys = double_metaphone_keys(col)
-    return df.withColumn("_dm", keys).withColumn(primary, F.col("_dm.primary")).withColumn(
+    return spread_small(df).withColumn("_dm", keys).withColumn(primary, F.col("_dm.primary")).withColumn(
         alternate, F.col("_dm.alternate")
     ).drop("_dm")
 
@@ -89,41 +89,38 @@ class GoldenBuild:
 
 def golden_rows(staging: DataFrame, col: str = "nome_fantasia", keep: tuple[str, ...] = (),
                 whole_word: bool = False, processed_at: _dt.datetime | None = None) -> DataFrame:
-    """Golden columns (without ids) for the rows that pass the gate."""
-    accepted = T.passes_gate(col)
-    keys = double_metaphone_keys(col)
-    return (
-        staging.filter(accepted)
-        .select(
-            F.col(col).alias("nome_original"),
-            T.standardize(col, whole_word).alias("nome_padronizado"),
-            keys.alias("_dm"),
-            load_timestamp(processed_at).alias("data_processamento"),
-            *keep,
-        )
-        .select(
-            "nome_original",
-            "nome_padronizado",
-            F.col("_dm.primary").alias("fonetica_primaria"),
-            F.col("_dm.alternate").alias("fonetica_secundaria"),
-            "data_processamento",
-            *keep,
-        )
+    """Golden columns without ids and keys, for the rows that pass the gate."""
+    return staging.filter(T.passes_gate(col)).select(
+        F.col(col).alias("nome_original"),
+        T.standardize(col, whole_word).alias("nome_padronizado"),
+        load_timestamp(processed_at).alias("data_processamento"),
+        *keep,
     )
 
 
 def build_golden(staging: DataFrame, col: str = "nome_fantasia", keep: tuple[str, ...] = (),
                  whole_word: bool = False, processed_at: _dt.datetime | None = None,
                  start: int = 1) -> GoldenBuild:
-    """The staging-to-golden job: gate, standardize, key, number and stamp.
+    """The staging-to-golden job: gate, standardize, number, key and stamp.
 
     ``keep`` carries source columns (such as the establishment key) through.
     ``whole_word`` selects the standard name that drops suffixes only as
-    whole words.  Ids are 1..N (or from ``start``) in the input's order.
+    whole words.  Ids are 1..N (or from ``start``) in the input's order; they
+    are assigned before the phonetic keys, so the id pass never runs the
+    encoder, and the keys come from the raw name.
     """
     rows = golden_rows(staging, col, keep, whole_word, processed_at)
-    golden = assign_surrogate_ids(rows, start=start, id_col="id_golden")
-    golden = golden.select(*GOLDEN_COLUMNS, *keep)
+    numbered = spread_small(assign_surrogate_ids(rows, start=start, id_col="id_golden"))
+    keys = double_metaphone_keys("nome_original")
+    golden = numbered.withColumn("_dm", keys).select(
+        "id_golden",
+        "nome_original",
+        "nome_padronizado",
+        F.col("_dm.primary").alias("fonetica_primaria"),
+        F.col("_dm.alternate").alias("fonetica_secundaria"),
+        "data_processamento",
+        *keep,
+    )
     rejects = staging.filter(~T.passes_gate(col)).select(
         F.col(col).alias("nome_fantasia"), F.lit(T.GATE_REASON).alias("motivo")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
-from matchbook.functions.text import col_of
+from matchbook.operators.layout import spread_small
 
 # Term tables up to this many rows are broadcast to every task.
 BROADCAST_TERMS_MAX_ROWS = 200_000
@@ -58,7 +58,7 @@ def edit_distance_search(df: DataFrame, col: str = "nome_fantasia", target: str
         length = (max(0, len(target) - hi), len(target) + hi)
     d = S.edit_distance(col, F.lit(target), hi)
     out = (
-        df.filter(F.col(col).isNotNull() & F.length(col).between(*length))
+        spread_small(df.select(col)).filter(F.col(col).isNotNull() & F.length(col).between(*length))
         .select(F.col(col).alias("nome_fantasia"), F.lit(target).alias("alvo"), d.alias("distancia_edicao"))
         .filter(F.col("distancia_edicao").between(lo, hi))
         .orderBy("distancia_edicao", "nome_fantasia")
@@ -73,7 +73,7 @@ def sound_alike_search(df: DataFrame, col: str = "nome_fantasia", target: str =
     code = S.soundex_code(col)
     target_code = S.soundex_code(F.lit(target))
     out = (
-        df.filter(F.col(col).isNotNull())
+        spread_small(df.select(col)).filter(F.col(col).isNotNull())
         .select(
             F.col(col).alias("nome_fantasia"),
             F.lit(target).alias("termo_alvo"),
@@ -94,7 +94,7 @@ def trigram_search(df: DataFrame, col: str = "nome_fantasia", target: str = "SER
     """Every row at or above the trigram threshold, best first, no limit."""
     score = S.similarity_to(col, target)
     return (
-        df.filter(F.col(col).isNotNull())
+        spread_small(df.select(col)).filter(F.col(col).isNotNull())
         .select(F.col(col).alias("nome_fantasia"), score.alias("score"))
         .filter(S.passes(F.col("score"), threshold, strict=False))
         .orderBy(F.desc("score"), "nome_fantasia")
@@ -106,7 +106,7 @@ def trigram_vs_edit_search(df: DataFrame, col: str = "nome_fantasia", target: st
     """Trigram matches (strictly above the threshold) beside their edit distance."""
     score = S.similarity_to(col, target)
     out = (
-        df.filter(F.col(col).isNotNull())
+        spread_small(df.select(col)).filter(F.col(col).isNotNull())
         .select(F.col(col).alias("nome_fantasia"), score.alias("_score"))
         .filter(S.passes(F.col("_score"), threshold, strict=True))
         .select(
@@ -144,7 +144,7 @@ def hybrid_search(df: DataFrame, col: str = "nome_fantasia", target: str = "OFIC
     edit-distance and Soundex scores (0-100, one decimal)."""
     trgm = S.similarity_to(col, target)
     scored = (
-        df.filter(F.col(col).isNotNull())
+        spread_small(df.select(col)).filter(F.col(col).isNotNull())
         .select(F.col(col).alias("nome_fantasia"), trgm.alias("_trgm"))
         .filter(S.passes(F.col("_trgm"), prefilter, strict=True))
     )
