@@ -228,11 +228,14 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
         .distinct()
         .checkpoint(eager=True)
     )
+    size = e.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets: equal size and one-way containment mean equal.
+        settled = nxt_size == size and nxt.subtract(e).limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if settled:
             break
     else:
         raise RuntimeError("connected components did not settle")

@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import text as T
 from matchbook.functions.phonetics import double_metaphone_keys
-from matchbook.operators.layout import spread_small
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
@@ -28,7 +27,7 @@ def add_phonetic_keys(df: DataFrame, col: str = "nome_fantasia",
                       primary: str = "fonetica_primaria", alternate: str = "fonetica_secundaria") -> DataFrame:
     """Add primary and alternate Double Metaphone keys of ``col`` (NULL stays NULL)."""
     keys = double_metaphone_keys(col)
-    return spread_small(df).withColumn("_dm", keys).withColumn(primary, F.col("_dm.primary")).withColumn(
+    return df.withColumn("_dm", keys).withColumn(primary, F.col("_dm.primary")).withColumn(
         alternate, F.col("_dm.alternate")
     ).drop("_dm")
 
@@ -65,6 +64,7 @@ def assign_surrogate_ids(df: DataFrame, order_by: list[str] | None = None, start
         offsets.append((row["_part"], running))
         running += row["_n"]
     off_schema = StructType([StructField("_part", LongType()), StructField("_offset", LongType())])
+    # One row per partition of the input, so it is broadcast.
     off = F.broadcast(spark.createDataFrame(offsets, off_schema))
     out = tagged.withColumn("_part", part).join(off, "_part").withColumn(
         id_col, F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
@@ -106,11 +106,11 @@ def build_golden(staging: DataFrame, col: str = "nome_fantasia", keep: tuple[str
     ``keep`` carries source columns (such as the establishment key) through.
     ``whole_word`` selects the standard name that drops suffixes only as
     whole words.  Ids are 1..N (or from ``start``) in the input's order; they
-    are assigned before the phonetic keys, so the id pass never runs the
-    encoder, and the keys come from the raw name.
+    are assigned before the phonetic keys, so the counting pass of the ids
+    never runs the encoder.  The keys come from the raw name.
     """
     rows = golden_rows(staging, col, keep, whole_word, processed_at)
-    numbered = spread_small(assign_surrogate_ids(rows, start=start, id_col="id_golden"))
+    numbered = assign_surrogate_ids(rows, start=start, id_col="id_golden")
     keys = double_metaphone_keys("nome_original")
     golden = numbered.withColumn("_dm", keys).select(
         "id_golden",

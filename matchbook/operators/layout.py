@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchbook.sources.tables import ensure_checkpoint_dir
 
@@ -28,3 +29,18 @@ def spread_small(df: DataFrame) -> DataFrame:
         return df
     ensure_checkpoint_dir(spark)
     return df.repartition(cores).checkpoint(eager=True)
+
+
+# Lookup tables up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+
+    The count runs on the small side only (terms, one row per file or per
+    partition); beyond the bound the join is left to the optimizer, which
+    shuffles both sides.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -17,21 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
-from matchbook.operators.layout import spread_small
-
-# Term tables up to this many rows are broadcast to every task.
-BROADCAST_TERMS_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_TERMS_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
-
-    The count is taken on the term side only; beyond the bound the join
-    falls back to a shuffled join chosen by the optimizer.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from matchbook.operators.layout import small_side, spread_small
 
 def distinct_names(df: DataFrame, col: str = "nome_fantasia") -> DataFrame:
     """Distinct non-NULL names with ``occurrences`` (partial aggregation first)."""

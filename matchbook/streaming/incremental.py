@@ -170,6 +170,7 @@ def stream_duplicate_report(spark: SparkSession, golden_path: str, report_path:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(_bucket(buckets=buckets).alias("bucket")).distinct()
         golden = spark.read.parquet(golden_path).drop("batch_id").withColumn("bucket", _bucket(buckets=buckets))
+        # touched holds at most `buckets` rows, so it is broadcast.
         affected = golden.join(F.broadcast(touched), "bucket", "left_semi")
         pairs = DUP.score_pairs(DUP.neighbor_pairs(affected))
         with_bucket = pairs.join(affected.select(F.col("id_golden").alias("id_a"), "bucket"), "id_a")
