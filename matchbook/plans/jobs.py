@@ -415,7 +415,8 @@ def corrupt_company_file(spark, data_dir, seed: int = DEFAULT_SEED):
 
 def corrupt_establishments(spark, data_dir, seed: int = DEFAULT_SEED):
     """Dirty establishments: corrupted trade names, as quoted CSV."""
-    dirty = N.corrupt_table(staging(spark, data_dir), key="cnpj_basico", seed=seed)
+    stg = staging(spark, data_dir)
+    dirty = N.corrupt_table(stg, key=N.row_key(stg.columns), seed=seed)
     path = table_path(spark, "corrupt_establishments", data_dir, "csv")
     csv_files.write_quoted_csv(dirty, path)
     return csv_files.read_quoted_csv(spark, path)
@@ -455,7 +456,8 @@ def capped_noise_run(spark, data_dir, seed: int = DEFAULT_SEED, limit: int = 100
 def noise_to_duplicates_end_to_end(spark, data_dir, seed: int = DEFAULT_SEED):
     """Corrupt staging, write and reload the CSV, build golden, report duplicates."""
     job = "noise_to_duplicates_end_to_end"
-    dirty = N.corrupt_table(staging(spark, data_dir), key="cnpj_basico", seed=seed)
+    stg = staging(spark, data_dir)
+    dirty = N.corrupt_table(stg, key=N.row_key(stg.columns), seed=seed)
     path = table_path(spark, job, data_dir, "csv")
     csv_files.write_quoted_csv(dirty, path)
     reloaded = csv_files.read_quoted_csv(spark, path)

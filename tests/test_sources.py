@@ -101,3 +101,51 @@ def test_load_staging_reads_csv_options(spark, scratch):
     row = df.first()
     assert row["cnpj_ordem"] is None and row["cnpj_dv"] == 'x"y\\' and row["nome_fantasia"] == "n l"
     assert row["situacao_cadastral"] == ""
+
+
+def _python_records(lines_rows):
+    """Records of each file by Python's csv module: an independent parse."""
+    import csv
+    import io
+
+    by_file = {}
+    for r in lines_rows:
+        by_file.setdefault(r["file_id"], []).append(r)
+    out = {}
+    for fid, rows in by_file.items():
+        rows.sort(key=lambda r: r["line_no"])
+        texts = []
+        for r in rows:
+            raw = bytes(r["raw"])
+            try:
+                t = raw.decode("utf-8")
+            except UnicodeDecodeError:
+                t = raw.decode("latin-1")
+            texts.append(t[:-1] if t.endswith("\r") else t)
+        reader = csv.reader(io.StringIO("\n".join(texts)), delimiter=";", quotechar='"', doublequote=True,
+                            strict=False)
+        while True:
+            start = reader.line_num + 1
+            try:
+                rec = next(reader)
+            except StopIteration:
+                break
+            out[(fid, start)] = [v.replace("\x00", " ") for v in rec]
+    return out
+
+
+def test_export_parse_matches_python_csv(spark, data_root):
+    import os
+
+    for folder in ("sf0.001", "odd"):
+        lines = spark.read.parquet(os.path.join(data_root, folder, "export_lines.parquet"))
+        est = lines.filter(F.col("kind") == "establishment")
+        want = {k: v for k, v in _python_records(est.collect()).items() if k[1] != 1}
+        rows, bad = export_lines.staging_rows(est)
+        got = {(r["source_file"], r["source_line"]): ["" if r[c] is None else r[c] for c in STAGING_COLUMNS]
+               for r in rows.collect()}
+        quarantined = {(r["source_file"], r["source_line"]): r["n_fields"] for r in bad.collect()}
+        assert {k for k, v in want.items() if len(v) == 21} == set(got), folder
+        assert {k: len(v) for k, v in want.items() if len(v) != 21} == quarantined, folder
+        for k, v in got.items():
+            assert v == want[k], (folder, k)
