@@ -139,6 +139,26 @@ def duplicate_report(golden: DataFrame, threshold: float = 0.7, **kwargs) -> Dat
     return score_pairs(neighbor_pairs(golden, **kwargs), threshold)
 
 
+def duplicate_report_both_keys(golden: DataFrame, threshold: float = 0.7, **kwargs) -> DataFrame:
+    """The report with candidates from primary-key and alternate-key blocks.
+
+    Each pair appears once, with ``found_by`` = 'primary', 'alternate' or
+    'both', so the pairs that primary blocking alone misses can be counted.
+    """
+    prim = duplicate_report(golden, threshold, **kwargs).withColumn("_p", F.lit(True))
+    alt = score_pairs(neighbor_pairs(golden, block_col="fonetica_secundaria", **kwargs), threshold).withColumn(
+        "_a", F.lit(True)
+    )
+    keys = ["id_a", "empresa_a", "id_b", "empresa_b", "score"]
+    both = prim.join(alt, keys, "full_outer")
+    found = (
+        F.when(F.col("_p") & F.col("_a"), F.lit("both"))
+        .when(F.col("_p"), F.lit("primary"))
+        .otherwise(F.lit("alternate"))
+    )
+    return both.select(*keys, found.alias("found_by"))
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a snapshot at ``path``, replacing the previous one, and read it back."""
     df.write.mode("overwrite").parquet(path)

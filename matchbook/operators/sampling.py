@@ -26,3 +26,8 @@ def head_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataF
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def count_rows(df: DataFrame, out: str = "row_count") -> DataFrame:
+    """One row with the number of rows, repeats and all-empty rows included."""
+    return df.agg(F.count(F.lit(1)).alias(out))

@@ -141,7 +141,7 @@ def reject_counts_by_state(spark, data_dir):
 
 def count_staging_rows(spark, data_dir):
     """The number of staging rows, repeats included."""
-    return staging(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))
+    return sampling.count_rows(staging(spark, data_dir))
 
 
 # -- golden table -----------------------------------------------------------
@@ -258,6 +258,13 @@ def duplicate_pairs_by_root(spark, data_dir):
     return DUP.pairs_by_root(report, golden)
 
 
+def duplicate_report_both_keys(spark, data_dir):
+    """Duplicate pairs from primary and alternate phonetic blocks, with which found them."""
+    golden = stored_golden(spark, data_dir, "duplicate_report_both_keys")
+    path = table_path(spark, "duplicate_report_both_keys", data_dir, "duplicate_report")
+    return DUP.materialize(DUP.duplicate_report_both_keys(golden), path)
+
+
 def duplicate_clusters(spark, data_dir):
     """Connected groups of golden rows linked by duplicate pairs."""
     return DUP.duplicate_clusters(_report(spark, data_dir, "duplicate_clusters"))

@@ -115,3 +115,17 @@ def test_pairs_scores_above_threshold_only(spark, small):
     rescored = report.select(trigram_similarity("empresa_a", "empresa_b").alias("s"), "score")
     assert rescored.filter(F.col("s") != F.col("score")).count() == 0
     assert report.filter(F.col("score").cast("double") <= 0.7).count() == 0
+
+
+def test_report_from_both_keys(spark):
+    ts = dt.datetime(2026, 1, 1)
+    # made-up golden rows whose alternate keys join blocks the primary keys split
+    rows = [(1, "A", "FARMACIA SOL", "FRMS", "FRMX"), (2, "B", "FARMACIA SOL", "FRMX", "FRMX"),
+            (3, "C", "PADARIA SOL", "PTRS", "PTRS"), (4, "D", "PADARIA SOL", "PTRS", "PTRS")]
+    golden = spark.createDataFrame(
+        [(i, o, s, p, a, ts) for i, o, s, p, a in rows],
+        "id_golden bigint, nome_original string, nome_padronizado string, fonetica_primaria string, "
+        "fonetica_secundaria string, data_processamento timestamp",
+    )
+    got = {(r["id_a"], r["id_b"]): r["found_by"] for r in DUP.duplicate_report_both_keys(golden).collect()}
+    assert got == {(1, 2): "alternate", (3, 4): "both"}

@@ -22,6 +22,7 @@ COLUMNS = {
     "duplicate_pairs_by_root": ["id_a", "id_b", "score", "root_a", "ordem_a", "root_b", "ordem_b", "same_root"],
     "phonetic_block_sizes": ["block", "rows", "distinct_names", "candidate_pairs"],
     "duplicate_clusters": ["id_golden", "cluster_id", "cluster_size"],
+    "duplicate_report_both_keys": ["id_a", "empresa_a", "id_b", "empresa_b", "score", "found_by"],
     "phonetic_variant_groups": ["codigo_fonetico", "qtd_variacoes", "variacoes_agrupadas"],
     "approx_block_heavy_hitters": ["block", "est_rows"],
     "build_golden": ["id_golden", "nome_original", "nome_padronizado", "fonetica_primaria", "fonetica_secundaria",
