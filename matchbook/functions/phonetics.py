@@ -27,6 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matchbook.shipping import ship_package
+
 _VOWELS = frozenset("AEIOUY")
 _ASCII_UPPER = str.maketrans("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _PAD = "     "
@@ -595,11 +597,13 @@ def _dm_udf(names: pd.Series) -> pd.DataFrame:
 
 def double_metaphone_keys(c: str | Column) -> Column:
     """Struct ``<primary, alternate>`` of Double Metaphone codes; NULL stays NULL."""
+    ship_package()
     return _dm_udf(F.col(c) if isinstance(c, str) else c)
 
 
 def metaphone_code(c: str | Column, max_len: int = 6) -> Column:
     """Metaphone code of a column, at most ``max_len`` characters."""
+    ship_package()
 
     @F.pandas_udf(StringType())
     def _mp(names: pd.Series) -> pd.Series:

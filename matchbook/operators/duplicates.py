@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import similarity as S
 
@@ -95,6 +96,7 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
     """
     spark = golden.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = golden.filter(F.col(block_col).isNotNull()).select(
         F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
