@@ -97,11 +97,14 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
     spark = golden.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = golden.filter(F.col(block_col).isNotNull()).select(
         F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
     )
-    ranged = rows.repartitionByRange(n, "block", "name", "id").sortWithinPartitions("block", "name", "id")
+    # Without a fixed count, adaptive execution may merge adjacent ranges,
+    # which keeps each task's rows contiguous in the sort order.
+    keys = ("block", "name", "id")
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     done = ranged.mapInPandas(_pairs_in_partition, _NEIGHBOR_SCHEMA).checkpoint(eager=True)
     inner = done.filter(F.col("kind") == "pair")
     edges = done.filter(F.col("kind") != "pair")

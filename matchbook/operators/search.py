@@ -267,9 +267,10 @@ def build_trigram_postings(golden: DataFrame, id_col: str = "id_golden",
 
 
 def cluster_postings(postings: DataFrame, partitions: int | None = None) -> DataFrame:
-    spark = postings.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return postings.repartitionByRange(n, "trigram", "id_golden").sortWithinPartitions("trigram", "id_golden")
+    """Range-partition postings on (trigram, id) and sort each part, for storage."""
+    keys = ("trigram", "id_golden")
+    ranged = postings.repartitionByRange(partitions, *keys) if partitions else postings.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.3,

@@ -58,7 +58,7 @@ def _window_pairs(golden):
 def test_neighbor_pairs_equal_a_plain_window_for_any_partitioning(spark, small):
     golden = G.build_golden(jobs.staging(spark, small)).golden.cache()
     want = sorted(tuple(r) for r in _window_pairs(golden).collect())
-    for parts in (1, 5, 23):
+    for parts in (None, 1, 5, 23):
         got = sorted(tuple(r) for r in DUP.neighbor_pairs(golden, partitions=parts).collect())
         assert got == want, parts
 
