@@ -234,6 +234,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_low.unionByName(self_link).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every child ``u`` has one parent ``v`` and no parent is a child.
+
+    Then each component is a star around its smallest node, the fixed point
+    of the rounds below.
+    """
+    two_parents = edges.groupBy("u").count().filter(F.col("count") > 1).limit(1).count()
+    if two_parents:
+        return False
+    parent_is_child = edges.select("v").join(edges.select(F.col("u").alias("v")), "v", "left_semi")
+    return parent_is_child.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
                          max_rounds: int = 200) -> DataFrame:
     """``(node, component)``: each node of the edge list with the smallest id it is linked to.
@@ -253,15 +266,10 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
         .distinct()
         .checkpoint(eager=True)
     )
-    size = e.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        nxt_size = nxt.count()
-        # Both are sets: equal size and one-way containment mean equal.
-        settled = nxt_size == size and nxt.subtract(e).limit(1).count() == 0
-        e, size = nxt, nxt_size
-        if settled:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not settle")
     roots = e.select(F.col("v").alias("node")).distinct().join(e.select(F.col("u").alias("node")), "node", "left_anti")
