@@ -240,11 +240,10 @@ def _is_star_forest(edges: DataFrame) -> bool:
     Then each component is a star around its smallest node, the fixed point
     of the rounds below.
     """
-    two_parents = edges.groupBy("u").count().filter(F.col("count") > 1).limit(1).count()
-    if two_parents:
-        return False
+    two_parents = edges.groupBy("u").count().filter(F.col("count") > 1).select(F.lit(1).alias("x"))
     parent_is_child = edges.select("v").join(edges.select(F.col("u").alias("v")), "v", "left_semi")
-    return parent_is_child.limit(1).count() == 0
+    violations = two_parents.unionByName(parent_is_child.select(F.lit(1).alias("x")))
+    return violations.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
@@ -256,7 +255,8 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     its smallest node, within O(log^2 n) rounds.  Each step is a grouped
     minimum and a join; no node's neighbourhood is collected, so a hub with
     millions of links costs no more than its partial aggregates.  Every round
-    is checkpointed to cut the lineage; only the loop runs on the driver.
+    is checkpointed: a round reads the previous edges twice, so without a cut
+    the plan would double each round.  Only the loop runs on the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = (
