@@ -170,6 +170,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_duplicates(golden: DataFrame, path: str, threshold: float = 0.7) -> DataFrame:
+    """Rebuild the stored duplicate report of ``golden`` at ``path`` for later queries."""
+    return materialize(duplicate_report(golden, threshold), path)
+
+
 def top_duplicates(pairs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` highest-scoring pairs, ties by ``id_a``."""
     return pairs.orderBy(F.desc("score"), "id_a").limit(k).select(

@@ -219,7 +219,7 @@ def neighbor_pairs(spark, data_dir):
 
 def _report(spark, data_dir, job: str, golden: DataFrame | None = None) -> DataFrame:
     g = golden if golden is not None else stored_golden(spark, data_dir, job)
-    return DUP.materialize(DUP.duplicate_report(g), table_path(spark, job, data_dir, "duplicate_report"))
+    return DUP.materialize_duplicates(g, table_path(spark, job, data_dir, "duplicate_report"))
 
 
 def duplicate_report(spark, data_dir):

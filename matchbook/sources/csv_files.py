@@ -103,3 +103,61 @@ def read_quoted_csv(spark: SparkSession, path: str, schema=STAGING) -> DataFrame
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_mixed_encoding(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Read ``sep``-separated files with a header whose lines mix UTF-8 and Latin-1.
+
+    Spark's text source keeps each line's bytes as they are, so every line is
+    decoded on its own: as UTF-8 when valid, else as Latin-1, and never read
+    twice.  A file's header is the first line of its split that starts at
+    byte 0.  Records must fit on one line.  Columns are named by the header
+    of the first file; short records are padded with '' and extra fields
+    dropped, as ``read_delimited`` does.
+    """
+    from matchbook.operators.layout import small_side
+    from matchbook.sources.export_lines import field_value
+
+    separator = f'{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+    raw = F.col("value").cast("binary")
+    text = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.decode(raw, "ISO-8859-1"))
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("start"),
+        F.monotonically_increasing_id().alias("pos"),
+        text.alias("text"),
+    )
+    firsts = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min("pos").alias("pos"))
+    headers = lines.join(small_side(firsts), ["file", "pos"], "left_semi")
+    first_header = headers.orderBy("file").select("text").first()
+    if first_header is None:
+        raise ValueError(f"no header in {path}")
+    names = [_unquote(x) for x in _split_plain(first_header[0], sep)]
+    fields = F.split("text", separator, -1)
+    body = lines.join(small_side(firsts), ["file", "pos"], "left_anti").filter(F.col("text") != "")
+    cols = [
+        F.coalesce(field_value(F.try_element_at(fields, F.lit(i + 1)), False), F.lit("")).alias(n)
+        for i, n in enumerate(names)
+    ]
+    return body.select(*cols)
+
+
+def _split_plain(line: str, sep: str) -> list[str]:
+    """Split one header line on separators outside quotes."""
+    out, cur, quoted = [], [], False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        if ch == sep and not quoted:
+            out.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    out.append("".join(cur))
+    return out
+
+
+def _unquote(field: str) -> str:
+    if len(field) >= 2 and field[0] == '"' and field[-1] == '"':
+        return field[1:-1].replace('""', '"')
+    return field

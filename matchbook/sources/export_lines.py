@@ -99,7 +99,7 @@ def records(lines: DataFrame) -> DataFrame:
     return single.unionByName(joined)
 
 
-def _field_value(raw: Column, bare_empty_as_null: bool) -> Column:
+def field_value(raw: Column, bare_empty_as_null: bool) -> Column:
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     bare = F.when(raw == "", F.lit(None).cast("string")) if bare_empty_as_null else F.lit("")
@@ -123,7 +123,7 @@ def staging_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     recs = split_fields(records(est)).filter(F.col("source_line") != 1)
     good = recs.filter(F.col("n_fields") == len(STAGING_COLUMNS))
     rows = good.select(
-        *[_field_value(F.try_element_at("fields", F.lit(i + 1)), True).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
+        *[field_value(F.try_element_at("fields", F.lit(i + 1)), True).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
         F.col("file_id").alias("source_file"),
         F.col("source_line").cast("long").alias("source_line"),
     )
@@ -161,8 +161,8 @@ def company_rows(lines: DataFrame) -> DataFrame:
         F.transform(
             "fields",
             lambda f: F.struct(
-                _field_value(f, False).alias("name"),
-                F.regexp_replace(F.lower(_field_value(f, False)), r"[^\p{L}\p{N}]", "").alias("norm"),
+                field_value(f, False).alias("name"),
+                F.regexp_replace(F.lower(field_value(f, False)), r"[^\p{L}\p{N}]", "").alias("norm"),
             ),
         ).alias("_headers"),
     )
@@ -177,7 +177,7 @@ def company_rows(lines: DataFrame) -> DataFrame:
     )
     data = recs.filter(F.col("source_line") != 1)
     cols = [
-        F.coalesce(_field_value(F.try_element_at("fields", F.lit(i + 1)), False), F.lit("")).alias(c)
+        F.coalesce(field_value(F.try_element_at("fields", F.lit(i + 1)), False), F.lit("")).alias(c)
         for i, c in enumerate(COMPANY_COLUMNS)
     ]
     return data.join(small_side(header), "file_id", "left").select(

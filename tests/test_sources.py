@@ -149,3 +149,17 @@ def test_export_parse_matches_python_csv(spark, data_root):
         assert {k: len(v) for k, v in want.items() if len(v) != 21} == quarantined, folder
         for k, v in got.items():
             assert v == want[k], (folder, k)
+
+
+def test_mixed_encoding_files(spark, scratch):
+    # made-up company rows for the test, one line in Latin-1
+    with open(f"{scratch}/a.csv", "wb") as fh:
+        fh.write('"CNPJ";"Razão"\n'.encode("utf-8"))
+        fh.write('"1";"AÇÃO"\n'.encode("latin-1"))
+        fh.write('"2";"AÇÃO"\r\n'.encode("utf-8"))
+        fh.write('"3"\n'.encode("utf-8"))
+    with open(f"{scratch}/b.csv", "wb") as fh:
+        fh.write('"CNPJ";"Razão"\n"4";"X;Y";"extra"\n'.encode("utf-8"))
+    df = csv_files.read_mixed_encoding(spark, scratch)
+    assert df.columns == ["CNPJ", "Razão"]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "AÇÃO"), ("2", "AÇÃO"), ("3", ""), ("4", "X;Y")]
