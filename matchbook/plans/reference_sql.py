@@ -80,6 +80,14 @@ SELECT nome_fantasia, trim(regexp_replace(upper(nome_fantasia), '{_STANDARD}', '
 FROM establishments_raw
 """
 
+COMPANY_NAMES_CLEANED_SQL = f"""
+SELECT cnpj_basico, razao_social, sem AS sem_documento,
+       CASE WHEN regexp_matches(sem, '{_CUT}') THEN trim(regexp_replace(sem, '{_CUT}', ''), ' ') ELSE sem END
+         AS nucleo,
+       trim(regexp_replace(upper(razao_social), '{_STANDARD}', '', 'g'), ' ') AS nome_padronizado
+FROM (SELECT *, trim(regexp_replace(razao_social, '[0-9]+$', ''), ' ') AS sem FROM company_master)
+"""
+
 STAGING_AS_EXPORTED_SQL = """
 SELECT coalesce(cnpj_basico, '') AS cnpj_basico, coalesce(cnpj_ordem, '') AS cnpj_ordem,
        coalesce(cnpj_dv, '') AS cnpj_dv, coalesce(identificador, '') AS identificador,
@@ -143,6 +151,7 @@ BY_JOB = {
     "cut_at_legal_suffix": NAMES_CUT_AT_LEGAL_FORM_SQL,
     "strip_final_legal_suffix": NAMES_WITHOUT_FINAL_LEGAL_FORM_SQL,
     "standardize_names": STANDARD_NAMES_SQL,
+    "standardize_company_names": COMPANY_NAMES_CLEANED_SQL,
     "write_quoted_csv": STAGING_AS_EXPORTED_SQL,
     "assign_surrogate_ids": STAGING_NUMBERED_SQL,
     "trigram_search": NAMES_LIKE_SERVICOS_SQL,
