@@ -373,10 +373,10 @@ def hybrid_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome_fantas
     """
     t = _terms(terms, list(purposes) if purposes else None)
     names = distinct_names(df, col)
-    hits = trigram_matches_by_counting(names.select(col), [col], col, t, prefilter).filter(
+    hits = trigram_matches_by_counting(names, [col, "occurrences"], col, t, prefilter).filter(
         S.passes(F.col("score"), prefilter, strict=True)
     )
-    with_terms = hits.join(small_side(t), "term_id").join(names, col)
+    with_terms = hits.join(small_side(t), "term_id")
     parts = hybrid_parts(F.col(col), F.col("term"), F.col("score"), weights)
     scored = with_terms.select(
         "term_id", F.col(col).alias("nome_fantasia"),
