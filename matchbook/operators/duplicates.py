@@ -85,6 +85,21 @@ def _pairs_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         )
 
 
+def ranged_rows(golden: DataFrame, block_col: str = "fonetica_primaria", name_col: str = "nome_padronizado",
+                id_col: str = "id_golden", partitions: int | None = None) -> DataFrame:
+    """``(block, name, id)`` range-partitioned and sorted on all three.
+
+    Without a fixed count, adaptive execution may merge adjacent ranges,
+    which keeps each task's rows contiguous in the sort order.
+    """
+    rows = golden.filter(F.col(block_col).isNotNull()).select(
+        F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
+    )
+    keys = ("block", "name", "id")
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
 def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
                    name_col: str = "nome_padronizado", id_col: str = "id_golden",
                    partitions: int | None = None) -> DataFrame:
@@ -97,14 +112,7 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
     spark = golden.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    rows = golden.filter(F.col(block_col).isNotNull()).select(
-        F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
-    )
-    # Without a fixed count, adaptive execution may merge adjacent ranges,
-    # which keeps each task's rows contiguous in the sort order.
-    keys = ("block", "name", "id")
-    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
-    ranged = ranged.sortWithinPartitions(*keys)
+    ranged = ranged_rows(golden, block_col, name_col, id_col, partitions)
     done = ranged.mapInPandas(_pairs_in_partition, _NEIGHBOR_SCHEMA).checkpoint(eager=True)
     inner = done.filter(F.col("kind") == "pair")
     edges = done.filter(F.col("kind") != "pair")

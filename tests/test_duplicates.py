@@ -129,3 +129,15 @@ def test_report_from_both_keys(spark):
     )
     got = {(r["id_a"], r["id_b"]): r["found_by"] for r in DUP.duplicate_report_both_keys(golden).collect()}
     assert got == {(1, 2): "alternate", (3, 4): "both"}
+
+
+def test_hot_block_is_spread_over_partitions(spark):
+    # made-up golden rows: one block holds 40% of all rows, with few names
+    hot = [(i, "X", f"REDE SUPER {i % 7}", "RTSP") for i in range(1, 4001)]
+    rest = [(10000 + i, "Y", f"LOJA {i}", f"B{i % 300:03d}") for i in range(6000)]
+    golden = _golden(spark, hot + rest)
+    sizes = [r["n"] for r in DUP.ranged_rows(golden, partitions=10).groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 10 and max(sizes) < 2 * (10000 / 10)
+    got = sorted(tuple(r) for r in DUP.neighbor_pairs(golden, partitions=10).collect())
+    assert got == sorted(tuple(r) for r in _window_pairs(golden).collect())
