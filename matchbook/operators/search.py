@@ -254,9 +254,10 @@ def build_trigram_postings(golden: DataFrame, id_col: str = "id_golden",
                            col: str = "nome_padronizado") -> DataFrame:
     """``(trigram, id_golden, n_trigrams)``: one row per row and distinct trigram.
 
-    Range-partitioned and sorted by ``(trigram, id)`` so that the stored files
-    are clustered by trigram (row-group statistics then skip most of the data
-    for a lookup) and a very common trigram is split over several files.
+    Store the result through ``cluster_postings``, which range-partitions and
+    sorts it by ``(trigram, id)``: files are then clustered by trigram, so
+    row-group statistics skip most of the data for a lookup, and a very
+    common trigram is split over several files.
     """
     grams = golden.select(F.col(id_col).alias("id_golden"), S.trigrams(col).alias("_t")).filter(
         F.size("_t") > 0
@@ -273,6 +274,10 @@ def cluster_postings(postings: DataFrame, partitions: int | None = None) -> Data
     return ranged.sortWithinPartitions(*keys)
 
 
+# Term trigram sets up to this size are pushed to the postings scan.
+MAX_PUSHED_TRIGRAMS = 20_000
+
+
 def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.3,
                     exclude: list[str] = ("phonetic_code",)) -> DataFrame:
     """Answer all terms from stored postings: the indexed form of the batch scan.
@@ -286,6 +291,9 @@ def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.
     t = _terms(terms, None, list(exclude))
     tg = small_side(term_trigrams(t))
     p = postings.select("trigram", "id_golden", F.col("n_trigrams").alias("n_name"))
+    wanted = term_trigrams(t).select("trigram").distinct().limit(MAX_PUSHED_TRIGRAMS + 1).collect()
+    if len(wanted) <= MAX_PUSHED_TRIGRAMS:
+        p = p.filter(F.col("trigram").isin([r[0] for r in wanted]))
     joined = p.join(tg, (p["trigram"] == tg["trigram"]) & _size_bounds_ok(p["n_name"], tg["n_term"], threshold))
     shared = joined.groupBy("term_id", "id_golden", "n_name", "n_term").agg(F.count(F.lit(1)).alias("_shared"))
     return shared.select(
