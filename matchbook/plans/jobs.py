@@ -6,6 +6,13 @@ tables ``establishments_raw``, ``company_master``, ``export_lines`` and
 ``search_terms``.  Jobs that store tables (the golden table, the duplicate
 report, postings, staging, CSV exports) write them below the session's
 ``spark.checkpoint.dir`` and return what they stored, read back.
+
+The golden table, the duplicate report and the trigram postings of a data
+folder are shared: ``build_golden``, ``duplicate_report`` and
+``build_trigram_postings`` rebuild and replace them, and the jobs that use
+them read the stored snapshot, building it first only when it is missing.
+Variants (whole-word names, kept source keys, the company file, corrupted
+input) store their own tables.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ from matchbook.operators import sampling
 from matchbook.operators import search as SR
 from matchbook.schemas import COMPANY, COMPANY_COLUMNS, STAGING_COLUMNS
 from matchbook.sources import csv_files, export_lines
-from matchbook.sources.tables import reload_table, table_path
+from matchbook.sources.tables import reload_table, table_exists, table_path
 
 log = logging.getLogger("matchbook")
 
@@ -165,30 +172,47 @@ def stored_golden(spark, data_dir, job: str, source: DataFrame | None = None, co
 
 
 def build_golden(spark, data_dir):
-    """The golden table from staging; rejects stored beside it, counts logged."""
+    """The golden table from staging, replacing the stored one; rejects stored
+    beside it, counts logged."""
     src = staging(spark, data_dir)
     build = G.build_golden(src)
-    golden = G.write_golden(build, table_path(spark, "build_golden", data_dir, "golden"))
-    reload_table(build.rejects, table_path(spark, "build_golden", data_dir, "rejects"))
+    golden = G.write_golden(build, table_path(spark, "golden", data_dir, "golden"))
+    reload_table(build.rejects, table_path(spark, "golden", data_dir, "rejects"))
     counts = G.gate_counts(src)
     log.info("golden build: %d accepted, %d rejected", counts["accepted"], counts["rejected"])
     return golden
 
 
+def golden_table(spark, data_dir) -> DataFrame:
+    """The stored golden table of ``data_dir``, built first if there is none."""
+    path = table_path(spark, "golden", data_dir, "golden")
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return build_golden(spark, data_dir)
+
+
+def report_table(spark, data_dir) -> DataFrame:
+    """The stored duplicate report of the golden table, built first if there is none."""
+    path = table_path(spark, "duplicate_report", data_dir, "duplicate_report")
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return duplicate_report(spark, data_dir)
+
+
 def sample_golden_rows(spark, data_dir, n: int = 15, seed: int = DEFAULT_SEED):
     """A repeatable random sample of golden rows."""
-    golden = stored_golden(spark, data_dir, "sample_golden_rows")
+    golden = golden_table(spark, data_dir)
     return sampling.sample_rows(golden, n, "id_golden", seed)
 
 
 def phonetic_block_sizes(spark, data_dir):
     """Rows and distinct standard names per primary phonetic block."""
-    return DUP.phonetic_block_sizes(stored_golden(spark, data_dir, "phonetic_block_sizes"))
+    return DUP.phonetic_block_sizes(golden_table(spark, data_dir))
 
 
 def approx_block_heavy_hitters(spark, data_dir):
     """The 20 largest primary phonetic blocks."""
-    return DUP.block_heavy_hitters(stored_golden(spark, data_dir, "approx_block_heavy_hitters"))
+    return DUP.block_heavy_hitters(golden_table(spark, data_dir))
 
 
 def phonetic_variant_groups(spark, data_dir):
@@ -214,35 +238,32 @@ def phonetic_variant_groups(spark, data_dir):
 
 def neighbor_pairs(spark, data_dir):
     """Sorted-neighbourhood candidate pairs within primary phonetic blocks."""
-    return DUP.neighbor_pairs(stored_golden(spark, data_dir, "neighbor_pairs"))
+    return DUP.neighbor_pairs(golden_table(spark, data_dir))
 
 
-def _report(spark, data_dir, job: str, golden: DataFrame | None = None) -> DataFrame:
-    g = golden if golden is not None else stored_golden(spark, data_dir, job)
-    return DUP.materialize_duplicates(g, table_path(spark, job, data_dir, "duplicate_report"))
+def _report(spark, data_dir, job: str, golden: DataFrame) -> DataFrame:
+    return DUP.materialize_duplicates(golden, table_path(spark, job, data_dir, "duplicate_report"))
 
 
 def duplicate_report(spark, data_dir):
-    """The stored duplicate report: neighbour pairs with similarity above 0.7."""
-    return _report(spark, data_dir, "duplicate_report")
+    """The duplicate report of the stored golden table, stored as a snapshot that
+    replaces the previous one; the report-based jobs read that snapshot."""
+    return _report(spark, data_dir, "duplicate_report", golden_table(spark, data_dir))
 
 
 def top_duplicates(spark, data_dir):
-    """The 20 highest-scoring duplicate pairs."""
-    return DUP.top_duplicates(_report(spark, data_dir, "top_duplicates"))
+    """The 20 highest-scoring duplicate pairs of the stored report."""
+    return DUP.top_duplicates(report_table(spark, data_dir))
 
 
 def audit_duplicate_pairs(spark, data_dir):
-    """Near-identical pairs with both original and both standard names."""
-    golden = stored_golden(spark, data_dir, "audit_duplicate_pairs")
-    return DUP.audit_duplicate_pairs(_report(spark, data_dir, "audit_duplicate_pairs", golden), golden)
+    """Near-identical pairs of the stored report with both original and both standard names."""
+    return DUP.audit_duplicate_pairs(report_table(spark, data_dir), golden_table(spark, data_dir))
 
 
 def audit_sample(spark, data_dir, n: int = 20, seed: int = DEFAULT_SEED):
     """A repeatable random sample of 20 audited pairs."""
-    golden = stored_golden(spark, data_dir, "audit_sample")
-    audit = DUP.audit_duplicate_pairs(_report(spark, data_dir, "audit_sample", golden), golden)
-    return sampling.sample_rows(audit, n, "id_a", seed)
+    return sampling.sample_rows(audit_duplicate_pairs(spark, data_dir), n, "id_a", seed)
 
 
 def duplicate_report_whole_word(spark, data_dir):
@@ -260,14 +281,14 @@ def duplicate_pairs_by_root(spark, data_dir):
 
 def duplicate_report_both_keys(spark, data_dir):
     """Duplicate pairs from primary and alternate phonetic blocks, with which found them."""
-    golden = stored_golden(spark, data_dir, "duplicate_report_both_keys")
+    golden = golden_table(spark, data_dir)
     path = table_path(spark, "duplicate_report_both_keys", data_dir, "duplicate_report")
     return DUP.materialize(DUP.duplicate_report_both_keys(golden), path)
 
 
 def duplicate_clusters(spark, data_dir):
-    """Connected groups of golden rows linked by duplicate pairs."""
-    return DUP.duplicate_clusters(_report(spark, data_dir, "duplicate_clusters"))
+    """Connected groups of golden rows linked by the stored report's pairs."""
+    return DUP.duplicate_clusters(report_table(spark, data_dir))
 
 
 def company_duplicate_report(spark, data_dir):
@@ -328,37 +349,31 @@ def sound_alike_search_batch(spark, data_dir):
 
 def trigram_search_batch(spark, data_dir):
     """Trigram search of the golden table for every term, threshold 0.3."""
-    golden = stored_golden(spark, data_dir, "trigram_search_batch")
-    return SR.trigram_search_batch(golden, terms(spark, data_dir))
-
-
-def _stored_postings(spark, data_dir, job: str) -> DataFrame:
-    golden = stored_golden(spark, data_dir, job)
-    postings = SR.cluster_postings(SR.build_trigram_postings(golden))
-    return reload_table(postings, table_path(spark, job, data_dir, "trigram_postings"))
+    return SR.trigram_search_batch(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
 def build_trigram_postings(spark, data_dir):
-    """The stored trigram postings of the golden table, clustered by trigram."""
-    return _stored_postings(spark, data_dir, "build_trigram_postings")
+    """The trigram postings of the stored golden table, stored clustered by
+    trigram and replacing the previous ones."""
+    postings = SR.cluster_postings(SR.build_trigram_postings(golden_table(spark, data_dir)))
+    return reload_table(postings, table_path(spark, "postings", data_dir, "trigram_postings"))
 
 
 def postings_search(spark, data_dir):
-    """The batch trigram search answered from stored postings."""
-    postings = _stored_postings(spark, data_dir, "postings_search")
+    """The batch trigram search answered from the stored postings (built first if missing)."""
+    path = table_path(spark, "postings", data_dir, "trigram_postings")
+    postings = spark.read.parquet(path) if table_exists(spark, path) else build_trigram_postings(spark, data_dir)
     return SR.postings_search(postings, terms(spark, data_dir))
 
 
 def approx_trigram_search_batch(spark, data_dir):
     """Strong batch trigram matches (score at least 0.5) via prefix filtering."""
-    golden = stored_golden(spark, data_dir, "approx_trigram_search_batch")
-    return SR.approx_trigram_search_batch(golden, terms(spark, data_dir))
+    return SR.approx_trigram_search_batch(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
 def phonetic_lookup(spark, data_dir):
     """Golden rows whose primary or alternate key equals a code term."""
-    golden = stored_golden(spark, data_dir, "phonetic_lookup")
-    return SR.phonetic_lookup(golden, terms(spark, data_dir))
+    return SR.phonetic_lookup(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
 # -- sources and sinks ----------------------------------------------------------

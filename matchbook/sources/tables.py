@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +38,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A short hash of this package's sources, so stored tables of other code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _dirs, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:10]
+
+
 def table_path(spark: SparkSession, job: str, source: str, table: str) -> str:
-    """A stable location for ``table`` of ``job`` run over input ``source``."""
+    """A stable location for ``table`` of ``job`` run over input ``source`` by this code."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/matchbook/{tag}/{job}/{table}"
+    return f"{shared_dir(spark).rstrip('/')}/matchbook/{code_fingerprint()}/{tag}/{job}/{table}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed write (its ``_SUCCESS`` marker) is at ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def reload_table(df: DataFrame, path: str) -> DataFrame:
