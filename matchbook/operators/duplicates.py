@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from matchbook.operators.layout import spread_small
 from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import similarity as S
@@ -139,10 +140,15 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
 
 
 def score_pairs(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Keep candidates whose standard names score strictly above ``threshold``."""
+    """Keep candidates whose standard names score strictly above ``threshold``.
+
+    Adaptive execution sizes partitions by bytes, so a small candidate table
+    may arrive in a couple of partitions; it is spread over all cores before
+    the regular-expression scoring.
+    """
     score = S.trigram_similarity("empresa_a", "empresa_b")
     return (
-        pairs.select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
+        spread_small(pairs).select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
         .filter(S.passes(F.col("score"), threshold, strict=True))
     )
 
