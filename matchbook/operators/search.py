@@ -259,9 +259,8 @@ def build_trigram_postings(golden: DataFrame, id_col: str = "id_golden",
     row-group statistics skip most of the data for a lookup, and a very
     common trigram is split over several files.
     """
-    grams = golden.select(F.col(id_col).alias("id_golden"), S.trigrams(col).alias("_t")).filter(
-        F.size("_t") > 0
-    )
+    rows = spread_small(golden.select(F.col(id_col).alias("id_golden"), F.col(col).alias("_name")))
+    grams = rows.select("id_golden", S.trigrams("_name").alias("_t")).filter(F.size("_t") > 0)
     return grams.select(
         F.explode("_t").alias("trigram"), "id_golden", F.size("_t").cast("int").alias("n_trigrams")
     )
