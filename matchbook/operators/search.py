@@ -413,3 +413,35 @@ def phonetic_lookup(golden: DataFrame, terms: DataFrame, purposes: list[str] = (
     )
     return prim.unionByName(alt)
 
+
+
+def phonetic_block_search(golden: DataFrame, terms: DataFrame, purposes: list[str] | None = ("any",),
+                          k: int = 10) -> DataFrame:
+    """For each term, the ``k`` golden rows of its phonetic blocks most similar to it.
+
+    The term is standardized like golden names and keyed with Double
+    Metaphone; rows whose primary key equals either key of the term are the
+    candidates (two broadcast equi-joins), ranked by trigram similarity of
+    standard names, then id.  This is the lookup the blocking keys serve:
+    only the term's blocks are read, never the whole table.
+    """
+    from matchbook.functions.phonetics import double_metaphone_keys
+    from matchbook.functions.text import standardize
+
+    t = _terms(terms, list(purposes) if purposes else None).select(
+        "term_id", "term", standardize("term").alias("_std"), double_metaphone_keys("term").alias("_k")
+    )
+    keys = t.select("term_id", "_std", F.col("_k.primary").alias("block")).unionByName(
+        t.select("term_id", "_std", F.col("_k.alternate").alias("block"))
+    ).filter(F.col("block").isNotNull()).distinct()
+    g = golden.select("id_golden", "nome_padronizado", F.col("fonetica_primaria").alias("block"))
+    cand = g.join(small_side(keys), "block").select(
+        "term_id", "id_golden", "nome_padronizado", "block",
+        S.trigram_similarity("nome_padronizado", "_std").alias("score"),
+    )
+    w = Window.partitionBy("term_id").orderBy(F.desc("score"), "id_golden")
+    return (
+        cand.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select("term_id", "rank", "id_golden", "nome_padronizado", "block", "score")
+    )

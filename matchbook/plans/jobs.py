@@ -376,6 +376,11 @@ def phonetic_lookup(spark, data_dir):
     return SR.phonetic_lookup(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
+def phonetic_block_search(spark, data_dir):
+    """The 10 golden rows of each general term's phonetic blocks most similar to it."""
+    return SR.phonetic_block_search(golden_table(spark, data_dir), terms(spark, data_dir))
+
+
 # -- sources and sinks ----------------------------------------------------------
 
 def load_staging_csv(spark, data_dir):

@@ -44,6 +44,7 @@ COLUMNS = {
     "trigram_search_batch": ["term_id", "id_golden", "score"],
     "postings_search": ["term_id", "id_golden", "score"],
     "phonetic_lookup": ["term_id", "id_golden", "nome_original", "matched_on"],
+    "phonetic_block_search": ["term_id", "rank", "id_golden", "nome_padronizado", "block", "score"],
     "approx_trigram_search_batch": ["term_id", "id_golden", "score"],
     "sound_alike_search_batch": ["term_id", "nome_fantasia", "soundex_code", "occurrences"],
     "company_duplicate_report": ["id_a", "root_a", "empresa_a", "id_b", "root_b", "empresa_b", "score"],

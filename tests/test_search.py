@@ -147,3 +147,20 @@ def test_phonetic_lookup_matches_both_keys(spark, terms):
     )
     got = sorted((r["term_id"], r["id_golden"], r["matched_on"]) for r in SR.phonetic_lookup(g, terms).collect())
     assert got == [(8, 1, "alternate"), (8, 1, "primary"), (8, 2, "primary"), (8, 3, "alternate")]
+
+
+def test_phonetic_block_search_reads_only_term_blocks(spark, golden, terms):
+    from matchbook.functions.phonetics import double_metaphone
+
+    got = SR.phonetic_block_search(golden, terms, purposes=["any"], k=5).collect()
+    blocks = {r["term_id"]: set(double_metaphone(r["term"]))
+              for r in terms.filter(F.col("purpose") == "any").collect()}
+    by_term = {}
+    for r in got:
+        assert r["block"] in blocks.get(r["term_id"], set()), r
+        by_term.setdefault(r["term_id"], []).append(r)
+    for rows in by_term.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        assert [r["score"] for r in rows] == sorted((r["score"] for r in rows), reverse=True)
+    assert 2 in by_term and 6 in by_term
