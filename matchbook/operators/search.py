@@ -162,7 +162,7 @@ def edit_distance_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome
     length: an equi-join instead of a cross product, and exact.
     """
     lo, hi = dist
-    names = distinct_names(df, col).withColumn("_len", F.length(col))
+    names = spread_small(distinct_names(df, col)).withColumn("_len", F.length(col))
     t = _terms(terms, list(purposes) if purposes else None)
     t = t.withColumn(
         "_len",
@@ -180,7 +180,7 @@ def sound_alike_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome_f
                              purposes: list[str] | None = ("sound", "any")) -> DataFrame:
     """Distinct names with the same Soundex code as a term (grade 4) that do
     not contain the term in any case.  An equi-join on the code."""
-    names = distinct_names(df, col).withColumn("soundex_code", S.soundex_code(col))
+    names = spread_small(distinct_names(df, col)).withColumn("soundex_code", S.soundex_code(col))
     t = (
         _terms(terms, list(purposes) if purposes else None)
         .withColumn("soundex_code", S.soundex_code("term"))
@@ -219,7 +219,7 @@ def trigram_matches_by_counting(keys: DataFrame, key_cols: list[str], name_col:
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
-    name_grams = keys.select(*key_cols, S.trigrams(name_col).alias("_t")).select(
+    name_grams = spread_small(keys).select(*key_cols, S.trigrams(name_col).alias("_t")).select(
         *key_cols, F.size("_t").alias("n_name"), F.explode("_t").alias("trigram")
     )
     tg = small_side(term_trigrams(terms))
@@ -315,7 +315,7 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
-    grams = keys.select(key_col, S.trigrams(key_col).alias("_t"))
+    grams = spread_small(keys).select(key_col, S.trigrams(key_col).alias("_t"))
     freq = (
         grams.sample(fraction=sample_fraction, seed=17)
         .select(F.explode("_t").alias("trigram"))
