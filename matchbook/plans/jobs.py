@@ -367,7 +367,7 @@ def postings_search(spark, data_dir):
 
 
 def approx_trigram_search_batch(spark, data_dir):
-    """Strong batch trigram matches (score at least 0.5) via prefix filtering."""
+    """Strong batch trigram matches (score at least 0.5) for every term."""
     return SR.approx_trigram_search_batch(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
