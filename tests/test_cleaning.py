@@ -101,3 +101,14 @@ def test_cleaning_rule_impact_counts_match_single_rules(spark, small):
     assert impact["cut_at_legal_suffix"] == jobs.cut_at_legal_suffix(spark, small).count()
     changed = stg.filter(F.col("nome_fantasia") != T.standardize("nome_fantasia")).count()
     assert impact["standardize_names"] == changed
+
+
+def test_approx_distinct_within_five_percent(spark, data_root):
+    import os
+
+    stg = jobs.staging(spark, os.path.join(data_root, "sf0.01"))
+    est = {r["uf"]: r["est_distinct_names"] for r in C.approx_distinct_names_by_state(stg).collect()}
+    exact = {r["uf"]: r["n"] for r in stg.filter(F.col("nome_fantasia").isNotNull())
+             .groupBy(T.normalized_state("uf").alias("uf")).agg(F.count_distinct("nome_fantasia").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

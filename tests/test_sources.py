@@ -163,3 +163,10 @@ def test_mixed_encoding_files(spark, scratch):
     df = csv_files.read_mixed_encoding(spark, scratch)
     assert df.columns == ["CNPJ", "Razão"]
     assert sorted(tuple(r) for r in df.collect()) == [("1", "AÇÃO"), ("2", "AÇÃO"), ("3", ""), ("4", "X;Y")]
+
+
+def test_read_delimited_pads_short_records(spark, scratch):
+    with open(f"{scratch}/d.csv", "w", encoding="utf-8") as fh:
+        fh.write('"a";"b";"c"\n"1";"2";"3"\n"4"\n"5";"6";"7";"8"\n')
+    rows = sorted(tuple(r) for r in csv_files.read_delimited(spark, f"{scratch}/d.csv").collect())
+    assert rows == [("1", "2", "3"), ("4", "", ""), ("5", "6", "7")]
