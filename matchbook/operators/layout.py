@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 
 from matchbook.sources.tables import ensure_checkpoint_dir
 
-# Inputs with fewer splits than this are small enough to copy once.
-SMALL_INPUT_SPLITS = 64
+# Inputs the optimizer estimates below this size are small enough to copy once.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``; nothing is executed."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def spread_small(df: DataFrame) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
-    A small table can come as one or two Parquet row groups, which would
-    leave most cores idle while phonetic codes or regular-expression scores
-    are computed.  When the input has fewer splits than the cluster has
-    cores (and fewer than ``SMALL_INPUT_SPLITS``), it is repartitioned
-    round-robin and checkpointed, so that later filters cannot be pushed back
-    below the repartition.  Large inputs already have many splits and pass
-    through untouched: this never copies data at scale.
+    Small tables arrive in few partitions: a file of one or two row groups,
+    or a shuffle output that adaptive execution merged by bytes.  Either
+    would leave most cores idle while phonetic codes or regular-expression
+    scores are computed.  When the optimizer estimates the input below
+    ``SMALL_INPUT_BYTES``, it is repartitioned round-robin and checkpointed:
+    the input is computed once, later filters cannot be pushed back below the
+    repartition, and the following work reads the checkpoint.  The decision
+    uses only the estimate, so it never runs a job, and large inputs pass
+    through untouched.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores or parts >= SMALL_INPUT_SPLITS:
+    size = estimated_bytes(df)
+    if cores < 2 or size is None or size > SMALL_INPUT_BYTES:
         return df
     ensure_checkpoint_dir(spark)
     return df.repartition(cores).checkpoint(eager=True)
