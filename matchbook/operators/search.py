@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
 from matchbook.operators.layout import small_side, spread_small
+from matchbook.sources.tables import ensure_checkpoint_dir
 
 def distinct_names(df: DataFrame, col: str = "nome_fantasia") -> DataFrame:
     """Distinct non-NULL names with ``occurrences`` (partial aggregation first)."""
@@ -331,9 +332,12 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
         ),
     )
     keep = F.size("_tt") - F.ceil(F.size("_tt") * F.lit(threshold * (1 - 1e-6))) + 1
+    # At most the terms' own trigrams; checkpointed so that the size check
+    # does not repeat the sampling pass.
     prefix = ranked.filter(F.col("_rank") <= keep).select("term_id", "_tt", "trigram")
+    ensure_checkpoint_dir(keys.sparkSession)
+    pf = small_side(prefix.checkpoint(eager=True))
     name_grams = grams.select(key_col, "_t", F.explode("_t").alias("trigram"))
-    pf = small_side(prefix)
     cand = (
         name_grams.join(pf, "trigram")
         .filter(_size_bounds_ok(F.size("_t"), F.size("_tt"), threshold))

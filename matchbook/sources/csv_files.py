@@ -117,6 +117,7 @@ def read_mixed_encoding(spark: SparkSession, path: str, sep: str = ";") -> DataF
     """
     from matchbook.operators.layout import small_side
     from matchbook.sources.export_lines import field_value
+    from matchbook.sources.tables import ensure_checkpoint_dir
 
     separator = f'{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
     raw = F.col("value").cast("binary")
@@ -127,14 +128,18 @@ def read_mixed_encoding(spark: SparkSession, path: str, sep: str = ";") -> DataF
         F.monotonically_increasing_id().alias("pos"),
         text.alias("text"),
     )
-    firsts = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min("pos").alias("pos"))
-    headers = lines.join(small_side(firsts), ["file", "pos"], "left_semi")
+    # One row per file, computed once and checkpointed for its two uses.
+    ensure_checkpoint_dir(spark)
+    firsts = small_side(
+        lines.filter(F.col("start") == 0).groupBy("file").agg(F.min("pos").alias("pos")).checkpoint(eager=True)
+    )
+    headers = lines.join(firsts, ["file", "pos"], "left_semi")
     first_header = headers.orderBy("file").select("text").first()
     if first_header is None:
         raise ValueError(f"no header in {path}")
     names = [_unquote(x) for x in _split_plain(first_header[0], sep)]
     fields = F.split("text", separator, -1)
-    body = lines.join(small_side(firsts), ["file", "pos"], "left_anti").filter(F.col("text") != "")
+    body = lines.join(firsts, ["file", "pos"], "left_anti").filter(F.col("text") != "")
     cols = [
         F.coalesce(field_value(F.try_element_at(fields, F.lit(i + 1)), False), F.lit("")).alias(n)
         for i, n in enumerate(names)

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchbook.operators.layout import small_side
 from matchbook.schemas import COMPANY_COLUMNS, STAGING_COLUMNS
 
 # Lines per block for the running quote parity.
@@ -180,7 +179,9 @@ def company_rows(lines: DataFrame) -> DataFrame:
         F.coalesce(field_value(F.try_element_at("fields", F.lit(i + 1)), False), F.lit("")).alias(c)
         for i, c in enumerate(COMPANY_COLUMNS)
     ]
-    return data.join(small_side(header), "file_id", "left").select(
+    # One header row per file; the optimizer picks the join from its size
+    # estimate, so counting it (a second parse of every line) is avoided.
+    return data.join(header, "file_id", "left").select(
         *cols,
         F.col("file_id").alias("source_file"),
         F.col("source_line").cast("long").alias("source_line"),
