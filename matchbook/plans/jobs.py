@@ -177,9 +177,8 @@ def build_golden(spark, data_dir):
     src = staging(spark, data_dir)
     build = G.build_golden(src)
     golden = G.write_golden(build, table_path(spark, "golden", data_dir, "golden"))
-    reload_table(build.rejects, table_path(spark, "golden", data_dir, "rejects"))
-    counts = G.gate_counts(src)
-    log.info("golden build: %d accepted, %d rejected", counts["accepted"], counts["rejected"])
+    rejects = reload_table(build.rejects, table_path(spark, "golden", data_dir, "rejects"))
+    log.info("golden build: %d accepted, %d rejected", golden.count(), rejects.count())
     return golden
 
 
@@ -384,13 +383,15 @@ def phonetic_block_search(spark, data_dir):
 # -- sources and sinks ----------------------------------------------------------
 
 def load_staging_csv(spark, data_dir):
-    """Staging loaded from the establishment export files; malformed records quarantined."""
+    """Staging loaded from the establishment export files; malformed records quarantined.
+
+    The staging table replaces the previous load; loaded and quarantined
+    records are written in one pass over the lines.
+    """
     lines = read_table(spark, data_dir, "export_lines")
-    rows, bad = export_lines.staging_rows(lines)
-    out = reload_table(rows, table_path(spark, "load_staging_csv", data_dir, "staging"))
-    reload_table(bad, table_path(spark, "load_staging_csv", data_dir, "quarantine"))
-    log.info("staging load: %d rows", out.count())
-    return out
+    rows, bad = export_lines.load_establishment_files(lines, table_path(spark, "staging", data_dir, "load"))
+    log.info("staging load: %d rows, %d quarantined", rows.count(), bad.count())
+    return rows
 
 
 def read_company_files(spark, data_dir):
@@ -417,11 +418,9 @@ def write_quoted_csv(spark, data_dir):
 def refresh_golden_from_files(spark, data_dir):
     """Reload staging from all establishment files, then rebuild the golden table."""
     lines = read_table(spark, data_dir, "export_lines")
-    rows, bad = export_lines.staging_rows(lines)
     job = "refresh_golden_from_files"
-    stg = reload_table(rows, table_path(spark, job, data_dir, "staging"))
-    reload_table(bad, table_path(spark, job, data_dir, "quarantine"))
-    log.info("staging rows: %d", stg.count())
+    stg, bad = export_lines.load_establishment_files(lines, table_path(spark, job, data_dir, "load"))
+    log.info("staging rows: %d, quarantined: %d", stg.count(), bad.count())
     build = G.build_golden(stg)
     golden = G.write_golden(build, table_path(spark, job, data_dir, "golden"))
     reload_table(build.rejects, table_path(spark, job, data_dir, "rejects"))

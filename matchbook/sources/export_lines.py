@@ -133,6 +133,33 @@ def staging_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
+def load_establishment_files(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse establishment lines once and store loaded and quarantined records.
+
+    Both go to one table at ``path``, partitioned by ``status`` and replacing
+    any earlier load, so every line is decoded and parsed a single time.
+    Returns ``(staging rows, quarantined records)`` read back.
+    """
+    est = decode_lines(lines.filter(F.col("kind") == "establishment"))
+    recs = split_fields(records(est)).filter(F.col("source_line") != 1)
+    ok = F.col("n_fields") == len(STAGING_COLUMNS)
+    combined = recs.select(
+        *[F.when(ok, field_value(F.try_element_at("fields", F.lit(i + 1)), True)).alias(c)
+          for i, c in enumerate(STAGING_COLUMNS)],
+        F.col("file_id").alias("source_file"),
+        F.col("source_line").cast("long").alias("source_line"),
+        "n_fields",
+        F.when(~ok, F.col("text")).alias("text"),
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
+    )
+    combined.write.mode("overwrite").partitionBy("status").parquet(path)
+    spark = lines.sparkSession
+    stored = spark.read.parquet(path)
+    rows = stored.filter(F.col("status") == "loaded").select(*STAGING_COLUMNS, "source_file", "source_line")
+    bad = stored.filter(F.col("status") == "quarantined").select("source_file", "source_line", "n_fields", "text")
+    return rows, bad
+
+
 _NAME_CANDIDATES = ["razaosocial", "nomefantasia", "nomerazao", "nome", "razao"]
 _MONEY_CANDIDATES = ["capital", "capitalsocial", "capitalsocialdaempresa", "valor", "capitalizacao"]
 
