@@ -202,6 +202,19 @@ def _size_bounds_ok(n_name: Column, n_term: Column, threshold: float) -> Column:
     )
 
 
+def size_range(term_grams: DataFrame, threshold: float) -> tuple[float, float] | None:
+    """Trigram-set sizes a name can have and still reach ``threshold`` with some term.
+
+    From the smallest and largest term sets (one small aggregate over the
+    terms); ``None`` when no term has trigrams.
+    """
+    row = term_grams.agg(F.min("n_term").alias("lo"), F.max("n_term").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    slack = 1e-6
+    return row["lo"] * threshold * (1 - slack), row["hi"] / threshold * (1 + slack)
+
+
 def term_trigrams(terms: DataFrame) -> DataFrame:
     """``(term_id, trigram, n_term)`` for terms that have trigrams."""
     return (
@@ -220,10 +233,12 @@ def trigram_matches_by_counting(keys: DataFrame, key_cols: list[str], name_col:
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
-    name_grams = spread_small(keys).select(*key_cols, S.trigrams(name_col).alias("_t")).select(
-        *key_cols, F.size("_t").alias("n_name"), F.explode("_t").alias("trigram")
-    )
     tg = small_side(term_trigrams(terms))
+    bounds = size_range(tg, threshold)
+    with_sets = spread_small(keys).select(*key_cols, S.trigrams(name_col).alias("_t"))
+    if bounds is not None:
+        with_sets = with_sets.filter(F.size("_t").between(*bounds))
+    name_grams = with_sets.select(*key_cols, F.size("_t").alias("n_name"), F.explode("_t").alias("trigram"))
     joined = name_grams.join(
         tg, (name_grams["trigram"] == tg["trigram"]) & _size_bounds_ok(name_grams["n_name"], tg["n_term"], threshold)
     )
@@ -291,6 +306,9 @@ def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.
     t = _terms(terms, None, list(exclude))
     tg = small_side(term_trigrams(t))
     p = postings.select("trigram", "id_golden", F.col("n_trigrams").alias("n_name"))
+    bounds = size_range(tg, threshold)
+    if bounds is not None:
+        p = p.filter(F.col("n_name").between(*bounds))
     wanted = term_trigrams(t).select("trigram").distinct().limit(MAX_PUSHED_TRIGRAMS + 1).collect()
     if len(wanted) <= MAX_PUSHED_TRIGRAMS:
         p = p.filter(F.col("trigram").isin([r[0] for r in wanted]))
