@@ -236,12 +236,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     d = _undirected(edges)
     low = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (
-        d.filter(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    # Duplicates are removed by the small-star step that always follows.
+    return d.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
