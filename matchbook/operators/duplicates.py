@@ -144,11 +144,14 @@ def score_pairs(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, so a small candidate table
     may arrive in a couple of partitions; it is spread over all cores before
-    the regular-expression scoring.
+    the regular-expression scoring, by ranges of the neighbour order so that
+    the stored report keeps linked pairs together (which lets the cluster
+    job contract most chains inside single partitions).
     """
     score = S.trigram_similarity("empresa_a", "empresa_b")
+    order = ("block", "empresa_a", "id_a") if "block" in pairs.columns else None
     return (
-        spread_small(pairs).select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
+        spread_small(pairs, order).select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
         .filter(S.passes(F.col("score"), threshold, strict=True))
     )
 
@@ -249,6 +252,40 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_low.unionByName(self_link).distinct()
 
 
+def _stars_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over one partition's edges; emit each node's link to its local minimum.
+
+    Memory is bounded by the partition; every edge's two ends end up under
+    the same local minimum, so connectivity is unchanged.
+    """
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for pdf in batches:
+        for a, b in zip(pdf["u"].tolist(), pdf["v"].tolist()):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                if ra < rb:
+                    parent[rb] = ra
+                else:
+                    parent[ra] = rb
+    nodes = [n for n in parent if find(n) != n]
+    if nodes:
+        yield pd.DataFrame({"u": nodes, "v": [find(n) for n in nodes]})
+
+
+_EDGE_SCHEMA = StructType([StructField("u", LongType()), StructField("v", LongType())])
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every child ``u`` has one parent ``v`` and no parent is a child.
 
@@ -265,7 +302,10 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
                          max_rounds: int = 200) -> DataFrame:
     """``(node, component)``: each node of the edge list with the smallest id it is linked to.
 
-    The alternating algorithm of Kiveris et al. (2014): large-star and
+    First each partition's edges are contracted with a local union-find into
+    stars around their local minimum (exact for any edge order; fast when
+    linked pairs sit together, as in a report stored in sort order).  Then
+    the alternating algorithm of Kiveris et al. (2014): large-star and
     small-star steps rewire the edges until every component is a star around
     its smallest node, within O(log^2 n) rounds.  Each step is a grouped
     minimum and a join; no node's neighbourhood is collected, so a hub with
@@ -274,10 +314,11 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     the plan would double each round.  Only the loop runs on the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    ship_package(edges.sparkSession)
     e = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+        .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+        .mapInPandas(_stars_in_partition, _EDGE_SCHEMA)
         .distinct()
         .checkpoint(eager=True)
     )

@@ -19,7 +19,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def spread_small(df: DataFrame) -> DataFrame:
+def spread_small(df: DataFrame, order: tuple[str, ...] | None = None) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
     Small tables arrive in few partitions: a file of one or two row groups,
@@ -30,7 +30,9 @@ def spread_small(df: DataFrame) -> DataFrame:
     the input is computed once, later filters cannot be pushed back below the
     repartition, and the following work reads the checkpoint.  The decision
     uses only the estimate, so it never runs a job, and large inputs pass
-    through untouched.
+    through untouched.  With ``order`` the spread is by ranges of those
+    columns instead of round-robin, so each partition stays a contiguous run
+    of that order.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -38,7 +40,8 @@ def spread_small(df: DataFrame) -> DataFrame:
     if cores < 2 or size is None or size > SMALL_INPUT_BYTES:
         return df
     ensure_checkpoint_dir(spark)
-    return df.repartition(cores).checkpoint(eager=True)
+    spread = df.repartitionByRange(cores, *order) if order else df.repartition(cores)
+    return spread.checkpoint(eager=True)
 
 
 # Lookup tables up to this many rows are broadcast to every task.
