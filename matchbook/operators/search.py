@@ -313,7 +313,10 @@ def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.
     if len(wanted) <= MAX_PUSHED_TRIGRAMS:
         p = p.filter(F.col("trigram").isin([r[0] for r in wanted]))
     joined = p.join(tg, (p["trigram"] == tg["trigram"]) & _size_bounds_ok(p["n_name"], tg["n_term"], threshold))
-    shared = joined.groupBy("term_id", "id_golden", "n_name", "n_term").agg(F.count(F.lit(1)).alias("_shared"))
+    # Both sizes are fixed per term and per row, so they ride along as aggregates.
+    shared = joined.groupBy("term_id", "id_golden").agg(
+        F.count(F.lit(1)).alias("_shared"), F.max("n_name").alias("n_name"), F.max("n_term").alias("n_term")
+    )
     return shared.select(
         "term_id", "id_golden",
         S.trigram_score_from_counts(F.col("_shared"), F.col("n_name"), F.col("n_term")).alias("score"),
