@@ -19,6 +19,12 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def small_input(df: DataFrame) -> bool:
+    """True when the optimizer estimates ``df`` below ``SMALL_INPUT_BYTES`` (no job runs)."""
+    size = estimated_bytes(df)
+    return size is not None and size <= SMALL_INPUT_BYTES
+
+
 def spread_small(df: DataFrame, order: tuple[str, ...] | None = None) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 

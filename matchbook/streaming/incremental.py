@@ -172,7 +172,7 @@ def stream_duplicate_report(spark: SparkSession, golden_path: str, report_path:
         golden = spark.read.parquet(golden_path).drop("batch_id").withColumn("bucket", _bucket(buckets=buckets))
         # touched holds at most `buckets` rows, so it is broadcast.
         affected = golden.join(F.broadcast(touched), "bucket", "left_semi")
-        pairs = DUP.score_pairs(DUP.neighbor_pairs(affected))
+        pairs = DUP.score_pairs(DUP.neighbor_pairs(affected), spread=False)
         with_bucket = pairs.join(affected.select(F.col("id_golden").alias("id_a"), "bucket"), "id_a")
         # One marker row per touched bucket, so a bucket left without pairs
         # is still replaced; readers drop rows without id_a.
