@@ -15,11 +15,11 @@ LAZY_JOBS = [
     "phonetic_variant_groups", "edit_distance_search", "sound_alike_search", "trigram_search",
     "trigram_vs_edit_search", "hybrid_search", "hybrid_search_batch", "edit_distance_search_batch",
     "sound_alike_search_batch", "trigram_search_batch", "postings_search", "approx_trigram_search_batch",
-    "phonetic_lookup", "read_company_files", "load_audit_by_file", "inject_trailing_ids", "inject_typos",
+    "phonetic_lookup", "phonetic_block_search", "read_company_files", "load_audit_by_file", "inject_trailing_ids", "inject_typos",
     "inject_lowercase", "inject_leading_ids", "vary_money_formats", "capped_noise_run",
 ]
 
-PYTHON_ALLOWED = {"add_phonetic_keys", "phonetic_variant_groups"}
+PYTHON_ALLOWED = {"add_phonetic_keys", "phonetic_variant_groups", "phonetic_block_search"}
 
 
 def _plan(df):
