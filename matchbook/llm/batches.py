@@ -41,26 +41,28 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         at = end
 
 
-def add_columns(df: DataFrame, column: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]],
-                keep: bool = True) -> DataFrame:
+def add_columns(df: DataFrame, column: str, fields: str, compute: Callable[..., list[pa.Array]],
+                keep: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that ``compute`` makes of each piece of one column.
 
     ``fields`` declares the new columns as DDL.  Existing columns of the same
     names are replaced; all others pass through, ``column`` itself only with
-    ``keep``.
+    ``keep``.  ``compute`` also gets the columns named in ``also``, which end
+    here.
     """
     ship_package(df.sparkSession)
     new = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in new}
-    source = df.select(*[c for c in df.columns if c.lower() not in taken or c == column])
-    passed = [f for f in source.schema if f.name.lower() not in taken and (keep or f.name != column)]
+    source = df.select(*[c for c in df.columns if c.lower() not in taken or c in (column, *also)])
+    ended = {*also} if keep else {*also, column}
+    passed = [f for f in source.schema if f.name.lower() not in taken and f.name not in ended]
     kept, out = [f.name for f in passed], StructType(passed + list(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, column):
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(c) for c in kept] + compute(piece.column(column)), names=out.names)
+                    [piece.column(c) for c in kept] + compute(*map(piece.column, (column, *also))), names=out.names)
 
     return source.mapInArrow(run, out)
 

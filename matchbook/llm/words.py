@@ -17,7 +17,7 @@ from matchbook.llm.batches import text_buffers
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finaliser of splitmix64)."""
-    x = np.asarray(x, np.uint64)
+    x = np.atleast_1d(np.asarray(x, np.uint64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -75,6 +75,14 @@ def scan_words(column: pa.Array) -> Words:
     return Words(data, start, end, mix((total[end] - total[start]) * down[start]), np.searchsorted(start, offsets))
 
 
+def span_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each half-open range of a sequence of hashes."""
+    up, down = _powers_to(len(hashes))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=total[1:])
+    return mix((total[last] - total[first]) * down[first])
+
+
 def gram_hashes(words: Words, n: int) -> np.ndarray:
     """The hash of the ``n`` words from each word on; only meaningful where ``fits`` holds."""
     h = words.hash
