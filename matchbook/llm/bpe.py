@@ -26,6 +26,8 @@ from matchbook.llm.batches import add_columns
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a task remembers; the memory is emptied when full.
 REMEMBERED = 400_000
+#: Above every rank.
+UNMADE = 1 << 40
 
 
 class BytePairVocabulary(dict):
@@ -41,60 +43,85 @@ class BytePairVocabulary(dict):
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.apart: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.prefix: dict[int, int] = {}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+            if len(token) == 1 or self.halves_of(rank):
+                self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
 
     def __reduce__(self):
         return type(self), (self.rank_file, self.pattern)
 
-    def merged(self, piece: bytes) -> list[int]:
-        """Ids after merging the lowest-ranked neighbours until none can merge; for short pieces."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.tokens) + 256), i)
-                          for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[i] + parts[i + 1] not in self.ranks:
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+    def halves_of(self, token: int) -> tuple[int, int] | None:
+        """The two ids whose merge makes this token last; none for a byte or a token that merging never makes."""
+        if token not in self.halves:
+            parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
+            while len(parts) > 2:
+                joined = [self.ranks.get(self.tokens[a] + self.tokens[b], UNMADE) for a, b in zip(parts, parts[1:])]
+                i = joined.index(min(joined))
+                if joined[i] == UNMADE:
+                    break
+                parts[i:i + 2] = [joined[i]]
+            self.halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.halves[token]
 
     def compatible(self, left: int, right: int) -> bool:
-        """True when merging leaves these two tokens side by side; ``left`` -1 asks for ``right`` alone."""
+        """True when merging leaves these two tokens side by side.
+
+        Undoes the merges of both from the last to the first.  The tokens stay
+        apart unless the parts that meet at their border at some time would
+        have merged with each other before either merged away from the border.
+        """
         known = self.apart.get((left, right))
         if known is None:
-            ids = [right] if left < 0 else [left, right]
-            known = self.apart[left, right] = self.merged(b"".join(self.tokens[i] for i in ids)) == ids
+            a, b, a_until, b_until, known = left, right, UNMADE, UNMADE, True
+            while known:
+                joined = self.ranks.get(self.tokens[a] + self.tokens[b], UNMADE)
+                if joined < a_until and joined <= b_until and joined < UNMADE:
+                    known = False
+                elif len(self.tokens[a]) > 1 and (a > b or len(self.tokens[b]) == 1):
+                    a_until, a = a, self.halves_of(a)[1]
+                elif len(self.tokens[b]) > 1:
+                    b_until, b = b, self.halves_of(b)[0]
+                else:
+                    break
+            self.apart[left, right] = known
         return known
 
+    def shorter(self, token: int) -> int:
+        """The longest other token that this one begins with, or -1."""
+        if token not in self.prefix:
+            whole = self.tokens[token]
+            self.prefix[token] = next(
+                (r for n in range(len(whole) - 1, 0, -1)
+                 if (r := self.ranks.get(whole[:n])) is not None and (n == 1 or self.halves_of(r))), -1)
+        return self.prefix[token]
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        n = len(piece)
-        choices: list[list[tuple[int, int]]] = [[] for _ in range(n + 1)]
-        for end, found in self.automaton.iter(piece.decode("latin-1")):
-            choices[end + 1 - found[0]].append(found)
-        open_at = bytearray(b"\1") * (n + 1)
-        ids, back, at, k = [-1], [], 0, len(choices[0]) - 1
-        while at < n:
-            while k >= 0:
-                size, token = choices[at][k]
-                if open_at[at + size] and self.compatible(ids[-1], token):
-                    break
-                k -= 1
-            if k >= 0:
-                back.append((at, k))
+        longest = [-1] * (len(piece) + 1)
+        for end, (size, token) in self.automaton.iter(piece.decode("latin-1")):
+            longest[end + 1 - size] = token
+        open_at = bytearray(b"\1") * (len(piece) + 1)
+        ids, at, token = [], 0, longest[0]
+        while at < len(piece):
+            if token < 0:
+                open_at[at] = 0
+                last = ids.pop()
+                at -= len(self.tokens[last])
+                token = self.shorter(last)
+                continue
+            end = at + len(self.tokens[token])
+            if open_at[end] and (not ids or self.compatible(ids[-1], token)):
                 ids.append(token)
-                at += size
-                k = len(choices[at]) - 1
+                at, token = end, longest[end]
             else:
-                open_at[at] = 0
-                at, k = back.pop()
-                ids.pop()
-                k -= 1
-        return ids[1:]
+                token = self.shorter(token)
+        return ids
 
     def __missing__(self, piece: str) -> list[int]:
         if len(self) >= REMEMBERED:
@@ -142,8 +169,13 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str
 def decode_ids(tokens: DataFrame, vocabulary: BytePairVocabulary, ids_col: str = "token_ids") -> DataFrame:
     """``tokens`` with ``decoded``, the bytes of each row's ids; null ids decode to no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
-    return add_columns(tokens, ids_col, "decoded binary", lambda ids: [pa.array(
-        [shared.value.decode(x or []) for x in ids.to_pylist()], pa.binary())])
+
+    def decode(column: pa.Array) -> list[pa.Array]:
+        ids, sizes = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(sizes)
+        return [pa.array([shared.value.decode(ids[a:b].tolist()) for a, b in zip(ends - sizes, ends)], pa.binary())]
+
+    return add_columns(tokens, ids_col, "decoded binary", decode)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
