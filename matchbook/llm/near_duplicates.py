@@ -23,8 +23,6 @@ THRESHOLD = 0.8
 NO_ID = (1 << 63) - 1
 #: How far below the threshold a signature's estimate may be (over six standard errors) before the exact count.
 MARGIN = 0.17
-#: Different leaders that the bands of a crowd of near copies choose.
-LEADERS = 3
 
 
 def _document(id_col: str, text_col: str) -> Column:
@@ -46,43 +44,58 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
         F.col("agree") >= threshold - MARGIN).select("a", "b")
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _confirm(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(named, "node").select("node", "doc")
-    found = texts.join(wanted, "doc").dropDuplicates(["node"]).select("node", "text")
-    bags = add_columns(found, "text", "bag binary", pack_bags, keep=False).checkpoint()
     both = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
     return add_columns(both, "bag_a", "similarity double", lambda a, b: [pa.array(
         list(map(bag_similarity, a.to_pylist(), b.to_pylist())), pa.float64())], keep=False, also=("bag_b",)).filter(
         F.col("similarity") >= threshold).select("a", "b")
 
 
-def _candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each node with the leaders of its bands, and the members of all bands that hold several.
+def _crowds(nodes: DataFrame) -> DataFrame:
+    """Members of all bands that hold several nodes, each with its popularity: the members of all its bands.
 
-    A band's leader is its first node in one of a few random orders, so that a
-    node which just misses one leader of its group meets others.
+    In a crowd of near copies the text that most others derive from shares
+    the most bands, so it is the most popular.
     """
-    members = nodes.select("node", F.posexplode("bands").alias("nth", "band"))
-    order = F.struct(F.xxhash64("node", F.col("nth") % LEADERS).alias("order"), F.col("node"))
-    leaders = members.groupBy("band").agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1").select(
-        "band", F.col("first.node").alias("leader")).checkpoint()
-    crowded = members.join(leaders, "band").select("band", "node", "leader").checkpoint()
-    pairs = crowded.filter("node != leader").select(
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    crowded = members.join(sizes, "band").checkpoint()
+    popular = crowded.groupBy("node").agg(F.sum("n").alias("popularity")).checkpoint()
+    return crowded.drop("n").join(popular, "node").checkpoint()
+
+
+def _with_leaders(crowds: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b) of each member with the member of its band that comes last in ``order``; linear in the members."""
+    leaders = crowds.groupBy("band").agg(F.max(F.struct(order.alias("order"), "node", "root")).alias("last")).select(
+        "band", F.col("last.node").alias("leader"), F.col("last.root").alias("leader_root")).checkpoint()
+    return crowds.join(leaders, "band").filter("root != leader_root").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    return pairs, crowded
 
 
-def _across(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band and that the links so far leave in different groups."""
-    placed = crowded.join(roots, "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root")).checkpoint()
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
-        "low < high").select("band").checkpoint()
-    rest = placed.join(apart, "band").checkpoint()
-    return rest.toDF("band", "a", "root_a").join(rest.toDF("band", "b", "root_b"), "band").filter(
-        "root_a != root_b and a < b").select("a", "b").distinct()
+def _link(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``(node, root)`` of all nodes that links connect.
+
+    First every member of a band is compared with the most popular one, then,
+    in bands that still hold several groups, with others at random, until a
+    round finds no link.
+    """
+    crowds, nth = _crowds(nodes), 0
+    wanted = nodes.join(crowds.select("node").distinct(), "node").select("node", "doc")
+    found = texts.join(wanted, "doc").dropDuplicates(["node"]).select("node", "text")
+    bags = add_columns(found, "text", "bag binary", pack_bags, keep=False).checkpoint()
+    links = tried = roots = None
+    while True:
+        placed = crowds.withColumn("root", F.col("node")) if roots is None else crowds.join(roots, "node", "left").withColumn(
+            "root", F.coalesce("root", "node")).checkpoint()
+        order = F.xxhash64("node", F.lit(nth)) if nth else F.col("popularity")
+        pairs = _with_leaders(placed, order)
+        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if nth else pairs).checkpoint()
+        found = _confirm(_likely(pairs, nodes, threshold), bags, threshold).checkpoint()
+        if nth and found.isEmpty():
+            return roots
+        links, tried = (links.unionByName(found), tried.unionByName(pairs)) if nth else (found, pairs)
+        roots, nth = connect(links), nth + 1
 
 
 def _classify(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
@@ -95,14 +108,7 @@ def _classify(docs: DataFrame, threshold: float, id_col: str, text_col: str) ->
     nodes = rows.withColumnRenamed("row", "node").join(bags.select("node"), "node").select(
         "node", "doc", "bands", "sketch").checkpoint()
 
-    pairs, crowded = _candidates(nodes)
-    links = _confirm(_likely(pairs, nodes, threshold).checkpoint(), nodes, texts, threshold).checkpoint()
-    roots = connect(links)
-    more = _likely(_across(crowded, roots).join(pairs, ["a", "b"], "left_anti"), nodes, threshold).checkpoint()
-    if not more.isEmpty():
-        links = links.unionByName(_confirm(more, nodes, texts, threshold)).checkpoint()
-        roots = connect(links)
-
+    roots = _link(nodes, texts, threshold)
     placed = rows.select("row", "doc", "bag_a", "bag_b").join(bags, ["bag_a", "bag_b"], "left").join(
         roots, "node", "left").select("row", "doc", F.coalesce("root", "node", "row").alias("root")).checkpoint()
     firsts = placed.groupBy("root").agg(F.min(F.struct("doc.id", "row")).alias("first")).checkpoint()

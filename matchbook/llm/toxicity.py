@@ -129,7 +129,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE, feat
     apart = np.abs(rate[1] - rate[0]) / spread
     chosen = np.argsort(-apart, kind="stable")[:min(features, int((apart > CHANCE).sum()))]
     slot[chosen] = np.arange(len(chosen))
-    smooth = (counts[:, chosen] + 1) / (counts[:, chosen] + 1).sum(1, keepdims=True)
+    smooth = (counts[:, chosen] + 1) / (texts[:, None] + 2)
     ratio = np.log(smooth[1] / smooth[0])
     model = ToxicityModel(slot, np.zeros(len(chosen)), 0.0)
     shared = spark.sparkContext.broadcast(model)
