@@ -8,6 +8,7 @@ import tempfile
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,10 +53,26 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:10]
 
 
+def source_version(spark: SparkSession, source: str) -> str:
+    """A short hash of the names, sizes and times of all files below ``source``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count("*"), F.bit_xor("file")).first()
+    return hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, job: str, source: str, table: str) -> str:
-    """A stable location for ``table`` of ``job`` run over input ``source`` by this code."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/matchbook/{code_fingerprint()}/{tag}/{job}/{table}"
+    """The location of ``table`` of ``job`` run over the present files of ``source`` by this code.
+
+    When the input changes, so does the location: a table built from earlier
+    files is never read for later ones, and tables of one version fit together.
+    Other sessions with the same ``spark.checkpoint.dir`` find the table.
+    """
+    name = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(name.encode()).hexdigest()[:12]
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    version = source_version(spark, source)
+    return f"{folder.rstrip('/')}/matchbook/{code_fingerprint()}/{tag}-{version}/{job}/{table}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

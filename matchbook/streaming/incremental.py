@@ -141,8 +141,8 @@ def stream_golden_append(spark: SparkSession, landing: str, golden_path: str, co
             done = spark.read.parquet(counter_path).filter(F.col("batch_id") < batch_id)
             start += int(done.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
         build = G.build_golden(batch.select(*STAGING_COLUMNS), processed_at=dt.datetime.now(), start=start)
+        written = build.golden.count()  # a first batch without accepted rows leaves no table to count
         _replace_partition(build.golden, golden_path, "batch_id", batch_id)
-        written = spark.read.parquet(golden_path).filter(F.col("batch_id") == batch_id).count()
         counter = spark.createDataFrame([(written,)], "rows long")
         _replace_partition(counter, counter_path, "batch_id", batch_id)
 
