@@ -8,9 +8,12 @@ place in one level to its place in the next, so no block needs decoding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchbook.llm.batches import add_columns, pieces
 from matchbook.shipping import ship_package
@@ -33,6 +37,18 @@ BLOCK = 512
 END_ID = 2
 _MAGIC = 0x31434144
 
+#: The steps of a tokenizer that lower-cases text and cuts it into letters, single digits and signs.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+WORD_PARTS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: Words of visible ASCII but the apostrophe, and Latin-1 letters; and the parts such a tokenizer cuts them into.
+PLAIN_WORD = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+").fullmatch
+PLAIN_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+BYTE_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
+
 
 def pack_tokens(ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarray) -> bytes:
     """The bytes of a file: ``ids`` of documents one after another, which end at ``ends``."""
@@ -92,27 +108,48 @@ class TokenFile:
 
 
 class WordTokenizer(dict):
-    """Ids of texts by a tokenizer that drops white space, remembered for each run between blanks."""
+    """Ids of texts by a tokenizer that drops white space, remembered for each run between blanks.
+
+    Ids are kept as bytes, which join fast.  Where the tokenizer lower-cases
+    text and cuts it into letters, digits and signs, plain words are cut here
+    and only their new parts go to its merge model; all others go through the
+    whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
         self.definition = definition
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        steps = json.loads(definition)
+        self.cuts_words = [steps[k] for k in ("normalizer", "pre_tokenizer")] == [LOWER_CASE, WORD_PARTS]
+        self.parts: dict[str, bytes] = {}
 
     def __reduce__(self):
         return type(self), (self.definition,)
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if self.cuts_words and PLAIN_WORD(word):
+            ids = b"".join([self.parts.get(p) or self._part(p) for p in PLAIN_PARTS(word.lower())])
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 200:
             self[word] = ids
         return ids
 
+    def _part(self, part: str) -> bytes:
+        if len(self.parts) >= REMEMBERED:
+            self.parts.clear()
+        spelled = part if part.isascii() else BYTE_LETTERS.pre_tokenize_str(part)[0][0]
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if len(part) < 200:
+            self.parts[part] = ids
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
 
 
 def _open(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:

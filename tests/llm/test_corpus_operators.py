@@ -163,6 +163,19 @@ def test_best_fit_takes_tightest_bin():
     assert sharding.pack([(6, 1), (5, 1), (4, 1), (3, 1)], 10) == [(6, 0, 1, 0), (5, 0, 1, 1), (4, 0, 1, 0), (3, 0, 1, 1)]
 
 
+def test_remembered_words_give_the_ids_of_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+    assert words.cuts_words
+    draw = random.Random(5)
+    letters = "abcXYZ éÉßÿÀ×÷ñ'st.,-!?09½²ªº\u0301\n\t\x1c\x85İσΣ中ſK~`"
+    for _ in range(5000):
+        text = "".join(draw.choices(letters, k=draw.randint(0, 14)))
+        assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_round_trip(odd_docs, no_docs, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
