@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matchbook.shipping import ship_package
+from matchbook.sources.tables import shared_dir
 
 #: Text bytes that one call of a batch function gets at most, unless one row alone has more.
 PIECE_BYTES = 1 << 20
@@ -67,6 +69,18 @@ def add_columns(df: DataFrame, column: str, fields: str, compute: Callable[...,
     return source.mapInArrow(run, out)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table below the shared checkpoint folder and read back, which cuts its lineage.
+
+    Tables of many short rows take a fraction of a checkpoint's disk, and
+    later steps read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not use."""
     used = {c.lower() for c in df.columns}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.sources.tables import ensure_checkpoint_dir
+from matchbook.llm.batches import stored
 
 
 def _rank(node: str) -> Column:
@@ -21,19 +21,18 @@ def connect(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     gathered, and both sides of each join are stored tables, so Spark can
     split those of a hub.  Only the loop runs on the driver.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    rest = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b").checkpoint()
+    rest = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a != b"))
     roots = None
     while not rest.isEmpty():
         both = rest.unionByName(rest.select(F.col("a").alias("b"), F.col("b").alias("a")))
-        moves = both.groupBy("a").agg(F.min(_rank("b")).alias("low")).select(
-            F.col("a").alias("from"), F.least(_rank("a"), "low")["id"].alias("to")).checkpoint()
+        moves = stored(both.groupBy("a").agg(F.min(_rank("b")).alias("low")).select(
+            F.col("a").alias("from"), F.least(_rank("a"), "low")["id"].alias("to")))
         step = moves.select(F.col("from").alias("root"), "to")
-        roots = moves.select(F.col("from").alias("node"), F.col("to").alias("root")) if roots is None else roots.join(
-            step, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
-        rest = rest.join(moves.select(F.col("from").alias("a"), F.col("to").alias("to_a")), "a").join(
+        roots = moves.select(F.col("from").alias("node"), F.col("to").alias("root")) if roots is None else stored(
+            roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
+        rest = stored(rest.join(moves.select(F.col("from").alias("a"), F.col("to").alias("to_a")), "a").join(
             moves.select(F.col("from").alias("b"), F.col("to").alias("to_b")), "b").filter("to_a != to_b").select(
-            F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
+            F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
     if roots is None:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm.batches import add_columns, free_name
+from matchbook.llm.batches import add_columns, free_name, stored
 from matchbook.llm.components import connect
 from matchbook.llm.signatures import PLACES, bag_similarity, describe, pack_bags
-from matchbook.sources.tables import ensure_checkpoint_dir
 
 THRESHOLD = 0.8
 #: Stands for a null id, which ranks last.
@@ -59,18 +58,17 @@ def _crowds(nodes: DataFrame) -> DataFrame:
     the most bands, so it is the most popular.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    crowded = members.join(sizes, "band").checkpoint()
-    popular = crowded.groupBy("node").agg(F.sum("n").alias("popularity")).checkpoint()
-    return crowded.drop("n").join(popular, "node").checkpoint()
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"))
+    crowded = stored(members.join(sizes, "band"))
+    popular = crowded.groupBy("node").agg(F.sum("n").alias("popularity"))
+    return stored(crowded.drop("n").join(popular, "node").withColumn("root", F.col("node")))
 
 
-def _with_leaders(crowds: DataFrame, order: Column) -> DataFrame:
-    """Pairs (a, b) of each member with the member of its band that comes last in ``order``; linear in the members."""
-    leaders = crowds.groupBy("band").agg(F.max(F.struct(order.alias("order"), "node", "root")).alias("last")).select(
-        "band", F.col("last.node").alias("leader"), F.col("last.root").alias("leader_root")).checkpoint()
-    return crowds.join(leaders, "band").filter("root != leader_root").select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+def _leaders(crowds: DataFrame, order: Column) -> DataFrame:
+    """The member that comes last in ``order``, for each band whose members are not all connected yet."""
+    last = F.max(F.struct(order.alias("order"), "node", "root")).alias("last")
+    return stored(crowds.groupBy("band").agg(last, F.min("root").alias("low"), F.max("root").alias("high")).filter(
+        "low != high").select("band", F.col("last.node").alias("leader"), F.col("last.root").alias("leader_root")))
 
 
 def _link(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -78,40 +76,40 @@ def _link(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
     First every member of a band is compared with the most popular one, then,
     in bands that still hold several groups, with others at random, until a
-    round finds no link.
+    round finds no link.  A round's pairs are linear in the members.
     """
     crowds, nth = _crowds(nodes), 0
     wanted = nodes.join(crowds.select("node").distinct(), "node").select("node", "doc")
     found = texts.join(wanted, "doc").dropDuplicates(["node"]).select("node", "text")
-    bags = add_columns(found, "text", "bag binary", pack_bags, keep=False).checkpoint()
+    bags = stored(add_columns(found, "text", "bag binary", pack_bags, keep=False))
     links = tried = roots = None
     while True:
-        placed = crowds.withColumn("root", F.col("node")) if roots is None else crowds.join(roots, "node", "left").withColumn(
-            "root", F.coalesce("root", "node")).checkpoint()
-        order = F.xxhash64("node", F.lit(nth)) if nth else F.col("popularity")
-        pairs = _with_leaders(placed, order)
-        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if nth else pairs).checkpoint()
-        found = _confirm(_likely(pairs, nodes, threshold), bags, threshold).checkpoint()
+        leaders = _leaders(crowds, F.xxhash64("node", F.lit(nth)) if nth else F.col("popularity"))
+        pairs = crowds.join(leaders, "band").filter("root != leader_root").select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if nth else pairs)
+        found = stored(_confirm(_likely(pairs, nodes, threshold), bags, threshold))
         if nth and found.isEmpty():
             return roots
         links, tried = (links.unionByName(found), tried.unionByName(pairs)) if nth else (found, pairs)
         roots, nth = connect(links), nth + 1
+        crowds = stored(crowds.drop("root").join(leaders.select("band"), "band").join(roots, "node", "left").withColumn(
+            "root", F.coalesce("root", "node")))
 
 
 def _classify(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """For each row its document key, the id of its class, and whether it stays."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(_document(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    rows = add_columns(texts, "text", "bag_a long, bag_b long, bands array<long>, sketch binary", describe,
-                       keep=False).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    bags = rows.filter("bag_a is not null").groupBy("bag_a", "bag_b").agg(F.min("row").alias("node")).checkpoint()
-    nodes = rows.withColumnRenamed("row", "node").join(bags.select("node"), "node").select(
-        "node", "doc", "bands", "sketch").checkpoint()
+    rows = stored(add_columns(texts, "text", "bag_a long, bag_b long, bands array<long>, sketch binary", describe,
+                              keep=False).withColumn("row", F.monotonically_increasing_id()))
+    bags = stored(rows.filter("bag_a is not null").groupBy("bag_a", "bag_b").agg(F.min("row").alias("node")))
+    nodes = stored(rows.withColumnRenamed("row", "node").join(bags.select("node"), "node").select(
+        "node", "doc", "bands", "sketch"))
 
     roots = _link(nodes, texts, threshold)
-    placed = rows.select("row", "doc", "bag_a", "bag_b").join(bags, ["bag_a", "bag_b"], "left").join(
-        roots, "node", "left").select("row", "doc", F.coalesce("root", "node", "row").alias("root")).checkpoint()
-    firsts = placed.groupBy("root").agg(F.min(F.struct("doc.id", "row")).alias("first")).checkpoint()
+    placed = stored(rows.select("row", "doc", "bag_a", "bag_b").join(bags, ["bag_a", "bag_b"], "left").join(
+        roots, "node", "left").select("row", "doc", F.coalesce("root", "node", "row").alias("root")))
+    firsts = stored(placed.groupBy("root").agg(F.min(F.struct("doc.id", "row")).alias("first")))
     return placed.join(firsts, "root").select(
         "doc", F.col("first.id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"))
 
@@ -136,9 +134,9 @@ def remove_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col
                            text_col: str = "text") -> DataFrame:
     """One document of each class of ``group_near_duplicates``, with its own columns."""
     key = free_name(docs, "document_key")
-    stays = _classify(docs, threshold, id_col, text_col).groupBy("doc").agg(
+    stays = stored(_classify(docs, threshold, id_col, text_col).groupBy("doc").agg(
         F.count_if("kept").alias("kept"), F.count("*").alias("n")).filter("kept > 0").select(
-        F.col("doc").alias(key), (F.col("kept") < F.col("n")).alias("repeated")).checkpoint()
+        F.col("doc").alias(key), (F.col("kept") < F.col("n")).alias("repeated")))
     keyed = docs.withColumn(key, _document(id_col, text_col))
     whole = keyed.join(stays.filter("not repeated"), key, "left_semi").drop(key)
     repeated = stays.filter("repeated")
