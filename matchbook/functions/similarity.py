@@ -55,15 +55,6 @@ def trigram_similarity(a: str | Column, b: str | Column) -> Column:
     return trigram_similarity_arrays(trigrams(a), trigrams(b))
 
 
-def similarity_to(c: str | Column, target: str) -> Column:
-    """Similarity of a column to a fixed text.
-
-    The target's trigram set is folded to a literal by the optimizer, so each
-    row only builds its own set and intersects it with a constant array.
-    """
-    return trigram_similarity(c, F.lit(target))
-
-
 def edit_distance(a: str | Column, b: str | Column, max_distance: int | None = None) -> Column:
     """Levenshtein distance; with ``max_distance``, -1 when it is exceeded."""
     if max_distance is None:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from matchbook.operators.layout import small_input, spread_small
+from matchbook.operators.layout import compute_once
 from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import similarity as S
@@ -97,10 +97,6 @@ def ranged_rows(golden: DataFrame, block_col: str = "fonetica_primaria", name_co
         F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
     )
     keys = ("block", "name", "id")
-    if partitions is None and small_input(rows):
-        # A small table would be merged into a partition or two; one range
-        # per core keeps the per-partition work spread.
-        partitions = golden.sparkSession.sparkContext.defaultParallelism
     ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(*keys)
 
@@ -143,27 +139,19 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
     return inner.select("id_a", "empresa_a", "id_b", "empresa_b", "block").unionByName(crossing)
 
 
-def score_pairs(pairs: DataFrame, threshold: float = 0.7, spread: bool = True) -> DataFrame:
-    """Keep candidates whose standard names score strictly above ``threshold``.
-
-    Adaptive execution sizes partitions by bytes, so a small candidate table
-    may arrive in a couple of partitions; it is spread over all cores before
-    the regular-expression scoring, by ranges of the neighbour order so that
-    the stored report keeps linked pairs together (which lets the cluster
-    job contract most chains inside single partitions).
-    """
-    score = S.trigram_similarity("empresa_a", "empresa_b")
-    order = ("block", "empresa_a", "id_a") if "block" in pairs.columns else None
-    source = spread_small(pairs, order) if spread else pairs
+def score_pairs(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Keep candidates whose standard names score strictly above ``threshold``."""
+    sets = compute_once(pairs, _a=S.trigrams("empresa_a"), _b=S.trigrams("empresa_b"))
+    score = S.trigram_similarity_arrays(F.col("_a"), F.col("_b"))
     return (
-        source.select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
+        sets.select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
         .filter(S.passes(F.col("score"), threshold, strict=True))
     )
 
 
 def duplicate_report(golden: DataFrame, threshold: float = 0.7, **kwargs) -> DataFrame:
     """Neighbour pairs within primary-key blocks with similarity above ``threshold``."""
-    return score_pairs(neighbor_pairs(golden, **kwargs), threshold, spread=False)
+    return score_pairs(neighbor_pairs(golden, **kwargs), threshold)
 
 
 def duplicate_report_both_keys(golden: DataFrame, threshold: float = 0.7, **kwargs) -> DataFrame:
@@ -174,7 +162,7 @@ def duplicate_report_both_keys(golden: DataFrame, threshold: float = 0.7, **kwar
     """
     prim = duplicate_report(golden, threshold, **kwargs).withColumn("_p", F.lit(True))
     alt_pairs = neighbor_pairs(golden, block_col="fonetica_secundaria", **kwargs)
-    alt = score_pairs(alt_pairs, threshold, spread=False).withColumn(
+    alt = score_pairs(alt_pairs, threshold).withColumn(
         "_a", F.lit(True)
     )
     keys = ["id_a", "empresa_a", "id_b", "empresa_b", "score"]

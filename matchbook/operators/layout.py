@@ -1,65 +1,16 @@
-"""Partition layout helpers."""
+"""Control over how often Spark evaluates an expression."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchbook.sources.tables import ensure_checkpoint_dir
 
-# Inputs the optimizer estimates below this size are small enough to copy once.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with new columns that are evaluated once per row.
 
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``; nothing is executed."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def small_input(df: DataFrame) -> bool:
-    """True when the optimizer estimates ``df`` below ``SMALL_INPUT_BYTES`` (no job runs)."""
-    size = estimated_bytes(df)
-    return size is not None and size <= SMALL_INPUT_BYTES
-
-
-def spread_small(df: DataFrame, order: tuple[str, ...] | None = None) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    Small tables arrive in few partitions: a file of one or two row groups,
-    or a shuffle output that adaptive execution merged by bytes.  Either
-    would leave most cores idle while phonetic codes or regular-expression
-    scores are computed.  When the optimizer estimates the input below
-    ``SMALL_INPUT_BYTES``, it is repartitioned round-robin and checkpointed:
-    the input is computed once, later filters cannot be pushed back below the
-    repartition, and the following work reads the checkpoint.  The decision
-    uses only the estimate, so it never runs a job, and large inputs pass
-    through untouched.  With ``order`` the spread is by ranges of those
-    columns instead of round-robin, so each partition stays a contiguous run
-    of that order.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    if cores < 2 or size is None or size > SMALL_INPUT_BYTES:
-        return df
-    ensure_checkpoint_dir(spark)
-    spread = df.repartitionByRange(cores, *order) if order else df.repartition(cores)
-    return spread.checkpoint(eager=True)
-
-
-# Lookup tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
-
-    The count runs on the small side only (terms, one row per file or per
-    partition); beyond the bound the join is left to the optimizer, which
-    shuffles both sides.
+    The optimizer copies a projected expression into every filter and
+    projection above that reads it.  It does not copy generated columns, so an
+    expensive one, such as a trigram set, is made once however often it is used.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -6,8 +6,8 @@ to the final merge.
 
 Batch searches take a table of terms.  None of them pairs every name with
 every term: candidates come from equi-joins on a key that any match must
-share (a length, a Soundex code or a trigram), with the small term side
-broadcast when its size is checked to be small.  Names are reduced to
+share (a length, a Soundex code or a trigram); Spark broadcasts the term side
+while its bytes are within ``spark.sql.autoBroadcastJoinThreshold``.  Names are reduced to
 distinct values with their occurrence counts before any per-name work.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
-from matchbook.operators.layout import small_side, spread_small
+from matchbook.operators.layout import compute_once
 from matchbook.sources.tables import ensure_checkpoint_dir
 
 def distinct_names(df: DataFrame, col: str = "nome_fantasia") -> DataFrame:
@@ -45,7 +45,7 @@ def edit_distance_search(df: DataFrame, col: str = "nome_fantasia", target: str
         length = (max(0, len(target) - hi), len(target) + hi)
     d = S.edit_distance(col, F.lit(target), hi)
     out = (
-        spread_small(df.select(col)).filter(F.col(col).isNotNull() & F.length(col).between(*length))
+        df.filter(F.col(col).isNotNull() & F.length(col).between(*length))
         .select(F.col(col).alias("nome_fantasia"), F.lit(target).alias("alvo"), d.alias("distancia_edicao"))
         .filter(F.col("distancia_edicao").between(lo, hi))
         .orderBy("distancia_edicao", "nome_fantasia")
@@ -60,7 +60,7 @@ def sound_alike_search(df: DataFrame, col: str = "nome_fantasia", target: str =
     code = S.soundex_code(col)
     target_code = S.soundex_code(F.lit(target))
     out = (
-        spread_small(df.select(col)).filter(F.col(col).isNotNull())
+        df.filter(F.col(col).isNotNull())
         .select(
             F.col(col).alias("nome_fantasia"),
             F.lit(target).alias("termo_alvo"),
@@ -76,13 +76,18 @@ def sound_alike_search(df: DataFrame, col: str = "nome_fantasia", target: str =
     return out.limit(k) if k else out
 
 
+def _scored(df: DataFrame, col: str, target: str) -> DataFrame:
+    """``(nome_fantasia, score)``: similarity of every non-NULL name to a fixed text."""
+    names = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("nome_fantasia"))
+    return compute_once(names, grams=S.trigrams("nome_fantasia")).select(
+        "nome_fantasia", S.trigram_similarity_arrays(F.col("grams"), S.trigrams(F.lit(target))).alias("score"))
+
+
 def trigram_search(df: DataFrame, col: str = "nome_fantasia", target: str = "SERVICOS",
                    threshold: float = 0.3) -> DataFrame:
     """Every row at or above the trigram threshold, best first, no limit."""
-    score = S.similarity_to(col, target)
     return (
-        spread_small(df.select(col)).filter(F.col(col).isNotNull())
-        .select(F.col(col).alias("nome_fantasia"), score.alias("score"))
+        _scored(df, col, target)
         .filter(S.passes(F.col("score"), threshold, strict=False))
         .orderBy(F.desc("score"), "nome_fantasia")
     )
@@ -91,16 +96,14 @@ def trigram_search(df: DataFrame, col: str = "nome_fantasia", target: str = "SER
 def trigram_vs_edit_search(df: DataFrame, col: str = "nome_fantasia", target: str = "AUTO PECAS",
                            threshold: float = 0.3, k: int | None = 15) -> DataFrame:
     """Trigram matches (strictly above the threshold) beside their edit distance."""
-    score = S.similarity_to(col, target)
     out = (
-        spread_small(df.select(col)).filter(F.col(col).isNotNull())
-        .select(F.col(col).alias("nome_fantasia"), score.alias("_score"))
-        .filter(S.passes(F.col("_score"), threshold, strict=True))
+        _scored(df, col, target)
+        .filter(S.passes(F.col("score"), threshold, strict=True))
         .select(
             "nome_fantasia",
             F.lit(target).alias("alvo"),
             S.edit_distance("nome_fantasia", F.lit(target)).alias("distancia_levenshtein"),
-            S.round_float_score(F.col("_score"), 2).alias("score_trigram"),
+            S.round_float_score(F.col("score"), 2).alias("score_trigram"),
         )
         .orderBy(F.desc("score_trigram"), F.desc("distancia_levenshtein"), "nome_fantasia")
     )
@@ -129,13 +132,8 @@ def hybrid_search(df: DataFrame, col: str = "nome_fantasia", target: str = "OFIC
                   k: int | None = 20) -> DataFrame:
     """Rank names with similarity above ``prefilter`` by a blend of trigram,
     edit-distance and Soundex scores (0-100, one decimal)."""
-    trgm = S.similarity_to(col, target)
-    scored = (
-        spread_small(df.select(col)).filter(F.col(col).isNotNull())
-        .select(F.col(col).alias("nome_fantasia"), trgm.alias("_trgm"))
-        .filter(S.passes(F.col("_trgm"), prefilter, strict=True))
-    )
-    parts = hybrid_parts(F.col("nome_fantasia"), F.lit(target), F.col("_trgm"), weights)
+    scored = _scored(df, col, target).filter(S.passes(F.col("score"), prefilter, strict=True))
+    parts = hybrid_parts(F.col("nome_fantasia"), F.lit(target), F.col("score"), weights)
     out = scored.select("nome_fantasia", *[v.alias(n) for n, v in parts.items()]).orderBy(
         F.desc("super_score"), "nome_fantasia"
     )
@@ -163,7 +161,7 @@ def edit_distance_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome
     length: an equi-join instead of a cross product, and exact.
     """
     lo, hi = dist
-    names = spread_small(distinct_names(df, col)).withColumn("_len", F.length(col))
+    names = distinct_names(df, col).withColumn("_len", F.length(col))
     t = _terms(terms, list(purposes) if purposes else None)
     t = t.withColumn(
         "_len",
@@ -171,7 +169,7 @@ def edit_distance_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome
     )
     d = S.edit_distance(col, "term", hi)
     return (
-        names.join(small_side(t), "_len")
+        names.join(t, "_len")
         .select("term_id", "term", F.col(col).alias("nome_fantasia"), d.alias("distance"), "occurrences")
         .filter(F.col("distance").between(lo, hi))
     )
@@ -181,14 +179,14 @@ def sound_alike_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome_f
                              purposes: list[str] | None = ("sound", "any")) -> DataFrame:
     """Distinct names with the same Soundex code as a term (grade 4) that do
     not contain the term in any case.  An equi-join on the code."""
-    names = spread_small(distinct_names(df, col)).withColumn("soundex_code", S.soundex_code(col))
+    names = distinct_names(df, col).withColumn("soundex_code", S.soundex_code(col))
     t = (
         _terms(terms, list(purposes) if purposes else None)
         .withColumn("soundex_code", S.soundex_code("term"))
         .filter(F.col("soundex_code") != "")
     )
     return (
-        names.join(small_side(t), "soundex_code")
+        names.join(t, "soundex_code")
         .filter(~F.lower(col).contains(F.lower("term")))
         .select("term_id", F.col(col).alias("nome_fantasia"), "soundex_code", "occurrences")
     )
@@ -233,9 +231,9 @@ def trigram_matches_by_counting(keys: DataFrame, key_cols: list[str], name_col:
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
-    tg = small_side(term_trigrams(terms))
+    tg = term_trigrams(terms)
     bounds = size_range(tg, threshold)
-    with_sets = spread_small(keys).select(*key_cols, S.trigrams(name_col).alias("_t"))
+    with_sets = compute_once(keys, _t=S.trigrams(name_col)).select(*key_cols, "_t")
     if bounds is not None:
         with_sets = with_sets.filter(F.size("_t").between(*bounds))
     name_grams = with_sets.select(*key_cols, F.size("_t").alias("n_name"), F.explode("_t").alias("trigram"))
@@ -275,44 +273,47 @@ def build_trigram_postings(golden: DataFrame, id_col: str = "id_golden",
     row-group statistics skip most of the data for a lookup, and a very
     common trigram is split over several files.
     """
-    rows = spread_small(golden.select(F.col(id_col).alias("id_golden"), F.col(col).alias("_name")))
-    grams = rows.select("id_golden", S.trigrams("_name").alias("_t")).filter(F.size("_t") > 0)
+    rows = golden.select(F.col(id_col).alias("id_golden"), F.col(col).alias("_name"))
+    grams = compute_once(rows, _t=S.trigrams("_name")).filter(F.size("_t") > 0)
     return grams.select(
         F.explode("_t").alias("trigram"), "id_golden", F.size("_t").cast("int").alias("n_trigrams")
     )
 
 
-def cluster_postings(postings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition postings on (trigram, id) and sort each part, for storage."""
-    keys = ("trigram", "id_golden")
-    ranged = postings.repartitionByRange(partitions, *keys) if partitions else postings.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys)
+#: Folders that stored postings are dealt over by a hash of the trigram.
+PARTS = 64
+
+
+def _part(trigram: str) -> Column:
+    return F.pmod(F.hash(trigram), F.lit(PARTS)).alias("part")
 
 
-# Term trigram sets up to this size are pushed to the postings scan.
-MAX_PUSHED_TRIGRAMS = 20_000
+def cluster_postings(postings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Postings with their ``part``, range-partitioned and sorted on (part, trigram, id), for storage by part."""
+    keys = ("part", "trigram", "id_golden")
+    dealt = postings.select("*", _part("trigram"))
+    ranged = dealt.repartitionByRange(partitions, *keys) if partitions else dealt.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.3,
                     exclude: list[str] = ("phonetic_code",)) -> DataFrame:
     """Answer all terms from stored postings: the indexed form of the batch scan.
 
-    Only postings of trigrams that some term has are read; the term trigram
-    set is small (it comes from the query, not the data) and is pushed to the
-    Parquet scan as a filter.
+    ``postings`` come from ``cluster_postings``.  Stored by part, only the
+    folders that hold a term's trigrams are read: the join on ``part`` prunes
+    the others when the query runs.
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
     t = _terms(terms, None, list(exclude))
-    tg = small_side(term_trigrams(t))
-    p = postings.select("trigram", "id_golden", F.col("n_trigrams").alias("n_name"))
+    tg = term_trigrams(t)
+    p = postings.select("part", "trigram", "id_golden", F.col("n_trigrams").alias("n_name"))
     bounds = size_range(tg, threshold)
     if bounds is not None:
         p = p.filter(F.col("n_name").between(*bounds))
-    wanted = term_trigrams(t).select("trigram").distinct().limit(MAX_PUSHED_TRIGRAMS + 1).collect()
-    if len(wanted) <= MAX_PUSHED_TRIGRAMS:
-        p = p.filter(F.col("trigram").isin([r[0] for r in wanted]))
-    joined = p.join(tg, (p["trigram"] == tg["trigram"]) & _size_bounds_ok(p["n_name"], tg["n_term"], threshold))
+    tg = tg.select("*", _part("trigram"))
+    joined = p.join(tg, (p["part"] == tg["part"]) & (p["trigram"] == tg["trigram"]) & _size_bounds_ok(p["n_name"], tg["n_term"], threshold))
     # Both sizes are fixed per term and per row, so they ride along as aggregates.
     shared = joined.groupBy("term_id", "id_golden").agg(
         F.count(F.lit(1)).alias("_shared"), F.max("n_name").alias("n_name"), F.max("n_term").alias("n_term")
@@ -337,7 +338,7 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
-    grams = spread_small(keys).select(key_col, S.trigrams(key_col).alias("_t"))
+    grams = compute_once(keys, _t=S.trigrams(key_col)).select(key_col, "_t")
     freq = (
         grams.sample(fraction=sample_fraction, seed=17)
         .select(F.explode("_t").alias("trigram"))
@@ -353,11 +354,11 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
         ),
     )
     keep = F.size("_tt") - F.ceil(F.size("_tt") * F.lit(threshold * (1 - 1e-6))) + 1
-    # At most the terms' own trigrams; checkpointed so that the size check
-    # does not repeat the sampling pass.
+    # At most the terms' own trigrams; checkpointed so that their true size
+    # decides how they are joined.
     prefix = ranked.filter(F.col("_rank") <= keep).select("term_id", "_tt", "trigram")
     ensure_checkpoint_dir(keys.sparkSession)
-    pf = small_side(prefix.checkpoint(eager=True))
+    pf = prefix.checkpoint(eager=True)
     name_grams = grams.select(key_col, "_t", F.explode("_t").alias("trigram"))
     cand = (
         name_grams.join(pf, "trigram")
@@ -408,7 +409,7 @@ def hybrid_search_batch(df: DataFrame, terms: DataFrame, col: str = "nome_fantas
     hits = trigram_matches_by_counting(names, [col, "occurrences"], col, t, prefilter).filter(
         S.passes(F.col("score"), prefilter, strict=True)
     )
-    with_terms = hits.join(small_side(t), "term_id")
+    with_terms = hits.join(t, "term_id")
     parts = hybrid_parts(F.col(col), F.col("term"), F.col("score"), weights)
     scored = with_terms.select(
         "term_id", F.col(col).alias("nome_fantasia"),
@@ -428,7 +429,7 @@ def phonetic_lookup(golden: DataFrame, terms: DataFrame, purposes: list[str] = (
 
     Two broadcast equi-joins; a row whose two keys both match appears twice.
     """
-    t = small_side(_terms(terms, list(purposes)))
+    t = _terms(terms, list(purposes))
     g = golden.select("id_golden", "nome_original", "fonetica_primaria", "fonetica_secundaria")
     prim = g.join(t, g["fonetica_primaria"] == t["term"]).select(
         "term_id", "id_golden", "nome_original", F.lit("primary").alias("matched_on")
@@ -460,7 +461,7 @@ def phonetic_block_search(golden: DataFrame, terms: DataFrame, purposes: list[st
         t.select("term_id", "_std", F.col("_k.alternate").alias("block"))
     ).filter(F.col("block").isNotNull()).distinct()
     g = golden.select("id_golden", "nome_padronizado", F.col("fonetica_primaria").alias("block"))
-    cand = g.join(small_side(keys), "block").select(
+    cand = g.join(keys, "block").select(
         "term_id", "id_golden", "nome_padronizado", "block",
         S.trigram_similarity("nome_padronizado", "_std").alias("score"),
     )

@@ -355,14 +355,15 @@ def build_trigram_postings(spark, data_dir):
     """The trigram postings of the stored golden table, stored clustered by
     trigram and replacing the previous ones."""
     postings = SR.cluster_postings(SR.build_trigram_postings(golden_table(spark, data_dir)))
-    return reload_table(postings, table_path(spark, "postings", data_dir, "trigram_postings"))
+    return reload_table(postings, table_path(spark, "postings", data_dir, "trigram_postings"), by=("part",)).drop("part")
 
 
 def postings_search(spark, data_dir):
     """The batch trigram search answered from the stored postings (built first if missing)."""
     path = table_path(spark, "postings", data_dir, "trigram_postings")
-    postings = spark.read.parquet(path) if table_exists(spark, path) else build_trigram_postings(spark, data_dir)
-    return SR.postings_search(postings, terms(spark, data_dir))
+    if not table_exists(spark, path):
+        build_trigram_postings(spark, data_dir)
+    return SR.postings_search(spark.read.parquet(path), terms(spark, data_dir))
 
 
 def approx_trigram_search_batch(spark, data_dir):

@@ -115,7 +115,6 @@ def read_mixed_encoding(spark: SparkSession, path: str, sep: str = ";") -> DataF
     of the first file; short records are padded with '' and extra fields
     dropped, as ``read_delimited`` does.
     """
-    from matchbook.operators.layout import small_side
     from matchbook.sources.export_lines import field_value
     from matchbook.sources.tables import ensure_checkpoint_dir
 
@@ -130,9 +129,7 @@ def read_mixed_encoding(spark: SparkSession, path: str, sep: str = ";") -> DataF
     )
     # One row per file, computed once and checkpointed for its two uses.
     ensure_checkpoint_dir(spark)
-    firsts = small_side(
-        lines.filter(F.col("start") == 0).groupBy("file").agg(F.min("pos").alias("pos")).checkpoint(eager=True)
-    )
+    firsts = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min("pos").alias("pos")).checkpoint(eager=True)
     headers = lines.join(firsts, ["file", "pos"], "left_semi")
     first_header = headers.orderBy("file").select("text").first()
     if first_header is None:

@@ -82,7 +82,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def reload_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table's contents and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def reload_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace a table's contents, in one folder for each value of ``by``, and return it read back."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return df.sparkSession.read.parquet(path)

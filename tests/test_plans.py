@@ -42,3 +42,14 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<nome_fantasia:string,uf:string>" in plan
     plan = _plan(jobs.strip_trailing_digits(spark, small))
     assert "ReadSchema: struct<cnpj_basico:string,nome_fantasia:string,uf:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["trigram_search", "trigram_vs_edit_search", "hybrid_search"])
+def test_trigram_sets_are_made_once_per_row(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    made = [line for line in plan.splitlines() if "regexp_extract_all" in line]
+    assert len(made) == 1 and made[0].count("regexp_extract_all") == 1
+
+
+def test_postings_search_reads_only_parts_with_a_term(spark, small):
+    assert "dynamicpruning" in _plan(jobs.postings_search(spark, small)).lower()

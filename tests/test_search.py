@@ -91,7 +91,7 @@ def test_trigram_batch_scan_and_postings_equal_brute_force(spark, golden, terms,
     scan = {(r["term_id"], r["id_golden"]): r["score"] for r in SR.trigram_search_batch(golden, terms).collect()}
     assert scan == want
     postings = SR.cluster_postings(SR.build_trigram_postings(golden), 4)
-    postings.write.parquet(f"{scratch}/postings")
+    postings.write.partitionBy("part").parquet(f"{scratch}/postings")
     stored = spark.read.parquet(f"{scratch}/postings")
     idx = {(r["term_id"], r["id_golden"]): r["score"] for r in SR.postings_search(stored, terms).collect()}
     assert idx == want
@@ -164,3 +164,31 @@ def test_phonetic_block_search_reads_only_term_blocks(spark, golden, terms):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
         assert [r["score"] for r in rows] == sorted((r["score"] for r in rows), reverse=True)
     assert 2 in by_term and 6 in by_term
+
+
+def _levenshtein(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edit_distance_searches_equal_brute_force(names):
+    every = [r[0] for r in names.select("nome_fantasia").collect() if r[0] is not None]
+    near = sorted((d, n) for n in every if 9 <= len(n) <= 13 and 1 <= (d := _levenshtein(n, "SERVICOS")) <= 4)
+    got = SR.edit_distance_search(names, k=None).collect()
+    assert near and [(r["distancia_edicao"], r["nome_fantasia"]) for r in got] == near
+
+    alike = {r["nome_fantasia"] for r in SR.trigram_search(names, target="AUTO PECAS").collect() if r["score"] > 0.31}
+    both = SR.trigram_vs_edit_search(names, k=None).collect()
+    assert alike and alike <= {r["nome_fantasia"] for r in both}
+    assert all(r["distancia_levenshtein"] == _levenshtein(r["nome_fantasia"], "AUTO PECAS") for r in both)
+
+
+def test_sound_alike_search_finds_worked_codes(spark):
+    """COMERCIO is C562; KOMERCIO agrees in three places, CONRADO (C563) in three, PADARIA (P360) in one."""
+    rows = spark.createDataFrame([("KOMERCIO",), ("CONRADO",), ("PADARIA",), ("COMERCIO X",), (None,)], "nome_fantasia string")
+    got = [(r["nome_fantasia"], r["soundex_code"], r["nota_0_a_4"]) for r in SR.sound_alike_search(rows).collect()]
+    assert got == [("CONRADO", "C563", 3), ("KOMERCIO", "K562", 3)]

@@ -59,7 +59,7 @@ def test_hybrid_scores_known_answers(spark):
     df = spark.createDataFrame(
         [("OFISINA MECANICA",), ("MECANICA OFICINA",), ("OFICINA",)], "n string"
     )
-    parts = hybrid_parts(F.col("n"), F.lit("OFICINA MECANICA"), S.similarity_to("n", "OFICINA MECANICA"))
+    parts = hybrid_parts(F.col("n"), F.lit("OFICINA MECANICA"), S.trigram_similarity("n", F.lit("OFICINA MECANICA")))
     got = [r[0] for r in df.select(parts["super_score"]).collect()]
     assert got == [83.1, 57.5, 56.7]
 
