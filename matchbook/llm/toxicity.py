@@ -117,7 +117,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE, feat
     ship_package(spark)
     sample = sample_to_learn(docs, labels, "toxic", limit).repartition(8).checkpoint()
     counts, texts = np.zeros((2, 1 << BUCKET_BITS)), np.zeros(2)
-    for row in sample.mapInArrow(_count, "label long, texts long, buckets binary, counts binary").toLocalIterator():
+    for row in sample.mapInArrow(_count, "label long, texts long, buckets binary, counts binary").collect():
         texts[row.label] += row.texts
         counts[row.label][np.frombuffer(row.buckets, "<u4")] += np.frombuffer(row.counts, "<u4")
     slot = np.full(1 << BUCKET_BITS, -1, np.int32)
