@@ -136,4 +136,4 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, with shards of nearly equal bytes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                                      F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+                                      F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
