@@ -60,7 +60,8 @@ def scrub_nul_bytes(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read any delimited file by its own header, every column as text.
 
-    Short records are padded with '' and extra fields dropped.
+    Short records are padded with '' and extra fields dropped.  An empty file
+    or one without a header is an error.
     """
     df = (
         spark.read.options(**{**_READ_OPTIONS, "sep": sep})
@@ -68,6 +69,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .option("inferSchema", "false")
         .csv(path)
     )
+    if not df.columns:
+        raise ValueError(f"no header in {path}")
     return df.fillna("")
 
 

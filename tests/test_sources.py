@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchbook.schemas import STAGING, STAGING_COLUMNS
@@ -170,3 +171,11 @@ def test_read_delimited_pads_short_records(spark, scratch):
         fh.write('"a";"b";"c"\n"1";"2";"3"\n"4"\n"5";"6";"7";"8"\n')
     rows = sorted(tuple(r) for r in csv_files.read_delimited(spark, f"{scratch}/d.csv").collect())
     assert rows == [("1", "2", "3"), ("4", "", ""), ("5", "6", "7")]
+
+
+def test_read_delimited_refuses_empty_files(spark, scratch):
+    for name, content in (("empty", ""), ("blank", "\n\n")):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(content)
+        with pytest.raises(ValueError, match="no header"):
+            csv_files.read_delimited(spark, f"{scratch}/{name}.csv")
