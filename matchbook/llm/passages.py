@@ -1,5 +1,7 @@
-"""Remove passages that repeat across documents, by hashing lines and sentences.
+"""Remove passages that repeat across documents, by hashing short units of text.
 
+Lines and sentences are units, and long ones are cut further at places that
+their own words decide, so a passage holds the same units wherever it begins.
 The digests of all units are grouped over the whole corpus.  Of equal units
 the first one stays, in the order of document ids and positions; later ones go
 when they form a run of enough words.
@@ -12,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm.batches import add_columns, free_name, text_buffers
+from matchbook.llm.batches import add_columns, free_name, stored, text_buffers
 from matchbook.llm.words import scan_words, span_hashes
-from matchbook.sources.tables import ensure_checkpoint_dir
 
 #: Words that a run of repeated units must have to be removed.
 MIN_WORDS = 15
@@ -23,20 +24,41 @@ UNIT_WORDS = 8
 _BREAKS = np.isin(np.arange(256), [10, 33, 46, 63])
 
 
+def cut_places(hashes: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Words at which long sentences are cut: the one with the lowest hash of any ``UNIT_WORDS`` in a row.
+
+    ``new`` (words + 1) marks where sentences begin.  The last ``UNIT_WORDS``
+    words of a sentence stay together, so its last unit can be told by itself.
+    """
+    n = len(hashes) - UNIT_WORDS + 1
+    if n < 1:
+        return np.zeros(0, np.int64)
+    edges = np.r_[np.flatnonzero(new[:-1]), len(hashes)]
+    left = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(hashes))
+    lowest, at = hashes[:n].copy(), np.arange(n)
+    for k in range(1, UNIT_WORDS):
+        lower = hashes[k:n + k] <= lowest
+        at[lower] = np.flatnonzero(lower) + k
+        lowest = np.minimum(lowest, hashes[k:n + k])
+    at = at[left[:n] >= UNIT_WORDS]
+    return at[left[at] >= UNIT_WORDS]
+
+
 def find_units(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Units of each text, which end at line breaks and at full stops, question and exclamation marks.
+    """Units of each text, which end at line breaks, at full stops, question and exclamation marks, and at cuts.
 
     A unit of fewer than ``UNIT_WORDS`` words says little by itself, so it is
     hashed together with the units that follow, up to that many words.
     Returns the hash of each unit, how many units it covers, its word count,
     its byte offset in the row, and where each row's units begin (rows + 1).
     """
-    words = scan_words(column)
+    words = scan_words(column, ideographs=True)
     _, offsets = text_buffers(column)
     breaks = np.r_[0, np.cumsum(_BREAKS[words.data])]
     new = np.zeros(len(words.hash) + 1, bool)
     new[words.first] = True
     new[1:-1] |= breaks[words.start[1:]] > breaks[words.end[:-1]]
+    new[cut_places(words.hash, new)] = True
     first = np.flatnonzero(new[:-1])
     ends = np.r_[first[1:], len(words.hash)][:len(first)]
     begin = np.searchsorted(first, words.first)
@@ -62,12 +84,12 @@ def repeated_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(hashes))]
 
     units = add_columns(keyed, "text", "digests array<long>", digests, keep=False).select(
-        "doc", F.posexplode("digests").alias("unit", "digest"))
-    ensure_checkpoint_dir(docs.sparkSession)
-    firsts = units.groupBy("digest").agg(F.min(F.struct("doc", "unit")).alias("first"), F.count("*").alias("n")).filter(
-        "n > 1").drop("n").checkpoint()
-    later = units.join(firsts, "digest").filter(F.struct("doc", "unit") != F.col("first"))
-    return later.groupBy("doc").agg(F.collect_set("unit").alias("units"))
+        "doc.*", F.posexplode("digests").alias("unit", "digest"))
+    several = units.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    shared = stored(units.join(several, "digest").select("digest", F.struct("id", "text", "unit").alias("place")))
+    firsts = stored(shared.groupBy("digest").agg(F.min("place").alias("first")))
+    later = shared.join(firsts, "digest").filter("place != first")
+    return later.groupBy(F.struct("place.id", "place.text").alias("doc")).agg(F.collect_set("place.unit").alias("units"))
 
 
 def cut_repeated(texts: pa.Array, repeated: pa.Array, min_words: int) -> tuple[list[str | None], list[list[dict]]]:

@@ -58,8 +58,11 @@ class Words:
         return b" ".join(LOWER[self.data[a:b]].tobytes() for a, b in zip(self.start[i:i + n], self.end[i:i + n]))
 
 
-def scan_words(column: pa.Array) -> Words:
-    """All words of a string column; null has none."""
+def scan_words(column: pa.Array, ideographs: bool = False) -> Words:
+    """All words of a string column; null has none.
+
+    With ``ideographs``, each Chinese character or kana begins a new word.
+    """
     data, offsets = text_buffers(column)
     n = len(data)
     inside = IS_WORD[data]
@@ -68,6 +71,10 @@ def scan_words(column: pa.Array) -> Words:
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:n]
     ends[:-1] &= ~inside[1:] | edge[1:n]
+    if ideographs:
+        wide = (data >= 0xE3) & (data <= 0xE9)
+        begins |= wide
+        ends[:-1] |= wide[1:] & inside[:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     up, down = _powers_to(n)
     total = np.zeros(n + 1, np.uint64)

@@ -150,6 +150,30 @@ def test_repeated_passage_stays_in_first_document(spark, odd_docs, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passage_is_cut_wherever_it_begins(spark):
+    def words(seed, n):
+        return prose(seed, n).replace(".", "").split()
+
+    # Invented texts without any sentence mark; the last pair is a random row of Chinese characters.
+    texts, shared = [], []
+    for k in range(30):
+        passage = words(k, 50)
+        shared.append(" ".join(passage))
+        texts += [" ".join(words(100 * k + side, 30 + k) + passage + words(100 * k + side + 2, 40)) for side in (50, 51)]
+    draw = random.Random(3)
+    signs = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(80)) for _ in range(5)]
+    shared.append(signs[0])
+    texts += [signs[1] + signs[0] + signs[2], signs[3] + signs[0] + signs[4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    for k, passage in enumerate(shared):
+        assert got[2 * k].text == texts[2 * k]
+        raw, whole = texts[2 * k + 1].encode(), passage.encode()
+        begin = raw.index(whole)
+        assert all(begin <= s.start and s.end <= begin + len(whole) + 1 for s in got[2 * k + 1].removed)
+        assert sum(s.end - s.start for s in got[2 * k + 1].removed) > len(whole) / 2
+
+
 def test_shards_are_even_and_keep_groups_together(odd_docs, no_docs, spark):
     docs = spark.createDataFrame([(k, "x" * (k % 97)) for k in range(600)], "doc_id long, text string")
     got = sharding.assign_shards(docs, 4).toPandas()
