@@ -112,8 +112,9 @@ class WordTokenizer(dict):
 
     Ids are kept as bytes, which join fast.  Where the tokenizer lower-cases
     text and cuts it into letters, digits and signs, plain words are cut here
-    and only their new parts go to its merge model; all others go through the
-    whole tokenizer.
+    and only their new parts go to its merge model; all others, and words that
+    hold an added token such as ``<|endoftext|>``, go through the whole
+    tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -123,6 +124,8 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         steps = json.loads(definition)
         self.cuts_words = [steps[k] for k in ("normalizer", "pre_tokenizer")] == [LOWER_CASE, WORD_PARTS]
+        added = [re.escape(t["content"]) for t in steps.get("added_tokens") or []]
+        self.find_added = re.compile("|".join(added) or "(?!)").search
         self.parts: dict[str, bytes] = {}
 
     def __reduce__(self):
@@ -131,7 +134,7 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if self.cuts_words and PLAIN_WORD(word):
+        if self.cuts_words and PLAIN_WORD(word) and not self.find_added(word):
             ids = b"".join([self.parts.get(p) or self._part(p) for p in PLAIN_PARTS(word.lower())])
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()

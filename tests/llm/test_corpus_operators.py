@@ -198,6 +198,9 @@ def test_remembered_words_give_the_ids_of_the_whole_tokenizer():
     for _ in range(5000):
         text = "".join(draw.choices(letters, k=draw.randint(0, 14)))
         assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    # Made-up texts that spell the tokenizer's added tokens.
+    for text in ["<|endoftext|>", "a<|startoftext|>B <|endoftext|>.", "<|ENDOFTEXT|> <|endoftext|", "é<|endoftext|><|endoftext|>1"]:
+        assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_round_trip(odd_docs, no_docs, scratch):
