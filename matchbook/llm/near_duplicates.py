@@ -9,19 +9,22 @@ form the groups.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import add_columns, free_name, stored
 from matchbook.llm.components import connect
-from matchbook.llm.signatures import PLACES, bag_similarity, describe, pack_bags
+from matchbook.llm.signatures import PLACES, bag_similarity, describe, pack_bags, similar_pairs
 
 THRESHOLD = 0.8
 #: Stands for a null id, which ranks last.
 NO_ID = (1 << 63) - 1
 #: How far below the threshold a signature's estimate may be (over six standard errors) before the exact count.
 MARGIN = 0.17
+#: Size of a slice of a band, in bytes of multisets; a slice has at most about 1,000 members.
+SLICE_BYTES = 8_000_000
 
 
 def _document(id_col: str, text_col: str) -> Column:
@@ -71,30 +74,59 @@ def _leaders(crowds: DataFrame, order: Column) -> DataFrame:
         "low != high").select("band", F.col("last.node").alias("leader"), F.col("last.root").alias("leader_root")))
 
 
+def _compare_all(crowds: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The links (a, b) between all members of a band that are not connected yet.
+
+    Members of a large band are dealt to slices, and each two slices are compared in a task of their own.
+    """
+    several = crowds.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    members = stored(crowds.join(several.select("band"), "band").select("band", "node", "root").join(bags, "node"))
+    slices = members.groupBy("band").agg(
+        F.ceil(F.sum(F.length("bag") + SLICE_BYTES // 1000) / SLICE_BYTES).cast("int").alias("slices"))
+    dealt = members.join(slices, "band").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    pairs = dealt.select("band", F.least("slice", "other").alias("x"), F.greatest("slice", "other").alias("y"),
+                         "node", "root", "bag")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = similar_pairs(group["bag"].tolist(), threshold)
+        node, root = group["node"].to_numpy(), group["root"].to_numpy()
+        new = root[a] != root[b]
+        a, b = node[a[new]], node[b[new]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return pairs.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long").distinct()
+
+
 def _link(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(node, root)`` of all nodes that links connect.
 
     First every member of a band is compared with the most popular one, then,
     in bands that still hold several groups, with others at random, until a
-    round finds no link.  A round's pairs are linear in the members.
+    round finds no link.  A round's pairs are linear in the members, and its
+    leaders are done in their bands.  In the bands that are still open then,
+    all members are compared with each other.
     """
     crowds, nth = _crowds(nodes), 0
     wanted = nodes.join(crowds.select("node").distinct(), "node").select("node", "doc")
     found = texts.join(wanted, "doc").dropDuplicates(["node"]).select("node", "text")
     bags = stored(add_columns(found, "text", "bag binary", pack_bags, keep=False))
     links = tried = roots = None
-    while True:
+    more = True
+    while more:
         leaders = _leaders(crowds, F.xxhash64("node", F.lit(nth)) if nth else F.col("popularity"))
         pairs = crowds.join(leaders, "band").filter("root != leader_root").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if nth else pairs)
         found = stored(_confirm(_likely(pairs, nodes, threshold), bags, threshold))
-        if nth and found.isEmpty():
-            return roots
-        links, tried = (links.unionByName(found), tried.unionByName(pairs)) if nth else (found, pairs)
-        roots, nth = connect(links), nth + 1
-        crowds = stored(crowds.drop("root").join(leaders.select("band"), "band").join(roots, "node", "left").withColumn(
-            "root", F.coalesce("root", "node")))
+        more = not nth or not found.isEmpty()
+        if more:
+            links, tried = (links.unionByName(found), tried.unionByName(pairs)) if nth else (found, pairs)
+            roots, nth = connect(links), nth + 1
+        crowds = stored(crowds.drop("root").join(leaders.select("band", "leader"), "band").filter("node != leader").drop(
+            "leader").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    found = stored(_compare_all(crowds, bags, threshold))
+    return roots if found.isEmpty() else connect(links.unionByName(found))
 
 
 def _classify(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:

@@ -126,6 +126,26 @@ def bag_similarity(a: bytes, b: bytes) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
+def similar_pairs(bags: list[bytes], least: float, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of packed multisets whose weighted Jaccard similarity is ``least`` or more."""
+    sets = [number_equal(x) if len(x) else x.astype(np.uint64) for x in (np.frombuffer(b, "<u4") for b in bags)]
+    sizes = np.array([len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows, common = np.repeat(np.arange(len(sets)), sizes), count > 1
+    rows, column = rows[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for a in range(0, int(common.sum()), block):
+        i, j = np.searchsorted(column, [a, a + block])
+        held = np.zeros((len(sets), min(block, int(common.sum()) - a)), np.float32)
+        held[rows[i:j], column[i:j] - a] = 1
+        shared += held @ held.T
+    a, b = np.nonzero(np.triu(shared >= least * (sizes[:, None] + sizes - shared), 1))
+    some = shared[a, b] > 0
+    return a[some], b[some]
+
+
 def number_equal(x: np.ndarray) -> np.ndarray:
     """Sorted hashes made different by counting equal ones."""
     new = np.r_[True, x[1:] != x[:-1]]

@@ -133,6 +133,18 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).count() == 0
 
 
+def test_close_pairs_among_many_texts_of_one_template(spark):
+    # Invented forms: all share 78 % of their sequences, and the first 160 have a partner with a little more.
+    template = prose(70, 440)
+    texts = [f"{template} {prose(1000 + (k // 2 if k < 160 else k), 14)} {prose(5000 + k, 48)}" for k in range(800)]
+    bags = [Counter(zip(*(re.findall(r"\w+", t)[k:] for k in range(5)))) for t in texts]
+    alike = [(a & b).total() / (a | b).total() for a, b in zip(bags[:160:2], bags[1:160:2])]
+    assert min(alike) > 0.8 > (bags[0] & bags[2]).total() / (bags[0] | bags[2]).total()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert sum(got[k] == got[k + 1] for k in range(0, 160, 2)) >= 79
+
+
 def test_repeated_passage_stays_in_first_document(spark, odd_docs, no_docs):
     shared = prose(50, 60)
     texts = [f"{prose(k, 40)} {shared} {prose(k + 20, 40)}" for k in range(4)]
