@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchbook.llm.batches import add_columns
 from matchbook.llm.components import connect
-from matchbook.llm.vector_graph import build_graph, search_range
+from matchbook.llm.vector_graph import build_graph, lowest_linked, search_range
 from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 
@@ -73,8 +73,12 @@ def _search(members: pd.DataFrame, least: float) -> pd.DataFrame:
     near = np.concatenate([*stored["near"], np.zeros(0, np.int64)]).astype(np.int64)
     end = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
     links = np.stack([begin, end])[:, ids[end] == near]
-    q, v = search_range(vectors.astype(np.float32), links, queries.astype(np.float32), least)
     names = asked["node"].to_numpy()
+    near = np.concatenate([names, *asked["near"]]).astype(np.int64)
+    query = np.r_[np.arange(len(names)), np.repeat(np.arange(len(names)), asked["near"].map(len))]
+    place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
+    known = np.stack([query, place])[:, ids[place] == near]
+    q, v = search_range(vectors.astype(np.float32), links, queries.astype(np.float32), least, known)
     keep = names[q] != ids[v]
     q, v = q[keep], v[keep]
     sure = np.concatenate([np.einsum("nd,nd->n", queries[q[a:a + 65536]], vectors[v[a:a + 65536]]) >= least
@@ -85,15 +89,7 @@ def _search(members: pd.DataFrame, least: float) -> pd.DataFrame:
     first = np.where((x[:, :, None] == y[:, None, :]).any(2), x, np.iinfo(np.int32).max).min(1, initial=np.iinfo(np.int32).max)
     n = np.bincount(q, stored["copies"].to_numpy()[v] * (first == here), len(names)).astype(np.int64)
     every, place = np.unique(np.r_[names, ids], return_inverse=True)
-    a, b, root = place[q], place[len(names) + v], np.arange(len(every))
-    while True:
-        low = root.copy()
-        np.minimum.at(low, a, root[b])
-        np.minimum.at(low, b, root[a])
-        low = low[low]
-        if (low == root).all():
-            break
-        root = low
+    root = lowest_linked(place[q], place[len(names) + v], len(every))
     moved = np.flatnonzero(root != np.arange(len(every)))
     return pd.DataFrame({"a": np.r_[names, every[moved]], "b": np.r_[names, every[root[moved]]],
                          "n": np.r_[n, np.zeros(len(moved), np.int64)]})
@@ -140,9 +136,9 @@ def link_vectors(vectors: DataFrame, least: float = LEAST, id_col: str = "vec_id
         _build, "node long, near array<long>")
     graph = near.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).checkpoint()
     ready = members.join(graph, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    columns = ["space", "cluster", "node", "vector", "clusters", "copies"]
-    stored = ready.select(*columns, "near", F.lit(True).alias("stored"), F.col("slice").alias("in"), F.col("other").alias("from"))
-    asked = ready.select(*columns, F.array().cast("array<long>").alias("near"), F.lit(False).alias("stored"),
+    columns = ["space", "cluster", "node", "vector", "clusters", "copies", "near"]
+    stored = ready.select(*columns, F.lit(True).alias("stored"), F.col("slice").alias("in"), F.col("other").alias("from"))
+    asked = ready.select(*columns, F.lit(False).alias("stored"),
                          F.col("other").alias("in"), F.col("slice").alias("from"))
     found = stored.unionByName(asked).groupBy("space", "cluster", "in", "from").applyInPandas(
         lambda group: _search(group, least), "a long, b long, n long").checkpoint()

@@ -50,17 +50,33 @@ def find_medoids(vectors: np.ndarray, count: int = 8) -> np.ndarray:
     return np.unique(chosen)
 
 
-def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, least: float,
+def lowest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the lowest one that the links (a, b) connect it with."""
+    root = np.arange(n)
+    while True:
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, b, root[a])
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
+def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, least: float, known: np.ndarray,
                  batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of ``least`` or more that the graph leads to.
 
-    Each query walks greedily from the medoids towards its nearest vectors.
+    Each query walks greedily towards its nearest vectors, from the medoids,
+    from one vector of every connected part of the graph, and from those that
+    ``known`` (2, n) pairs it with.
     From there the search widens through every neighbour in or just outside
     the range until it finds no new one.
     """
     order = np.argsort(links[0], kind="stable")
     targets, begin = links[1][order], np.searchsorted(links[0][order], np.arange(len(vectors) + 1))
-    medoids, outer = find_medoids(vectors), 1 - 1.7 * (1 - least)
+    known = known[:, np.argsort(known[0], kind="stable")]
+    medoids, outer = np.union1d(find_medoids(vectors), lowest_linked(*links, len(vectors))), 1 - 1.7 * (1 - least)
     found = [np.zeros((2, 0), np.int64)]
 
     def step(query: np.ndarray, node: np.ndarray, part: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +96,8 @@ def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, le
         part = queries[a:a + batch]
         likeness = np.full((len(part), len(vectors)), -np.inf, np.float32)
         likeness[:, medoids] = part @ vectors[medoids].T
+        query, node = known[:, slice(*np.searchsorted(known[0], [a, a + batch]))]
+        likeness[query - a, node] = np.einsum("nd,nd->n", queries[query], vectors[node])
         done = np.zeros(likeness.shape, bool)
         rows, width = np.arange(len(part)), min(BEAM, len(vectors))
         while True:

@@ -250,6 +250,17 @@ def test_vector_links_equal_brute_force(spark):
     assert near_vectors.link_vectors(data.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_are_linked(spark):
+    rng = np.random.default_rng(9)
+    points = np.repeat(rng.standard_normal((25, 32)), 60, axis=0) + 0.05 * rng.standard_normal((1500, 32))
+    data = spark.createDataFrame([(k, p.tolist(), 1) for k, p in enumerate(points)],
+                                 "vec_id long, embedding array<double>, label int").cache()
+    linked = near_vectors.link_vectors(data).cache()
+    assert linked.filter("n_links = 0").count() == 0
+    recall = near_vectors.measure_recall(data, linked)
+    assert recall >= 0.99, recall
+
+
 def test_toxicity_learns_marked_words(spark, odd_docs, no_docs):
     # "grobble" and "snarfle" are invented insults.
     rows = [(k, prose(k, 40) + (" grobble snarfle" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
