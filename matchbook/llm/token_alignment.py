@@ -28,7 +28,7 @@ from matchbook.llm.batches import add_columns, pieces, stored
 from matchbook.llm.bpe import PATTERN
 
 #: Tokens whose links are gathered at once, unless one text alone has more.
-PIECE_TOKENS = 2_000_000
+PIECE_TOKENS = 500_000
 _ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, groups string"
 _LINKS = "piece long, pair long, held long, n_links long, place array<int>, times array<long>"
 
