@@ -27,9 +27,11 @@ from matchbook.functions.phonetics import metaphone_code
 from matchbook.operators import cleaning as C
 from matchbook.operators import duplicates as DUP
 from matchbook.operators import golden as G
+from matchbook.operators import linking
 from matchbook.operators import noise as N
 from matchbook.operators import sampling
 from matchbook.operators import search as SR
+from matchbook.operators import typos
 from matchbook.schemas import COMPANY, COMPANY_COLUMNS, STAGING_COLUMNS
 from matchbook.sources import csv_files, export_lines
 from matchbook.sources.tables import reload_table, table_exists, table_path
@@ -151,6 +153,26 @@ def count_staging_rows(spark, data_dir):
     return sampling.count_rows(staging(spark, data_dir))
 
 
+def correct_name_typos(spark, data_dir):
+    """Every trade name with its typing errors corrected by the table's own frequent words.
+
+    The corrections are stored with both words' frequencies, for review.
+    """
+    names = staging(spark, data_dir).select("nome_fantasia")
+    distinct = names.filter(F.col("nome_fantasia").isNotNull()).groupBy(F.col("nome_fantasia").alias("name")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    frequencies = reload_table(typos.word_frequencies(distinct), table_path(spark, "correct_name_typos", data_dir, "words"))
+    found = typos.find_corrections(frequencies)
+    corrections = reload_table(found, table_path(spark, "correct_name_typos", data_dir, "corrections"))
+    return typos.correct_names(names, corrections)
+
+
+def link_orphan_establishments(spark, data_dir):
+    """A company for each establishment whose root the company file lacks, where its name fits just one."""
+    rows = staging(spark, data_dir).select("cnpj_basico", "cnpj_ordem", "nome_fantasia")
+    return linking.link_orphans(rows, companies(spark, data_dir))
+
+
 # -- golden table -----------------------------------------------------------
 
 def add_phonetic_keys(spark, data_dir):
