@@ -4,27 +4,31 @@ Documents with equal multisets of five-word sequences become one node first,
 however many there are.  Nodes that agree in a band of their signatures are
 candidates; their similarity is then counted exactly, and the links that hold
 form the groups.
+
+In a crowd of near copies most texts are close to the one that they derive
+from, so the members of a band are first compared with one leader.  What that
+leaves apart is compared by rare sequences: two texts can only be similar
+enough if they share one of their rarest, so no crowd is compared with itself.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import add_columns, free_name, stored
 from matchbook.llm.components import connect
-from matchbook.llm.signatures import PLACES, bag_similarity, describe, pack_bags, similar_pairs
+from matchbook.llm.signatures import PLACES, bag_similarity, describe, list_elements
 
 THRESHOLD = 0.8
 #: Stands for a null id, which ranks last.
 NO_ID = (1 << 63) - 1
 #: How far below the threshold a signature's estimate may be (over six standard errors) before the exact count.
 MARGIN = 0.17
-#: Size of a slice of a band, in bytes of multisets; a slice has at most about 1,000 members.
-SLICE_BYTES = 8_000_000
+#: Bands in which leaders are looked for; of two texts that are nine tenths alike, 98 % share one of them.
+LEADING = 6
 
 
 def _document(id_col: str, text_col: str) -> Column:
@@ -48,97 +52,112 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 
 def _confirm(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold."""
-    both = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    held = stored(bags.join(wanted, "node"))
+    both = pairs.join(held.toDF("a", "bag_a"), "a").join(held.toDF("b", "bag_b"), "b")
     return add_columns(both, "bag_a", "similarity double", lambda a, b: [pa.array(
         list(map(bag_similarity, a.to_pylist(), b.to_pylist())), pa.float64())], keep=False, also=("bag_b",)).filter(
         F.col("similarity") >= threshold).select("a", "b")
 
 
-def _crowds(nodes: DataFrame) -> DataFrame:
-    """Members of all bands that hold several nodes, each with its popularity: the members of all its bands.
+def _follow_leaders(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every member of a leading band with the band's most popular one.
 
-    In a crowd of near copies the text that most others derive from shares
-    the most bands, so it is the most popular.
+    A node is the more popular the more members its bands have; in a crowd of
+    near copies that is the text which most others derive from.
     """
-    members = nodes.select("node", F.explode("bands").alias("band"))
+    members = nodes.select("node", F.explode(F.slice("bands", 1, LEADING)).alias("band"))
     sizes = stored(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"))
     crowded = stored(members.join(sizes, "band"))
-    popular = crowded.groupBy("node").agg(F.sum("n").alias("popularity"))
-    return stored(crowded.drop("n").join(popular, "node").withColumn("root", F.col("node")))
+    popular = stored(crowded.groupBy("node").agg(F.sum("n").alias("popularity")))
+    leaders = stored(crowded.join(popular, "node").groupBy("band").agg(
+        F.max(F.struct("popularity", "node"))["node"].alias("leader")))
+    return crowded.join(leaders, "band").filter("node != leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def _leaders(crowds: DataFrame, order: Column) -> DataFrame:
-    """The member that comes last in ``order``, for each band whose members are not all connected yet."""
-    last = F.max(F.struct(order.alias("order"), "node", "root")).alias("last")
-    return stored(crowds.groupBy("band").agg(last, F.min("root").alias("low"), F.max("root").alias("high")).filter(
-        "low != high").select("band", F.col("last.node").alias("leader"), F.col("last.root").alias("leader_root")))
+def _still_open(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes whose groups share a band with another group."""
+    placed = stored(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "bands"))
+    held = placed.select("root", F.explode("bands").alias("band"))
+    mixed = stored(held.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high"))
+    groups = held.distinct().join(mixed.select("band"), "band").select("root").distinct()
+    return placed.select("node", "root").join(groups, "root").select("node")
 
 
-def _compare_all(crowds: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The links (a, b) between all members of a band that are not connected yet.
+def _rare_places(members: DataFrame, threshold: float) -> DataFrame:
+    """``(node, size, place, element)``: the rarest elements of each multiset, enough to meet every similar one.
 
-    Members of a large band are dealt to slices, and each two slices are compared in a task of their own.
+    ``members`` has ``node`` and ``elements``.  All multisets are sorted
+    alike, rare elements first; similar ones then share an element among the
+    first few.  Sequences that no other member has are never exchanged.
     """
-    several = crowds.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    members = stored(crowds.join(several.select("band"), "band").select("band", "node", "root").join(bags, "node"))
-    slices = members.groupBy("band").agg(
-        F.ceil(F.sum(F.length("bag") + SLICE_BYTES // 1000) / SLICE_BYTES).cast("int").alias("slices"))
-    dealt = members.join(slices, "band").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    pairs = dealt.select("band", F.least("slice", "other").alias("x"), F.greatest("slice", "other").alias("y"),
-                         "node", "root", "bag")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        a, b = similar_pairs(group["bag"].tolist(), threshold)
-        node, root = group["node"].to_numpy(), group["root"].to_numpy()
-        new = root[a] != root[b]
-        a, b = node[a[new]], node[b[new]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return pairs.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long").distinct()
-
-
-def _link(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``(node, root)`` of all nodes that links connect.
-
-    First every member of a band is compared with the most popular one, then,
-    in bands that still hold several groups, with others at random, until a
-    round finds no link.  A round's pairs are linear in the members, and its
-    leaders are done in their bands.  In the bands that are still open then,
-    all members are compared with each other.
+    each = members.select("node", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    counts = stored(each.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1"))
+    common = each.join(counts, "element").groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "element"))).alias("common"))
+    size, own = F.col("size"), F.col("size") - F.size("common")
+    first = F.greatest(F.lit(0), size - F.ceil(size * threshold) + 1 - own).cast("int")
+    return common.select("node", "size", own.alias("own"), F.posexplode(F.slice("common", F.lit(1), first))).select(
+        "node", "size", (F.col("own") + F.col("pos")).alias("place"), F.col("col.element").alias("element"))
+
+
+def _with_roots(places: DataFrame, roots: DataFrame) -> DataFrame:
+    return places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _first_partners(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each holder of an element with the one that has the fewest rarer ones, if they are not connected."""
+    first = stored(places.groupBy("element").agg(F.min(F.struct("place", "node", "root")).alias("first")))
+    return places.join(first, "element").filter("root != first.root").select(
+        F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+
+
+def _other_partners(places: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) that are not connected and share a rare element early enough to be similar.
+
+    The smaller multiset must have it even earlier than the larger one, and
+    enough elements must be able to follow it in both.
     """
-    crowds, nth = _crowds(nodes), 0
-    wanted = nodes.join(crowds.select("node").distinct(), "node").select("node", "doc")
-    found = texts.join(wanted, "doc").dropDuplicates(["node"]).select("node", "text")
-    bags = stored(add_columns(found, "text", "bag binary", pack_bags, keep=False))
-    links = tried = roots = None
-    more = True
-    while more:
-        leaders = _leaders(crowds, F.xxhash64("node", F.lit(nth)) if nth else F.col("popularity"))
-        pairs = crowds.join(leaders, "band").filter("root != leader_root").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if nth else pairs)
-        found = stored(_confirm(_likely(pairs, nodes, threshold), bags, threshold))
-        more = not nth or not found.isEmpty()
-        if more:
-            links, tried = (links.unionByName(found), tried.unionByName(pairs)) if nth else (found, pairs)
-            roots, nth = connect(links), nth + 1
-        crowds = stored(crowds.drop("root").join(leaders.select("band", "leader"), "band").filter("node != leader").drop(
-            "leader").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    found = stored(_compare_all(crowds, bags, threshold))
-    return roots if found.isEmpty() else connect(links.unionByName(found))
+    # One side of such a pair lies outside the group that most holders of the element belong to.
+    groups = places.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    marked = stored(places.join(stored(groups), "element").select(*places.columns, (F.col("root") != F.col("main")).alias("outside")))
+    size, both = F.col("size"), threshold / (1 + threshold)
+    small, large = marked, marked.withColumnsRenamed({c: f"{c}_b" for c in marked.columns if c != "element"})
+    small = small.filter(F.col("place") <= size - F.ceil(size * 2 * both))
+    rest = F.least(size - F.col("place"), F.col("size_b") - F.col("place_b"))
+    fits = ((F.struct("size", "node") < F.struct(F.col("size_b").alias("size"), F.col("node_b").alias("node")))
+            & (F.col("root") != F.col("root_b")) & (size >= F.col("size_b") * threshold)
+            & (rest >= (size + F.col("size_b")) * both))
+    met = small.filter("outside").join(large, "element").filter(fits).unionByName(
+        small.filter("not outside").join(large.filter("outside_b"), "element").filter(fits))
+    return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def _link(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """``(node, root)`` of all nodes that links connect."""
+    links = stored(_confirm(_likely(stored(_follow_leaders(nodes)), nodes, threshold), bags, threshold))
+    roots, least = connect(links), threshold * (1 - 1e-9)
+    members = add_columns(_still_open(nodes, roots).join(bags, "node"), "bag", "elements array<long>", list_elements, keep=False)
+    places = stored(_rare_places(stored(members), least))
+    for partners in (_first_partners, lambda known: _other_partners(known, least)):
+        found = stored(_confirm(stored(partners(_with_roots(places, roots))), bags, threshold))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connect(links)
+    return roots
 
 
 def _classify(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """For each row its document key, the id of its class, and whether it stays."""
     texts = docs.select(_document(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    rows = stored(add_columns(texts, "text", "bag_a long, bag_b long, bands array<long>, sketch binary", describe,
-                              keep=False).withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(add_columns(texts, "text", "bag_a long, bag_b long, bands array<long>, sketch binary, bag binary",
+                              describe, keep=False).withColumn("row", F.monotonically_increasing_id()))
     bags = stored(rows.filter("bag_a is not null").groupBy("bag_a", "bag_b").agg(F.min("row").alias("node")))
-    nodes = stored(rows.withColumnRenamed("row", "node").join(bags.select("node"), "node").select(
-        "node", "doc", "bands", "sketch"))
+    nodes = stored(rows.withColumnRenamed("row", "node").join(bags.select("node"), "node").select("node", "bands", "sketch"))
 
-    roots = _link(nodes, texts, threshold)
+    roots = _link(nodes, rows.select(F.col("row").alias("node"), "bag"), threshold)
     placed = stored(rows.select("row", "doc", "bag_a", "bag_b").join(bags, ["bag_a", "bag_b"], "left").join(
         roots, "node", "left").select("row", "doc", F.coalesce("root", "node", "row").alias("root")))
     firsts = stored(placed.groupBy("root").agg(F.min(F.struct("doc.id", "row")).alias("first")))

@@ -88,9 +88,9 @@ def _earliest_points(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, u
 
 
 def describe(column: pa.Array) -> list[pa.Array]:
-    """For each text: two sums that identify its multiset, its band hashes, and a byte for each place."""
-    rows, hashes, counts = count_equal(*shingles(column))
-    n = len(column)
+    """For each text: two sums that identify its multiset, its band hashes, a byte for each place, and the multiset."""
+    found, n = shingles(column), len(column)
+    rows, hashes, counts = count_equal(*found)
     sums = []
     for seed in (0, 1):
         total = np.zeros(n, np.uint64)
@@ -104,16 +104,23 @@ def describe(column: pa.Array) -> list[pa.Array]:
     ends = pa.array(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32))
     sketch = (points & np.uint64(255)).astype(np.uint8)
     return [*sums, pa.ListArray.from_arrays(ends, pa.array(hashed.view(np.int64).reshape(-1))),
-            pa.array([s.tobytes() for s in sketch], pa.binary())]
+            pa.array([s.tobytes() for s in sketch], pa.binary()), _pack_bags(*found, n)]
 
 
-def pack_bags(column: pa.Array) -> list[pa.Array]:
-    """Each text's sequences as sorted 32-bit hashes, repeated ones as often as they occur."""
-    rows, hashes = shingles(column)
+def _pack_bags(rows: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """Each of ``n`` texts' sequences as sorted 32-bit hashes, repeated ones as often as they occur."""
     short = (hashes >> np.uint64(32)).astype("<u4")
     order = np.lexsort((short, rows))
-    cuts = np.searchsorted(rows[order], np.arange(1, len(column)))
-    return [pa.array([x.tobytes() for x in np.split(short[order], cuts)], pa.binary())]
+    cuts = np.searchsorted(rows[order], np.arange(1, n))
+    return pa.array([x.tobytes() for x in np.split(short[order], cuts)][:n], pa.binary())
+
+
+def list_elements(bags: pa.Array) -> list[pa.Array]:
+    """The elements of packed multisets, made different by counting equal ones."""
+    lists = [number_equal(x).view(np.int64) if len(x) else np.zeros(0, np.int64)
+             for x in (np.frombuffer(b, "<u4") for b in bags.to_pylist())]
+    ends = np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.zeros(0, np.int64)])))]
 
 
 def bag_similarity(a: bytes, b: bytes) -> float:
@@ -126,26 +133,6 @@ def bag_similarity(a: bytes, b: bytes) -> float:
     return shared / (len(x) + len(y) - shared)
 
 
-def similar_pairs(bags: list[bytes], least: float, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of packed multisets whose weighted Jaccard similarity is ``least`` or more."""
-    sets = [number_equal(x) if len(x) else x.astype(np.uint64) for x in (np.frombuffer(b, "<u4") for b in bags)]
-    sizes = np.array([len(x) for x in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rows, common = np.repeat(np.arange(len(sets)), sizes), count > 1
-    rows, column = rows[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
-    shared = np.zeros((len(sets), len(sets)))
-    for a in range(0, int(common.sum()), block):
-        i, j = np.searchsorted(column, [a, a + block])
-        held = np.zeros((len(sets), min(block, int(common.sum()) - a)), np.float32)
-        held[rows[i:j], column[i:j] - a] = 1
-        shared += held @ held.T
-    a, b = np.nonzero(np.triu(shared >= least * (sizes[:, None] + sizes - shared), 1))
-    some = shared[a, b] > 0
-    return a[some], b[some]
-
-
 def number_equal(x: np.ndarray) -> np.ndarray:
     """Sorted hashes made different by counting equal ones."""
     new = np.r_[True, x[1:] != x[:-1]]
