@@ -87,23 +87,25 @@ def _pairs_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 def ranged_rows(golden: DataFrame, block_col: str = "fonetica_primaria", name_col: str = "nome_padronizado",
-                id_col: str = "id_golden", partitions: int | None = None) -> DataFrame:
+                id_col: str = "id_golden", partitions: int | None = None, collation: str | None = None) -> DataFrame:
     """``(block, name, id)`` range-partitioned and sorted on all three.
 
+    With a ``collation`` names are sorted by it first, then by code points.
+
     Without a fixed count, adaptive execution may merge adjacent ranges,
     which keeps each task's rows contiguous in the sort order.
     """
     rows = golden.filter(F.col(block_col).isNotNull()).select(
         F.col(block_col).alias("block"), F.col(name_col).alias("name"), F.col(id_col).cast("long").alias("id")
     )
-    keys = ("block", "name", "id")
+    keys = ["block", *([F.collate("name", collation)] if collation else []), "name", "id"]
     ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(*keys)
 
 
 def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
                    name_col: str = "nome_padronizado", id_col: str = "id_golden",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, collation: str | None = None) -> DataFrame:
     """Sorted-neighbourhood candidates ``(id_a, empresa_a, id_b, empresa_b, block)``.
 
     Rows with a NULL block are left out; '' is a block.  The per-partition
@@ -113,7 +115,7 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
     spark = golden.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    ranged = ranged_rows(golden, block_col, name_col, id_col, partitions)
+    ranged = ranged_rows(golden, block_col, name_col, id_col, partitions, collation)
     done = ranged.mapInPandas(_pairs_in_partition, _NEIGHBOR_SCHEMA).checkpoint(eager=True)
     inner = done.filter(F.col("kind") == "pair")
     edges = done.filter(F.col("kind") != "pair")
@@ -175,6 +177,24 @@ def duplicate_report_both_keys(golden: DataFrame, threshold: float = 0.7, **kwar
     return both.select(*keys, found.alias("found_by"))
 
 
+def duplicate_report_collated(golden: DataFrame, threshold: float = 0.7, collation: str = "en_USA", **kwargs) -> DataFrame:
+    """The reports of code-point and of dictionary order in one, with ``found_by`` 'both', 'code_point' or 'collated'.
+
+    Either order puts other names side by side, so the pairs found by one
+    alone show how much the report depends on it.  Each pair begins with the
+    row that is first by code points.
+    """
+    plain = duplicate_report(golden, threshold, **kwargs).withColumn("_plain", F.lit(True))
+    sorted_pairs = duplicate_report(golden, threshold, collation=collation, **kwargs)
+    a, b = (F.struct(F.col(f"empresa_{x}").alias("name"), F.col(f"id_{x}").alias("id")) for x in "ab")
+    low, high = F.least(a, b), F.greatest(a, b)
+    turned = sorted_pairs.select(low["id"].alias("id_a"), low["name"].alias("empresa_a"), high["id"].alias("id_b"),
+                                 high["name"].alias("empresa_b"), "score", F.lit(True).alias("_sorted"))
+    keys = ["id_a", "empresa_a", "id_b", "empresa_b", "score"]
+    found = F.when(F.col("_plain") & F.col("_sorted"), "both").when(F.col("_plain"), "code_point").otherwise("collated")
+    return plain.join(turned, keys, "full_outer").select(*keys, found.alias("found_by"))
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a snapshot at ``path``, replacing the previous one, and read it back."""
     df.write.mode("overwrite").parquet(path)

@@ -10,14 +10,17 @@ report, postings, staging, CSV exports) write them below the session's
 The golden table, the duplicate report and the trigram postings of a data
 folder are shared: ``build_golden``, ``duplicate_report`` and
 ``build_trigram_postings`` rebuild and replace them, and the jobs that use
-them read the stored snapshot, building it first only when it is missing.
+them read the stored snapshot.  Each table notes what it was made from, so one
+made from earlier input or from an earlier golden table, whose ids may differ,
+is built again and never read.  Loads and builds store their row counts in a
+table ``counts`` beside their result.
 Variants (whole-word names, kept source keys, the company file, corrupted
 input) store their own tables.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +30,14 @@ from matchbook.functions.phonetics import metaphone_code
 from matchbook.operators import cleaning as C
 from matchbook.operators import duplicates as DUP
 from matchbook.operators import golden as G
-from matchbook.operators import linking
+from matchbook.operators import linking, merging
 from matchbook.operators import noise as N
 from matchbook.operators import sampling
 from matchbook.operators import search as SR
 from matchbook.operators import typos
 from matchbook.schemas import COMPANY, COMPANY_COLUMNS, STAGING_COLUMNS
 from matchbook.sources import csv_files, export_lines
-from matchbook.sources.tables import reload_table, table_exists, table_path
-
-log = logging.getLogger("matchbook")
+from matchbook.sources.tables import build_table, origin_of, reload_table, source_version, table_path
 
 DEFAULT_SEED = 42
 
@@ -57,6 +58,12 @@ def terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_terms")
 
 
+def store_counts(spark: SparkSession, data_dir: str, job: str, **tables: DataFrame) -> DataFrame:
+    """``(table, rows)``: how many rows a job stored in each of its tables, kept beside them."""
+    counts = [(name, table.count()) for name, table in tables.items()]
+    return reload_table(spark.createDataFrame(counts, "table string, rows long"), table_path(spark, job, data_dir, "counts"))
+
+
 # -- cleaning -----------------------------------------------------------------
 
 def strip_trailing_digits(spark, data_dir):
@@ -194,28 +201,36 @@ def stored_golden(spark, data_dir, job: str, source: DataFrame | None = None, co
 
 
 def build_golden(spark, data_dir):
-    """The golden table from staging, replacing the stored one; rejects stored
-    beside it, counts logged."""
-    src = staging(spark, data_dir)
-    build = G.build_golden(src)
-    golden = G.write_golden(build, table_path(spark, "golden", data_dir, "golden"))
+    """The golden table from staging, replacing the stored one; rejects and
+    both row counts are stored beside it."""
+    build = G.build_golden(staging(spark, data_dir))
+    path = table_path(spark, "golden", data_dir, "golden")
+    # Ids follow the layout of the input's partitions, so every build has a name of its own.
+    origin = f"{source_version(spark, data_dir)}/{uuid.uuid4().hex}"
+    golden = build_table(spark, path, origin, lambda: G.write_golden(build, path))
     rejects = reload_table(build.rejects, table_path(spark, "golden", data_dir, "rejects"))
-    log.info("golden build: %d accepted, %d rejected", golden.count(), rejects.count())
+    store_counts(spark, data_dir, "golden", accepted=golden, rejected=rejects)
     return golden
 
 
 def golden_table(spark, data_dir) -> DataFrame:
-    """The stored golden table of ``data_dir``, built first if there is none."""
+    """The stored golden table of the present input, built first if there is none."""
     path = table_path(spark, "golden", data_dir, "golden")
-    if table_exists(spark, path):
+    if origin_of(spark, path).startswith(source_version(spark, data_dir)):
         return spark.read.parquet(path)
     return build_golden(spark, data_dir)
 
 
+def golden_build(spark, data_dir) -> str:
+    """The name of the golden table's present build, which tables made from it note as their origin."""
+    golden_table(spark, data_dir)
+    return origin_of(spark, table_path(spark, "golden", data_dir, "golden"))
+
+
 def report_table(spark, data_dir) -> DataFrame:
-    """The stored duplicate report of the golden table, built first if there is none."""
+    """The stored duplicate report of the present golden table, built first if there is none."""
     path = table_path(spark, "duplicate_report", data_dir, "duplicate_report")
-    if table_exists(spark, path):
+    if origin_of(spark, path) == golden_build(spark, data_dir):
         return spark.read.parquet(path)
     return duplicate_report(spark, data_dir)
 
@@ -269,7 +284,9 @@ def _report(spark, data_dir, job: str, golden: DataFrame) -> DataFrame:
 def duplicate_report(spark, data_dir):
     """The duplicate report of the stored golden table, stored as a snapshot that
     replaces the previous one; the report-based jobs read that snapshot."""
-    return _report(spark, data_dir, "duplicate_report", golden_table(spark, data_dir))
+    path = table_path(spark, "duplicate_report", data_dir, "duplicate_report")
+    return build_table(spark, path, golden_build(spark, data_dir),
+                       lambda: DUP.materialize_duplicates(golden_table(spark, data_dir), path))
 
 
 def top_duplicates(spark, data_dir):
@@ -312,6 +329,47 @@ def duplicate_clusters(spark, data_dir):
     return DUP.duplicate_clusters(report_table(spark, data_dir))
 
 
+def company_members(spark, data_dir) -> DataFrame:
+    """Which cluster and which company each golden row belongs to, stored and replaced when the input changes."""
+    job = "company_members"
+    path = table_path(spark, job, data_dir, "members")
+    version = source_version(spark, data_dir)
+    if origin_of(spark, path) == version:
+        return spark.read.parquet(path)
+    golden = stored_golden(spark, data_dir, job, keep=("cnpj_basico",))
+    clusters = DUP.duplicate_clusters(_report(spark, data_dir, job, golden))
+    return build_table(spark, path, version, lambda: reload_table(merging.cluster_members(golden, clusters), path))
+
+
+def cluster_golden_records(spark, data_dir):
+    """One representative row per duplicate cluster, stored and replacing the earlier table."""
+    merged = merging.merge_clusters(company_members(spark, data_dir))
+    return reload_table(merged, table_path(spark, "cluster_golden_records", data_dir, "merged"))
+
+
+def duplicate_quality_by_company(spark, data_dir):
+    """How well the duplicate clusters keep each company together and apart from others.
+
+    Precision and recall over all pairs of golden rows are stored beside the result.
+    """
+    job = "duplicate_quality_by_company"
+    counts = reload_table(merging.company_counts(company_members(spark, data_dir)), table_path(spark, job, data_dir, "rows"))
+    reload_table(merging.pair_quality(counts), table_path(spark, job, data_dir, "pair_quality"))
+    return merging.quality_by_company(counts)
+
+
+def current_establishments(spark, data_dir):
+    """Each establishment once, in its latest registered state."""
+    return merging.current_establishments(staging(spark, data_dir))
+
+
+def duplicate_report_collated(spark, data_dir):
+    """Duplicate pairs by code-point order and by dictionary order, with which order found them."""
+    golden = golden_table(spark, data_dir)
+    path = table_path(spark, "duplicate_report_collated", data_dir, "duplicate_report")
+    return DUP.materialize(DUP.duplicate_report_collated(golden), path)
+
+
 def company_duplicate_report(spark, data_dir):
     """Likely duplicate companies by legal name, with both company roots."""
     comp = companies(spark, data_dir)
@@ -377,13 +435,14 @@ def build_trigram_postings(spark, data_dir):
     """The trigram postings of the stored golden table, stored clustered by
     trigram and replacing the previous ones."""
     postings = SR.cluster_postings(SR.build_trigram_postings(golden_table(spark, data_dir)))
-    return reload_table(postings, table_path(spark, "postings", data_dir, "trigram_postings"), by=("part",)).drop("part")
+    path = table_path(spark, "postings", data_dir, "trigram_postings")
+    return build_table(spark, path, golden_build(spark, data_dir), lambda: reload_table(postings, path, by=("part",))).drop("part")
 
 
 def postings_search(spark, data_dir):
-    """The batch trigram search answered from the stored postings (built first if missing)."""
+    """The batch trigram search answered from the stored postings (built first if the golden table has none)."""
     path = table_path(spark, "postings", data_dir, "trigram_postings")
-    if not table_exists(spark, path):
+    if origin_of(spark, path) != golden_build(spark, data_dir):
         build_trigram_postings(spark, data_dir)
     return SR.postings_search(spark.read.parquet(path), terms(spark, data_dir))
 
@@ -413,7 +472,7 @@ def load_staging_csv(spark, data_dir):
     """
     lines = read_table(spark, data_dir, "export_lines")
     rows, bad = export_lines.load_establishment_files(lines, table_path(spark, "staging", data_dir, "load"))
-    log.info("staging load: %d rows, %d quarantined", rows.count(), bad.count())
+    store_counts(spark, data_dir, "staging", loaded=rows, quarantined=bad)
     return rows
 
 
@@ -443,10 +502,10 @@ def refresh_golden_from_files(spark, data_dir):
     lines = read_table(spark, data_dir, "export_lines")
     job = "refresh_golden_from_files"
     stg, bad = export_lines.load_establishment_files(lines, table_path(spark, job, data_dir, "load"))
-    log.info("staging rows: %d, quarantined: %d", stg.count(), bad.count())
     build = G.build_golden(stg)
     golden = G.write_golden(build, table_path(spark, job, data_dir, "golden"))
-    reload_table(build.rejects, table_path(spark, job, data_dir, "rejects"))
+    rejects = reload_table(build.rejects, table_path(spark, job, data_dir, "rejects"))
+    store_counts(spark, data_dir, job, loaded=stg, quarantined=bad, accepted=golden, rejected=rejects)
     return golden
 
 
@@ -458,7 +517,7 @@ def corrupt_company_file(spark, data_dir, seed: int = DEFAULT_SEED):
     path = table_path(spark, "corrupt_company_file", data_dir, "csv")
     csv_files.write_quoted_csv(dirty, path)
     out = csv_files.read_quoted_csv(spark, path, COMPANY)
-    log.info("corrupted company rows written: %d", out.count())
+    store_counts(spark, data_dir, "corrupt_company_file", written=out)
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,32 +55,57 @@ def code_fingerprint() -> str:
 
 
 def source_version(spark: SparkSession, source: str) -> str:
-    """A short hash of the names, sizes and times of all files below ``source``; no content is read."""
+    """Tells inputs apart: a short hash of this code and of the names, sizes and times of all files below ``source``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
         F.count("*"), F.bit_xor("file")).first()
-    return hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:12]
+    return code_fingerprint() + hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, job: str, source: str, table: str) -> str:
-    """The location of ``table`` of ``job`` run over the present files of ``source`` by this code.
+    """The one location of ``table`` of ``job`` run over ``source``; each build replaces the one before.
 
-    When the input changes, so does the location: a table built from earlier
-    files is never read for later ones, and tables of one version fit together.
     Other sessions with the same ``spark.checkpoint.dir`` find the table.
     """
     name = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(name.encode()).hexdigest()[:12]
     folder = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
-    version = source_version(spark, source)
-    return f"{folder.rstrip('/')}/matchbook/{code_fingerprint()}/{tag}-{version}/{job}/{table}"
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write (its ``_SUCCESS`` marker) is at ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return f"{folder.rstrip('/')}/matchbook/{tag}/{job}/{table}"
+
+
+def _origin_file(spark: SparkSession, path: str):
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "-origin")
+    return note, note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def set_origin(spark: SparkSession, path: str, origin: str) -> None:
+    """Note beside the table at ``path`` what it was made from."""
+    note, files = _origin_file(spark, path)
+    out = files.create(note, True)
+    try:
+        out.write(bytearray(origin.encode()))
+    finally:
+        out.close()
+
+
+def origin_of(spark: SparkSession, path: str) -> str:
+    """What the table at ``path`` was made from; '' if there is none or its build did not end."""
+    note, files = _origin_file(spark, path)
+    if not files.exists(note):
+        return ""
+    read = files.open(note)
+    try:
+        return bytes(read.readAllBytes()).decode()
+    finally:
+        read.close()
+
+
+def build_table(spark: SparkSession, path: str, origin: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Let ``build`` replace the table at ``path`` and note its origin once it is whole."""
+    set_origin(spark, path, "")
+    built = build()
+    set_origin(spark, path, origin)
+    return built
 
 
 def reload_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:

@@ -1,10 +1,16 @@
 """Stored tables follow their input."""
 
 import os
+import re
 
 from matchbook.plans import jobs
 
 
+def trigrams(name):
+    words = (f"  {w} " for w in re.findall(r"[^\W_]+", name.lower()))
+    return {w[k:k + 3] for w in words for k in range(len(w) - 2)}
+
+
 def test_changed_input_is_never_answered_from_old_tables(spark, small, scratch):
     whole = spark.read.parquet(f"{small}/establishments_raw.parquet")
     table = os.path.join(scratch, "establishments_raw.parquet")
@@ -22,3 +28,26 @@ def test_changed_input_is_never_answered_from_old_tables(spark, small, scratch):
         assert {(r.id_a, r.id_b) for r in audit} <= {(r.id_a, r.id_b) for r in pairs}
         sizes.append(len(standard))
     assert sizes[0] < sizes[1]
+
+
+def test_tables_of_an_earlier_golden_build_are_made_again(spark, small, scratch):
+    """Ids follow how Spark splits the files, so the same input can give other ids."""
+    whole = spark.read.parquet(f"{small}/establishments_raw.parquet")
+    whole.repartition(3).write.parquet(os.path.join(scratch, "establishments_raw.parquet"))
+    spark.read.parquet(f"{small}/search_terms.parquet").write.parquet(os.path.join(scratch, "search_terms.parquet"))
+    size, seen = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for most in (size, "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+            golden = {r.id_golden: (r.nome_original, r.nome_padronizado) for r in jobs.build_golden(spark, scratch).collect()}
+            audit = jobs.audit_duplicate_pairs(spark, scratch).collect()
+            assert audit and all(((r.original_a, r.limpo_a), (r.original_b, r.limpo_b)) == (golden[r.id_a], golden[r.id_b]) for r in audit)
+            assert all(len(trigrams(r.limpo_a) & trigrams(r.limpo_b)) >= 0.98 * len(trigrams(r.limpo_a)) for r in audit)
+            found = {tuple(r) for r in jobs.postings_search(spark, scratch).collect()}
+            assert found == {tuple(r) for r in jobs.trigram_search_batch(spark, scratch).collect()}
+            clustered = {r.id_golden for r in jobs.duplicate_clusters(spark, scratch).collect()}
+            assert clustered == {i for r in jobs.duplicate_report(spark, scratch).collect() for i in (r.id_a, r.id_b)}
+            seen.append(golden)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert seen[0] != seen[1] and sorted(seen[0].values()) == sorted(seen[1].values())
