@@ -7,8 +7,6 @@ nothing is shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,35 +22,44 @@ _FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<stri
 
 
 class WindowSet:
-    """Word windows of benchmark items, looked up by hash and confirmed by their words."""
+    """Word windows of benchmark items, looked up by hash and confirmed by their words.
+
+    The items' words are kept once; a window is a place among them.
+    """
 
     def __init__(self, rows: list[tuple[str | None, str | None]], window: int):
-        items: dict[tuple[int, int], dict[bytes, set[str]]] = defaultdict(dict)
-        for item, text in rows:
-            words = scan_words(pa.array([text], pa.string()))
-            n = min(window, len(words.hash))
-            if n:
-                hashes = gram_hashes(words, n)
-                for i in range(len(words.hash) - n + 1):
-                    items[n, int(hashes[i])].setdefault(words.text(i, n), set()).update([] if item is None else [item])
-        self.items = dict(items)
-        self.sizes = sorted({n for n, _ in self.items})
-        self.maybe = {n: np.zeros(1 << 20, bool) for n in self.sizes}
-        for n, h in self.items:
-            self.maybe[n][h >> 44] = True
+        self.ids = [item for item, _ in rows]
+        self.words = scan_words(pa.array([text for _, text in rows], pa.string()))
+        sizes = np.minimum(np.diff(self.words.first), window)
+        of_word = np.repeat(sizes, np.diff(self.words.first))
+        self.windows, self.maybe = {}, {}
+        for n in np.unique(sizes[sizes > 0]).tolist():
+            at = np.flatnonzero((of_word == n) & fits(self.words, n))
+            hashes = gram_hashes(self.words, n)[at]
+            order = np.argsort(hashes, kind="stable")
+            self.windows[n] = hashes[order], at[order].astype(np.int32)
+            self.maybe[n] = np.zeros(1 << 20, bool)
+            self.maybe[n][hashes >> np.uint64(44)] = True
+
+    def items_with(self, places: np.ndarray, n: int, text: bytes) -> set[str] | None:
+        """The items that hold a window at one of the places; None if it is spelled differently at all of them."""
+        equal = [k for k in places.tolist() if self.words.text(k, n) == text]
+        items = {self.ids[row] for row in np.searchsorted(self.words.first, equal, "right") - 1}
+        return items - {None} if equal else None
 
     def scan(self, column: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str]]]:
         """For each row: its word count, merged spans of hit words, and the items found."""
         words = scan_words(column)
         hits = np.zeros(len(words.hash) + 1, np.int64)
         found: list[set[str]] = [set() for _ in range(len(column))]
-        for n in self.sizes:
+        for n, (known, places) in self.windows.items():
             hashes = gram_hashes(words, n)
             at = np.flatnonzero(self.maybe[n][hashes >> np.uint64(44)] & fits(words, n))
+            first, last = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+            at, first, last = (x[last > first] for x in (at, first, last))
             rows = np.searchsorted(words.first, at, "right") - 1
-            for i, row in zip(at.tolist(), rows.tolist()):
-                known = self.items.get((n, int(hashes[i])))
-                items = known.get(words.text(i, n)) if known else None
+            for i, row, a, b in zip(at.tolist(), rows.tolist(), first.tolist(), last.tolist()):
+                items = self.items_with(places[a:b], n, words.text(i, n))
                 if items is not None:
                     hits[i] += 1
                     hits[i + n] -= 1
@@ -121,16 +128,17 @@ def merge_spans(spans: F.Column) -> F.Column:
     ).otherwise(F.concat(done, F.array(x))))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text") -> DataFrame:
-    """The documents without any full window of a benchmark item, with their own columns.
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                        least_words: int = 5) -> DataFrame:
+    """The documents without any window of a benchmark item, with their own columns.
 
-    Items shorter than ``window`` are ignored here: a few common words are no
-    evidence of a leak.
+    Items of fewer than ``least_words`` words are ignored here: a few common
+    words are no evidence of a leak.
     """
     names = docs.columns
     own = {c: f"own_{k}" for k, c in enumerate(names)}
     long_items = benchmark.filter(F.size(F.regexp_extract_all(
-        "text", F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"), 1)) >= window)
+        "text", F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"), 1)) >= least_words)
     found = find_contamination(docs.withColumnsRenamed(own), long_items, window, own[text_col])
     return found.filter(F.size("spans") == 0).select(*[F.col(own[c]).alias(c) for c in names])
 

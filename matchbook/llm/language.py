@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from matchbook.llm.batches import add_columns, text_buffers
 from matchbook.llm.folds import is_held_out, sample_to_learn
 
-#: Labelled documents to learn from at most, and the characters taken from the middle of each.
-SAMPLE, EXCERPT = 3000, 400
+#: Labelled documents to learn from at most, and the segments drawn from all over each and their characters.
+SAMPLE, DRAWN, DRAWN_LENGTH = 3000, 8, 50
 UNITS, SEGMENT = 10, 96
 UNKNOWN = "und"
 
@@ -143,13 +143,16 @@ class ByteNetwork:
 
 
 def train_language(docs: DataFrame, limit: int = SAMPLE) -> ByteNetwork | None:
-    """Learn the values of ``lang`` from excerpts of at most ``limit`` documents that are not held out.
+    """Learn the values of ``lang`` from at most ``limit`` documents that are not held out.
 
+    Each gives segments from random places of its whole text.
     None when no document may be learned from.
     """
     sample = sample_to_learn(docs, docs.select("doc_id", "lang"), "lang", limit)
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - EXCERPT / 2).cast("int"))
-    rows = sample.select(F.substr("text", middle, F.lit(EXCERPT)).alias("text"), "label").collect()
+    places = F.greatest(F.length("text") - DRAWN_LENGTH + 1, F.lit(1))
+    segments = F.transform(F.sequence(F.lit(1), F.lit(DRAWN)), lambda k: F.substr(
+        F.col("text"), (F.pmod(F.xxhash64("text", k), places) + 1).cast("int"), F.lit(DRAWN_LENGTH)))
+    rows = sample.select(F.explode(segments).alias("text"), "label").collect()
     rows.sort(key=lambda r: (r.label, r.text))
     languages = sorted({r.label for r in rows})
     if not languages:

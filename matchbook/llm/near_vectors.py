@@ -51,7 +51,7 @@ def _centres(nodes: DataFrame, cluster: int, sample: int) -> dict[str, np.ndarra
         return {}
     share = min(1.0, sample / sum(sizes.values()))
     drawn = nodes.join(large.select("space"), "space").select("space", "vector").sample(share, seed=5).toPandas()
-    return {space: fit_centres(_unit(np.stack(group)), max(1, min(-(-sizes[space] // cluster), len(group) // 4)))
+    return {space: fit_centres(_unit(np.stack(group)), max(1, min(-(-OVERLAP * sizes[space] // cluster), len(group) // 4)))
             for space, group in drawn.groupby("space")["vector"]}
 
 

@@ -1,10 +1,12 @@
-"""Remove passages that repeat across documents, by hashing short units of text.
-
-Lines and sentences are units, and long ones are cut further at places that
-their own words decide, so a passage holds the same units wherever it begins.
-The digests of all units are grouped over the whole corpus.  Of equal units
-the first one stays, in the order of document ids and positions; later ones go
-when they form a run of enough words.
+"""Remove lines and passages that repeat across documents, by hashing units of text.
+
+Whole lines are units, so a line that an earlier place holds goes, however
+short.  Passages may begin and end anywhere, so sentences are units too, and
+long ones are cut further at places that their own words decide: a passage
+holds the same units wherever it begins.  The digests of all units are grouped
+over the whole corpus.  Of equal units the first one stays, in the order of
+document ids and positions; of later sentences those go that form a run of
+enough words.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchbook.llm.batches import add_columns, free_name, stored, text_buffers
-from matchbook.llm.words import scan_words, span_hashes
+from matchbook.llm.words import mix, scan_words, span_hashes
 
-#: Words that a run of repeated units must have to be removed.
+#: Words that a run of repeated sentences must have to be removed where it is not a whole line.
 MIN_WORDS = 15
 #: Words that a digest covers at least, unless the text ends.
 UNIT_WORDS = 8
@@ -69,6 +71,20 @@ def find_units(column: pa.Array) -> tuple[np.ndarray, ...]:
     return hashes, last + 1 - np.arange(len(first)), ends - first, words.start[first] - row_start, begin
 
 
+def find_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each line that holds words, the byte offset in its row, and where each row's lines begin (rows + 1)."""
+    words = scan_words(column, ideographs=True)
+    _, offsets = text_buffers(column)
+    breaks = np.r_[0, np.cumsum(words.data == 10)]
+    new = np.zeros(len(words.hash) + 1, bool)
+    new[words.first] = True
+    new[1:-1] |= breaks[words.start[1:]] > breaks[words.end[:-1]]
+    first = np.flatnonzero(new[:-1])
+    begin = np.searchsorted(first, words.first)
+    hashes = mix(span_hashes(words.hash, first, np.r_[first[1:], len(words.hash)][:len(first)])).view(np.int64)
+    return hashes, words.start[first] - np.repeat(offsets[:-1], np.diff(begin)), begin
+
+
 def _key(id_col: str, text_col: str) -> Column:
     """Tells documents apart: the id (null ranks last) and a hash of the text."""
     return F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
@@ -76,16 +92,21 @@ def _key(id_col: str, text_col: str) -> Column:
 
 
 def repeated_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """For each document key, the numbers of the units that another place in the corpus holds first."""
+    """For each document key, the numbers of the units that another place in the corpus holds first.
+
+    Lines are numbered down from -1, in reading order, and all other units up from 0.
+    """
     keyed = docs.select(_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
 
     def digests(column: pa.Array) -> list[pa.Array]:
-        hashes, _, _, _, begin = find_units(column)
-        return [pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(hashes))]
-
-    units = add_columns(keyed, "text", "digests array<long>", digests, keep=False).select(
-        "doc.*", F.posexplode("digests").alias("unit", "digest"))
-    several = units.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+        (hashes, _, _, _, begin), (lines, _, line_begin) = find_units(column), find_lines(column)
+        return [pa.ListArray.from_arrays(pa.array(b.astype(np.int32)), pa.array(h)) for h, b in ((hashes, begin), (lines, line_begin))]
+
+    found = add_columns(keyed, "text", "digests array<long>, lines array<long>", digests, keep=False)
+    numbered = F.concat(F.transform("digests", lambda x, k: F.struct(k.alias("unit"), x.alias("digest"))),
+                        F.transform("lines", lambda x, k: F.struct((-1 - k).alias("unit"), x.alias("digest"))))
+    units = found.select("doc.*", F.inline(numbered))
+    several = stored(units.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"))
     shared = stored(units.join(several, "digest").select("digest", F.struct("id", "text", "unit").alias("place")))
     firsts = stored(shared.groupBy("digest").agg(F.min("place").alias("first")))
     later = shared.join(firsts, "digest").filter("place != first")
@@ -95,18 +116,27 @@ def repeated_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def cut_repeated(texts: pa.Array, repeated: pa.Array, min_words: int) -> tuple[list[str | None], list[list[dict]]]:
     """Texts without their runs of repeated units, and the byte ranges that went."""
     _, covers, sizes, starts, begin = find_units(texts)
+    _, line_starts, line_begin = find_lines(texts)
     kept, spans = [], []
     for row, (text, units) in enumerate(zip(texts.to_pylist(), repeated.to_pylist())):
         cut: list[dict] = []
         if units:
-            raw, a, b = text.encode(), begin[row], begin[row + 1]
-            change = np.zeros(b - a + 2, np.int64)
-            np.add.at(change, np.array(units) + 1, 1)
-            np.add.at(change, np.array(units) + 1 + covers[a:b][units], -1)
-            edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
+            raw, a, b, units = text.encode(), begin[row], begin[row + 1], np.array(units)
+            lines, units = -1 - units[units < 0], units[units >= 0]
+            change = np.zeros(b - a + 1, np.int64)
+            np.add.at(change, units, 1)
+            np.add.at(change, units + covers[a:b][units], -1)
+            gone = np.cumsum(change)[:-1] > 0
+            edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+            for i, j in zip(edges[::2], edges[1::2]):
+                gone[i:j] = sizes[a + i:a + j].sum() >= min_words
+            # A line begins and ends with a unit.
+            line_units = np.r_[np.searchsorted(starts[a:b], line_starts[line_begin[row]:line_begin[row + 1]]), b - a]
+            for i, j in zip(line_units[lines], line_units[lines + 1]):
+                gone[i:j] = True
+            edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
             ends = np.r_[starts[a:b], len(raw)]
-            cut = [{"start": int(ends[i]), "end": int(ends[j])} for i, j in zip(edges[::2], edges[1::2])
-                   if sizes[a + i:a + j].sum() >= min_words]
+            cut = [{"start": int(ends[i]), "end": int(ends[j])} for i, j in zip(edges[::2], edges[1::2])]
             at = [0, *(x for s in cut for x in (s["start"], s["end"])), len(raw)]
             text = b"".join(raw[i:j] for i, j in zip(at[::2], at[1::2])).decode()
         kept.append(text)
@@ -122,8 +152,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col
     ``spans_col`` gets the half-open byte ranges that were cut, as offsets in
     the original UTF-8 text; a column ``length_col``, if ``docs`` has it, gets
     the new length in characters where text was cut.  Case, punctuation and spacing do not tell units
-    apart.  Runs of fewer than ``min_words`` words stay.  Null and empty texts
-    stay as they are.  Rows that repeat both id and text count as one document
+    apart.  A repeated line goes whatever its length; within lines, runs of
+    fewer than ``min_words`` words stay.  Null and empty texts stay as they
+    are, and an existing column ``spans_col`` is replaced.  Rows that repeat both id and text count as one document
     and get the same result; null ids rank last.
     """
     repeated = repeated_units(docs, id_col, text_col)

@@ -86,7 +86,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     counts[label] += np.bincount(
                         bucket[toxic[keys >> BUCKET_BITS] == label], minlength=1 << BUCKET_BITS).astype(np.uint32)
     for label in (0, 1):
-        at = np.flatnonzero(counts[label] > 1)
+        at = np.flatnonzero(counts[label])
         yield pa.RecordBatch.from_arrays(
             [pa.array([label]), pa.array([texts[label]]), pa.array([at.astype("<u4").tobytes()]),
              pa.array([counts[label][at].astype("<u4").tobytes()])], names=["label", "texts", "buckets", "counts"])
@@ -109,7 +109,8 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE, features: int = FEATURES) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents (``labels``: doc_id, toxic 0/1) that are not held out.
 
-    Without labels of both kinds every text scores the share of toxic labels,
+    Texts of any length count whole, and each n-gram once a text.  Without
+    labels of both kinds every text scores the share of toxic labels,
     or 0 without any label.
     """
     spark = docs.sparkSession
