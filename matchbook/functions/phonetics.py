@@ -476,7 +476,7 @@ def metaphone(text: str, max_len: int = 6) -> str:
         out.append("R")
         i += 2
     elif first == "W" and nxt == "H":
-        out.append("H")
+        out.append("W")
         i += 2
     elif first == "X":
         out.append("S")
@@ -498,7 +498,7 @@ def metaphone(text: str, max_len: int = 6) -> str:
         if ch in "AEIOU":
             pass
         elif ch == "B":
-            if not (prev == "M" and nxt == ""):
+            if not (prev == "M" and not _is_alpha(nxt)):
                 out.append("B")
         elif ch == "C":
             if nxt == "I" and after == "A":

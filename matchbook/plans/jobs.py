@@ -36,7 +36,7 @@ from matchbook.operators import sampling
 from matchbook.operators import search as SR
 from matchbook.operators import typos
 from matchbook.schemas import COMPANY, COMPANY_COLUMNS, STAGING_COLUMNS
-from matchbook.sources import csv_files, export_lines
+from matchbook.sources import csv_files, deliveries, export_lines
 from matchbook.sources.tables import build_table, origin_of, reload_table, source_version, table_path
 
 DEFAULT_SEED = 42
@@ -476,6 +476,28 @@ def load_staging_csv(spark, data_dir):
     return rows
 
 
+def admit_files(spark, data_dir, lines: DataFrame) -> DataFrame:
+    """Check a delivery's files, load the accepted establishment files into staging, and store every file's status.
+
+    Refused files stay out of staging.
+    """
+    job = "admit_export_files"
+    files = reload_table(deliveries.check_deliveries(lines), table_path(spark, job, data_dir, "files"))
+    accepted = lines.join(files.filter("status = 'accepted'").select("file_id"), "file_id", "left_semi")
+    rows, bad = export_lines.load_establishment_files(accepted, table_path(spark, job, data_dir, "load"))
+    store_counts(spark, data_dir, job, loaded=rows, quarantined=bad)
+    return files
+
+
+def match_noisy_names(spark, data_dir, noisy: DataFrame) -> DataFrame:
+    """Match dirty company names (``kind``, ``noisy``) back to the clean file; the share found per kind is stored."""
+    job = "match_noisy_companies"
+    matched = reload_table(linking.match_in_blocks(noisy, companies(spark, data_dir)), table_path(spark, job, data_dir, "matched"))
+    reload_table(matched.groupBy("kind").agg(F.count("*").alias("companies"), F.avg(F.col("found").cast("int")).alias("found")),
+                 table_path(spark, job, data_dir, "found_by_kind"))
+    return matched.select("cnpj_basico", "kind", "noisy", "matched_root", "score", "found")
+
+
 def read_company_files(spark, data_dir):
     """Company export files read by their own headers into the company columns."""
     lines = read_table(spark, data_dir, "export_lines").filter(F.col("kind") == "company")

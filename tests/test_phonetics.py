@@ -32,3 +32,8 @@ def test_keys_in_spark_keep_nulls(spark):
     df = spark.createDataFrame([("SERVICOS",), (None,), ("COMERCIO",)], "nome_fantasia string")
     got = add_phonetic_keys(df).collect()
     assert [(r[1], r[2]) for r in got] == [("SRFK", "SRFK"), (None, None), ("KMRS", "KMRX")]
+
+
+def test_metaphone_codes_worked_out_by_hand():
+    codes = {"Which": "WX", "WHISKY": "WSK", "WRITE": "RT", "THUMB": "0M", "LAMB SA": "LMS", "LAMBADA": "LMBT", "KNIFE": "NF", "XAVIER": "SFR"}
+    assert {name: metaphone(name) for name in codes} == codes
