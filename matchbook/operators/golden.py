@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -160,3 +160,48 @@ def append_golden(staging_batch: DataFrame, path: str, col: str = "nome_fantasia
     build = build_golden(staging_batch, col, processed_at=processed_at, start=start)
     build.golden.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- refresh that keeps ids ---------------------------------------------------
+
+#: What makes a golden row the same row in a later delivery.
+SAME_ROW = ("cnpj_basico", "cnpj_ordem", "nome_original")
+
+
+def number_copies(golden: DataFrame, keys: tuple[str, ...] = SAME_ROW, out: str = "copy", block: int = 500_000) -> DataFrame:
+    """Number the rows with equal ``keys`` from 1, NULL equal to NULL.
+
+    Copies are numbered within blocks of ids, and each block continues where
+    the blocks before it end.  So no task holds more than ``block`` copies of
+    one row, however often it occurs.
+    """
+    blocks = golden.withColumn("_block", F.floor(F.col("id_golden") / block))
+    counts = blocks.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Only rows with copies in several blocks have anything to continue.
+    starts = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_block").alias("_in"),
+                           F.sum("_rows").over(earlier).alias("_before")).filter("_before IS NOT NULL")
+    here = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy("id_golden"))
+    same = F.col("_block") == F.col("_in")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return blocks.withColumn("_here", here).join(starts, same, "left").select(
+        *golden.columns, (F.col("_here") + F.coalesce("_before", F.lit(0))).alias(out))
+
+
+def take_over_ids(fresh: DataFrame, earlier: DataFrame, keys: tuple[str, ...] = SAME_ROW) -> DataFrame:
+    """``fresh`` golden rows with id and load time of an equal ``earlier`` row where there is one, and ``kept``.
+
+    Of m earlier and n fresh copies of a row, the smaller number are matched,
+    each earlier id once.  Other rows keep their provisional id.
+    """
+    known = number_copies(earlier.select("id_golden", "data_processamento", *keys), keys)
+    known = known.select(F.col("id_golden").alias("_id"), F.col("data_processamento").alias("_time"),
+                         *[F.col(k).alias(f"_{k}") for k in (*keys, "copy")])
+    same = F.lit(True)
+    for k in (*keys, "copy"):
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    joined = number_copies(fresh, keys).join(known, same, "left")
+    return joined.select(
+        F.coalesce("_id", "id_golden").alias("id_golden"), *[c for c in fresh.columns if c not in ("id_golden", "data_processamento")],
+        F.coalesce("_time", "data_processamento").alias("data_processamento"), F.col("_id").isNotNull().alias("kept"))

@@ -1,8 +1,8 @@
-"""What follows the duplicate report: one row per cluster, and how good the clusters are."""
+"""Several rows made one: merged duplicate clusters and their quality, and each establishment's state on a day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchbook.schemas import STAGING_COLUMNS
@@ -80,6 +80,22 @@ def registered_day(col: str):
     return F.when((year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days), plain)
 
 
+def _numbered() -> Column:
+    """Whether a row names its establishment; never NULL."""
+    return F.coalesce((F.col("cnpj_basico") != "") & (F.col("cnpj_ordem") != ""), F.lit(False))
+
+
+def _by_establishment(staging: DataFrame):
+    return staging.filter(_numbered()).groupBy(F.col("cnpj_basico").alias("root"), F.col("cnpj_ordem").alias("number"))
+
+
+def _latest_row(columns: list[str], until: str | None = None) -> Column:
+    """The row with the latest status date, no later than ``until`` (``yyyymmdd``) if given; NULL if there is none."""
+    day = registered_day("data_situacao_cadastral")
+    dated = F.struct(day.alias("day"), F.struct(*columns).alias("row"))
+    return F.max(dated if until is None else F.when(day.isNull() | (day <= until), dated)).getField("row")
+
+
 def current_establishments(staging: DataFrame, columns: list[str] = STAGING_COLUMNS) -> DataFrame:
     """Each establishment once, as the whole row with the latest status date.
 
@@ -88,7 +104,28 @@ def current_establishments(staging: DataFrame, columns: list[str] = STAGING_COLU
     the greatest in column order stays, NULL lowest.  Rows without either
     number cannot be told apart and all stay.
     """
-    known = F.coalesce((F.col("cnpj_basico") != "") & (F.col("cnpj_ordem") != ""), F.lit(False))
-    latest = F.max(F.struct(registered_day("data_situacao_cadastral").alias("day"), F.struct(*columns).alias("row"))).alias("last")
-    kept = staging.filter(known).groupBy(F.col("cnpj_basico").alias("root"), F.col("cnpj_ordem").alias("number")).agg(latest)
-    return kept.select("last.row.*").unionByName(staging.filter(~known).select(*columns))
+    kept = _by_establishment(staging).agg(_latest_row(columns).alias("row"))
+    return kept.select("row.*").unionByName(staging.filter(~_numbered()).select(*columns))
+
+
+def registry_changes(staging: DataFrame, since: str, until: str, columns: list[str] = STAGING_COLUMNS) -> DataFrame:
+    """What changed between the ends of two days (``yyyymmdd``): new establishments, and old and new values of known ones.
+
+    Both states are those that ``current_establishments`` would give on that
+    day, found in one pass over the rows.  Rows without a valid date count for
+    every day; rows without an establishment number are left out.
+    """
+    states = _by_establishment(staging).agg(
+        _latest_row(columns, since).alias("before"), _latest_row(columns, until).alias("after")).filter("after IS NOT NULL")
+    values = F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col("before")[c].alias("old"), F.col("after")[c].alias("new")) for c in columns])
+    known = F.col("before").isNotNull()
+    differing = F.filter(values, lambda v: known & ~v["old"].eqNullSafe(v["new"]))
+    return (
+        states.select("root", "number", known.alias("known"), differing.alias("changed"))
+        .filter(~F.col("known") | (F.size("changed") > 0))
+        .select(F.col("root").alias("cnpj_basico"), F.col("number").alias("cnpj_ordem"),
+                F.when(F.col("known"), "changed").otherwise("new").alias("change"),
+                F.col("changed.name").alias("changed_columns"), F.col("changed.old").alias("old_values"),
+                F.col("changed.new").alias("new_values"))
+    )

@@ -110,13 +110,19 @@ def trigram_vs_edit_search(df: DataFrame, col: str = "nome_fantasia", target: st
     return out.limit(k) if k else out
 
 
-def hybrid_parts(name: Column, target: Column, trgm: Column,
-                 weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> dict[str, Column]:
-    """The three displayed parts and the 0-100 blend, from unrounded parts."""
+def spelling_and_sound(name: Column, target: Column) -> tuple[Column, Column]:
+    """How alike two texts are by edit distance and by Soundex, each from 0 to 1, unrounded."""
     dist = S.edit_distance(name, target)
     longest = F.greatest(F.length(name), F.length(target)).cast("double")
     lev = F.greatest(F.lit(0.0), F.lit(1.0) - dist.cast("double") / longest)
     sound = S.soundex_grade(S.soundex_code(name), S.soundex_code(target)).cast("double") / F.lit(4.0)
+    return lev, sound
+
+
+def hybrid_parts(name: Column, target: Column, trgm: Column,
+                 weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> dict[str, Column]:
+    """The three displayed parts and the 0-100 blend, from unrounded parts."""
+    lev, sound = spelling_and_sound(name, target)
     w_t, w_l, w_s = weights
     blend = trgm.cast("double") * w_t + lev * w_l + sound * w_s
     return {

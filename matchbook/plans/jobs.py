@@ -32,9 +32,9 @@ from matchbook.operators import duplicates as DUP
 from matchbook.operators import golden as G
 from matchbook.operators import linking, merging
 from matchbook.operators import noise as N
-from matchbook.operators import sampling
+from matchbook.operators import profiling, sampling
 from matchbook.operators import search as SR
-from matchbook.operators import typos
+from matchbook.operators import typos, weights
 from matchbook.schemas import COMPANY, COMPANY_COLUMNS, STAGING_COLUMNS
 from matchbook.sources import csv_files, deliveries, export_lines
 from matchbook.sources.tables import build_table, origin_of, reload_table, source_version, table_path
@@ -180,6 +180,38 @@ def link_orphan_establishments(spark, data_dir):
     return linking.link_orphans(rows, companies(spark, data_dir))
 
 
+def profile_staging_columns(spark, data_dir):
+    """Missing, blank and distinct values, top value and top format of each staging column."""
+    return profiling.profile_columns(staging(spark, data_dir))
+
+
+def check_staging_constraints(spark, data_dir):
+    """Staging rows with a wrong number, a repeated key, an unknown company or a state that does not fit.
+
+    Repeated keys, unknown roots and each municipality's usual state are stored, for review.
+    """
+    rows = staging(spark, data_dir)
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        return reload_table(table, table_path(spark, "check_staging_constraints", data_dir, name))
+
+    return profiling.broken_constraints(
+        rows, stored("repeated_keys", profiling.repeated_keys(rows)),
+        stored("unknown_roots", profiling.unknown_roots(rows, companies(spark, data_dir))),
+        stored("usual_states", profiling.usual_states(rows)))
+
+
+def discover_name_suffixes(spark, data_dir):
+    """Last words that companies' trade names carry in some rows and lack in others."""
+    names = profiling.company_names(staging(spark, data_dir))
+    return profiling.suffix_words(reload_table(names, table_path(spark, "discover_name_suffixes", data_dir, "names")))
+
+
+def registry_changes(spark, data_dir, since: str = "20241231", until: str = "20251231"):
+    """Establishments that are new or differ between the ends of two days, by default over the year 2025."""
+    return merging.registry_changes(staging(spark, data_dir), since, until)
+
+
 # -- golden table -----------------------------------------------------------
 
 def add_phonetic_keys(spark, data_dir):
@@ -235,6 +267,27 @@ def report_table(spark, data_dir) -> DataFrame:
     return duplicate_report(spark, data_dir)
 
 
+def refresh_keeping_ids(spark, data_dir, delivery: DataFrame, path: str) -> DataFrame:
+    """Replace the golden table at ``path`` by one of a new delivery, in which known rows keep id and load time.
+
+    New rows get ids above all earlier ones.  Ids that no row keeps are stored
+    as ``retired_ids``.  The table at ``path`` must hold ``cnpj_basico`` and ``cnpj_ordem``.
+    """
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        return reload_table(table, table_path(spark, "refresh_golden_keeping_ids", data_dir, name))
+
+    earlier = spark.read.parquet(path)
+    highest = G.max_id(spark, path)
+    fresh = stored("delivery", G.build_golden(delivery, keep=("cnpj_basico", "cnpj_ordem")).golden)
+    matched = stored("matched", G.take_over_ids(fresh, earlier))
+    kept = matched.filter("kept")
+    stored("retired_ids", earlier.select("id_golden").join(kept, "id_golden", "left_anti"))
+    added = G.assign_surrogate_ids(matched.filter("NOT kept"), start=highest + 1, id_col="id_golden")
+    columns = ["id_golden", "cnpj_basico", "cnpj_ordem", "nome_original", "nome_padronizado",
+               "fonetica_primaria", "fonetica_secundaria", "data_processamento", "kept"]
+    return reload_table(kept.unionByName(added).select(*columns), path)
+
+
 def sample_golden_rows(spark, data_dir, n: int = 15, seed: int = DEFAULT_SEED):
     """A repeatable random sample of golden rows."""
     golden = golden_table(spark, data_dir)
@@ -416,6 +469,14 @@ def hybrid_search_batch(spark, data_dir):
     return SR.hybrid_search_batch(staging(spark, data_dir), terms(spark, data_dir))
 
 
+def learn_hybrid_weights(spark, data_dir):
+    """Weights for the parts of the blended score, learned from trade names whose company is known."""
+    job = "learn_hybrid_weights"
+    names = reload_table(weights.usable_names(staging(spark, data_dir)), table_path(spark, job, data_dir, "names"))
+    examples = weights.scored_examples(names, weights.with_next_company(companies(spark, data_dir)))
+    return weights.learn_weights(reload_table(examples, table_path(spark, job, data_dir, "examples")))
+
+
 def edit_distance_search_batch(spark, data_dir):
     """Distinct names within edit distance 1 to 4 of each edit or general term."""
     return SR.edit_distance_search_batch(staging(spark, data_dir), terms(spark, data_dir))
