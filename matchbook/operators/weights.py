@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchbook.functions import similarity as S
 from matchbook.functions import text as T
 from matchbook.operators.golden import assign_surrogate_ids
+from matchbook.operators.layout import compute_once
 from matchbook.operators.search import spelling_and_sound
 
 PARTS = ["trgm", "lev", "sound"]
@@ -39,8 +40,9 @@ def scored_examples(names: DataFrame, companies: DataFrame) -> DataFrame:
                             F.struct(F.col("other").alias("target"), F.lit(0.0).alias("label"))))
     pairs = names.join(companies, "cnpj_basico").select("name", "rows", pair)
     lev, sound = spelling_and_sound(F.col("name"), F.col("target"))
-    trgm = S.trigram_similarity("name", "target").cast("double")
-    scored = pairs.select(trgm.alias("trgm"), lev.alias("lev"), sound.alias("sound"), "label", "rows")
+    sets = compute_once(pairs, _n=S.trigrams("name"), _t=S.trigrams("target"))
+    trgm = S.trigram_similarity_arrays(F.col("_n"), F.col("_t")).cast("double")
+    scored = sets.select(trgm.alias("trgm"), lev.alias("lev"), sound.alias("sound"), "label", "rows")
     return scored.groupBy(*PARTS, "label").agg(F.sum("rows").alias("rows"))
 
 

@@ -472,7 +472,7 @@ def hybrid_search_batch(spark, data_dir):
 def learn_hybrid_weights(spark, data_dir):
     """Weights for the parts of the blended score, learned from trade names whose company is known."""
     job = "learn_hybrid_weights"
-    names = reload_table(weights.usable_names(staging(spark, data_dir)), table_path(spark, job, data_dir, "names"))
+    names = weights.usable_names(staging(spark, data_dir))
     examples = weights.scored_examples(names, weights.with_next_company(companies(spark, data_dir)))
     return weights.learn_weights(reload_table(examples, table_path(spark, job, data_dir, "examples")))
 
