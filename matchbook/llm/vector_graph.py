@@ -63,6 +63,19 @@ def lowest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
+def _nearest(beam: np.ndarray, value: np.ndarray, query: np.ndarray, node: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``BEAM`` nearest vectors of each query, from those in its beam and new (query, node) pairs sorted by query."""
+    sizes = np.bincount(query, minlength=len(beam))
+    column = beam.shape[1] + np.arange(len(query)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grown = ((0, 0), (0, sizes.max()))
+    beam, value = np.pad(beam, grown), np.pad(value, grown, constant_values=-np.inf)
+    beam[query, column], value[query, column] = node, likeness
+    if beam.shape[1] <= BEAM:
+        return beam, value
+    best = np.argpartition(-value, BEAM - 1, axis=1)[:, :BEAM]
+    return np.take_along_axis(beam, best, 1), np.take_along_axis(value, best, 1)
+
+
 def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, least: float, known: np.ndarray,
                  batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of ``least`` or more that the graph leads to.
@@ -83,10 +96,9 @@ def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, le
         """Visit the unseen neighbours of (query, node) pairs; returns the new pairs."""
         sizes = begin[node + 1] - begin[node]
         at = np.repeat(begin[node] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        keys = np.unique(np.repeat(query, sizes) * len(vectors) + targets[at])
-        query, node = np.divmod(keys, len(vectors))
+        query, node = np.repeat(query, sizes), targets[at]
         new = np.isneginf(likeness[query, node])
-        query, node = query[new], node[new]
+        query, node = np.divmod(np.unique(query[new] * len(vectors) + node[new]), len(vectors))
         for a in range(0, len(query), 1 << 15):
             q, v = query[a:a + (1 << 15)], node[a:a + (1 << 15)]
             likeness[q, v] = np.einsum("nd,nd->n", part[q], vectors[v])
@@ -99,18 +111,19 @@ def search_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, le
         query, node = known[:, slice(*np.searchsorted(known[0], [a, a + batch]))]
         likeness[query - a, node] = np.einsum("nd,nd->n", queries[query], vectors[node])
         done = np.zeros(likeness.shape, bool)
-        rows, width = np.arange(len(part)), min(BEAM, len(vectors))
+        rows = np.arange(len(part))
+        query, node = np.nonzero(~np.isneginf(likeness))
+        beam, value = np.zeros((len(part), 0), np.int64), np.zeros((len(part), 0), np.float32)
         while True:
-            beam = np.argpartition(-likeness, width - 1, axis=1)[:, :width]
-            value = np.take_along_axis(likeness, beam, 1)
-            value[np.take_along_axis(done, beam, 1)] = -np.inf
-            query, place = np.nonzero(value >= np.sort(value, axis=1)[:, -min(4, width), None])
-            live = ~np.isneginf(value[query, place])
+            beam, value = _nearest(beam, value, query, node, likeness[query, node])
+            ahead = np.where(done[rows[:, None], beam], -np.inf, value)
+            query, place = np.nonzero(ahead >= np.sort(ahead, axis=1)[:, -min(4, ahead.shape[1]), None])
+            live = ~np.isneginf(ahead[query, place])
             query, node = query[live], beam[query[live], place[live]]
             if not len(query):
                 break
             done[query, node] = True
-            step(query, node, part, likeness)
+            query, node = step(query, node, part, likeness)
         query, node = np.nonzero((likeness >= outer) & ~done)
         while len(query):
             query, node = step(query, node, part, likeness)
