@@ -38,7 +38,9 @@ def scored_examples(names: DataFrame, companies: DataFrame) -> DataFrame:
     """
     pair = F.inline(F.array(F.struct(F.col("own").alias("target"), F.lit(1.0).alias("label")),
                             F.struct(F.col("other").alias("target"), F.lit(0.0).alias("label"))))
-    pairs = names.join(companies, "cnpj_basico").select("name", "rows", pair)
+    # Scoring costs far more than the rows' bytes suggest, so they are not left to be merged into a few tasks.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = names.repartition(tasks, "cnpj_basico", "name").join(companies, "cnpj_basico").select("name", "rows", pair)
     lev, sound = spelling_and_sound(F.col("name"), F.col("target"))
     sets = compute_once(pairs, _n=S.trigrams("name"), _t=S.trigrams("target"))
     trgm = S.trigram_similarity_arrays(F.col("_n"), F.col("_t")).cast("double")
