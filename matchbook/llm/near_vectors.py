@@ -1,6 +1,6 @@
 """Link embeddings that point in nearly the same direction, within equal labels.
 
-Each label's vectors are dealt out to overlapping clusters.  Every cluster
+Each label's vectors are dealt out to overlapping clusters, level by level.  Every cluster
 builds a proximity graph; a vector's neighbours from all of its clusters are
 united, and range searches in the graph find the links, which are confirmed in
 double precision.
@@ -8,21 +8,24 @@ double precision.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchbook.llm.batches import add_columns
 from matchbook.llm.components import connect
 from matchbook.llm.vector_graph import build_graph, lowest_linked, search_range
 from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 
 LEAST = 0.98
-#: Vectors that a cluster should have, clusters that a vector belongs to, and vectors that cluster centres are fitted on.
-CLUSTER, OVERLAP, SAMPLE = 1500, 3, 20_000
+#: Vectors that a cluster may have, clusters that a vector joins at most when one is split, and vectors that centres are fitted on.
+CLUSTER, OVERLAP, SAMPLE = 800, 4, 4096
+#: New clusters that one is split into at most, how often, and vectors that one task deals out.
+BRANCHES, LEVELS, PART = 64, 10, 8192
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -43,22 +46,73 @@ def fit_centres(vectors: np.ndarray, count: int, rounds: int = 8, seed: int = 3)
     return centres
 
 
-def _centres(nodes: DataFrame, cluster: int, sample: int) -> dict[str, np.ndarray]:
-    """Cluster centres for each space with more than ``cluster`` vectors, from at most about ``sample`` of them."""
-    large = nodes.groupBy("space").count().filter(F.col("count") > cluster).orderBy(F.desc("count")).limit(sample // 8)
-    sizes = {r["space"]: r["count"] for r in large.collect()}
-    if not sizes:
-        return {}
-    share = min(1.0, sample / sum(sizes.values()))
-    drawn = nodes.join(large.select("space"), "space").select("space", "vector").sample(share, seed=5).toPandas()
-    return {space: fit_centres(_unit(np.stack(group)), max(1, min(-(-OVERLAP * sizes[space] // cluster), len(group) // 4)))
-            for space, group in drawn.groupby("space")["vector"]}
+def close_centres(vectors: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (vector, centre): each vector's nearest centre, and up to ``OVERLAP`` - 1 more that are at most ``margin`` radians farther."""
+    angle = np.arccos(np.clip(vectors @ centres.T, -1, 1))
+    rank = angle.argsort(1, kind="stable").argsort(1)
+    return np.nonzero((rank < OVERLAP) & (angle <= angle.min(1, keepdims=True) + margin))
+
+
+def _fit(drawn: pd.DataFrame, cluster: int, margin: float) -> pd.DataFrame:
+    """Centres that split a cluster, or no row where its vectors lie too close together for that."""
+    vectors, size = _unit(np.stack(drawn["vector"])), int(drawn["size"].iloc[0])
+    centres = fit_centres(vectors, max(1, min(BRANCHES, -(-2 * size // cluster), len(vectors) // 8)))
+    share = np.bincount(close_centres(vectors, centres, margin)[1]) / len(vectors)
+    row = pd.DataFrame({"space": drawn["space"].iloc[:1], "cluster": drawn["cluster"].iloc[:1],
+                        "centres": [centres.ravel()], "parts": [-(-size // PART)]})
+    return row if (share ** 2).sum() <= 0.7 else row.iloc[:0]
+
+
+def _split(members: pa.Table, fitted: pa.Table, margin: float) -> pa.Table:
+    """The members once for each new cluster that they belong to."""
+    vectors = _unit(members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1))
+    centres = fitted["centres"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.shape[1])
+    row, centre = close_centres(vectors, centres, margin)
+    dealt = members.select(["space", "cluster", "node", "copies", "vector"]).take(pa.array(row))
+    numbers = dealt["cluster"].to_numpy() * (BRANCHES + 1) + centre + 1
+    return dealt.set_column(1, "cluster", pa.array(numbers, pa.int64()))
+
+
+def deal_out(nodes: DataFrame, cluster: int, sample: int, margin: float) -> DataFrame:
+    """``nodes`` with the ``cluster`` of their space that they belong to, one row for each.
+
+    Clusters of more than ``cluster`` vectors are split again and again, each
+    by centres fitted on about ``sample`` of its own vectors, so the cost of a
+    vector grows with the number of levels only.  A cluster stays whole where
+    splitting it would mostly repeat its members.
+    """
+    columns = ["space", "cluster", "node", "copies", "vector"]
+    waiting, settled = nodes.withColumn("cluster", F.lit(0).cast("long")).select(columns), []
+    for _ in range(LEVELS):
+        sizes = waiting.groupBy("space", "cluster").agg(F.count("*").alias("size")).filter(F.col("size") > cluster).checkpoint()
+        drawn = waiting.join(sizes, ["space", "cluster"]).filter(F.pmod(F.xxhash64("node"), "size") < sample)
+        centres = drawn.select("space", "cluster", "size", "vector").groupBy("space", "cluster").applyInPandas(
+            lambda group: _fit(group, cluster, margin), "space string, cluster long, centres array<double>, parts int").checkpoint()
+        if centres.isEmpty():
+            break
+        placed = waiting.join(centres.select("space", "cluster", "parts"), ["space", "cluster"], "left")
+        settled.append(placed.filter("parts is null").select(columns))
+        large = placed.filter("parts is not null").withColumn("part", F.pmod(F.hash("node"), "parts"))
+        keys = ["space", "cluster", "part"]
+        every = centres.selectExpr("space as space", "cluster as cluster", "centres as centres", "explode(sequence(0, parts - 1)) as part")
+        waiting = large.groupBy(keys).cogroup(every.groupBy(keys)).applyInArrow(
+            lambda members, fitted: _split(members, fitted, margin),
+            "space string, cluster long, node long, copies long, vector array<double>").checkpoint()
+    return reduce(DataFrame.unionByName, settled, waiting)
 
 
 def _build(members: pd.DataFrame) -> pd.DataFrame:
     ids = members["node"].to_numpy()
     begin, end = build_graph(_unit(np.stack(members["vector"])).astype(np.float32))
-    return pd.DataFrame({"node": ids, "near": np.split(ids[end], np.searchsorted(begin, np.arange(1, len(ids))))})
+    return pd.DataFrame({"node": ids, "cluster": members["cluster"], "near": np.split(ids[end], np.searchsorted(begin, np.arange(1, len(ids))))})
+
+
+def _padded(lists: pd.Series, filler: int) -> np.ndarray:
+    """Lists of numbers as rows of one array, short ones filled up."""
+    table = np.full((len(lists), max(map(len, lists))), filler, np.int64)
+    for row, numbers in zip(table, lists):
+        row[:len(numbers)] = numbers
+    return table
 
 
 def _search(members: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -85,8 +139,9 @@ def _search(members: pd.DataFrame, least: float) -> pd.DataFrame:
                            for a in range(0, len(q), 65536)] or [np.zeros(0, bool)])
     q, v = q[sure], v[sure]
     here = members["cluster"].iloc[0]
-    x, y = np.stack(asked["clusters"])[q], np.stack(stored["clusters"])[v]
-    first = np.where((x[:, :, None] == y[:, None, :]).any(2), x, np.iinfo(np.int32).max).min(1, initial=np.iinfo(np.int32).max)
+    x, y = _padded(asked["clusters"], -1)[q], _padded(stored["clusters"], -2)[v]
+    none = np.iinfo(np.int64).max
+    first = np.where((x[:, :, None] == y[:, None, :]).any(2), x, none).min(1, initial=none)
     n = np.bincount(q, stored["copies"].to_numpy()[v] * (first == here), len(names)).astype(np.int64)
     every, place = np.unique(np.r_[names, ids], return_inverse=True)
     root = lowest_linked(place[q], place[len(names) + v], len(every))
@@ -117,24 +172,14 @@ def link_vectors(vectors: DataFrame, least: float = LEAST, id_col: str = "vec_id
                           F.monotonically_increasing_id().alias("row")).checkpoint()
     nodes = rows.filter("space is not null").groupBy("space", "vector").agg(
         F.min("row").alias("node"), F.count("*").alias("copies")).checkpoint()
-    shared = spark.sparkContext.broadcast(_centres(nodes, cluster, sample))
-
-    def assign(spaces: pa.Array, points: pa.Array) -> list[pa.Array]:
-        found = []
-        for space, point in zip(spaces.to_pylist(), points):
-            centres = shared.value.get(space)
-            found.append([0] if centres is None else np.argsort(
-                -centres @ _unit(point.values.to_numpy()[None])[0], kind="stable")[:OVERLAP].tolist())
-        return [pa.array([x + x[-1:] * (OVERLAP - len(x)) for x in found], pa.list_(pa.int32()))]
-
-    placed = add_columns(nodes.withColumn("point", F.col("vector")), "space", "clusters array<int>", assign, also=("point",))
-    members = placed.withColumn("cluster", F.explode(F.array_distinct("clusters"))).checkpoint()
+    members = deal_out(nodes, cluster, sample, float(np.arccos(least)) / 2).checkpoint()
     slices = members.groupBy("space", "cluster").agg(F.ceil(F.count("*") / (3 * cluster)).cast("int").alias("slices"))
     members = members.join(slices, ["space", "cluster"]).withColumn("slice", F.pmod(F.hash("node"), "slices")).checkpoint()
 
     near = members.select("space", "cluster", "slice", "node", "vector").groupBy("space", "cluster", "slice").applyInPandas(
-        _build, "node long, near array<long>")
-    graph = near.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).checkpoint()
+        _build, "node long, cluster long, near array<long>")
+    graph = near.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"),
+                                     F.collect_set("cluster").alias("clusters")).checkpoint()
     ready = members.join(graph, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     columns = ["space", "cluster", "node", "vector", "clusters", "copies", "near"]
     stored = ready.select(*columns, F.lit(True).alias("stored"), F.col("slice").alias("in"), F.col("other").alias("from"))

@@ -261,6 +261,18 @@ def test_large_groups_of_near_copies_are_linked(spark):
     assert recall >= 0.99, recall
 
 
+def test_clusters_are_split_over_several_levels(spark):
+    rng = np.random.default_rng(4)
+    points = np.repeat(rng.standard_normal((2000, 24)), 2, axis=0) + 0.02 * rng.standard_normal((4000, 24))
+    nodes = spark.createDataFrame([("a", p.tolist(), k, 1) for k, p in enumerate(points)],
+                                  "space string, vector array<double>, node long, copies long")
+    dealt = near_vectors.deal_out(nodes, cluster=12, sample=2048, margin=0.1).toPandas()
+    assert set(dealt["node"]) == set(range(4000)) and not dealt.duplicated(["node", "cluster"]).any()
+    assert dealt["cluster"].max() > near_vectors.BRANCHES and dealt.groupby("cluster").size().max() < 200
+    homes = dealt.groupby("node")["cluster"].agg(set)
+    assert np.mean([bool(homes[k] & homes[k + 1]) for k in range(0, 4000, 2)]) >= 0.99
+
+
 def test_toxicity_learns_marked_words(spark, odd_docs, no_docs):
     # "grobble" and "snarfle" are invented insults.
     rows = [(k, prose(k, 40) + (" grobble snarfle" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
