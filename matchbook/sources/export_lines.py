@@ -5,13 +5,12 @@ order.  Parsing is distributed over lines, never over whole files:
 
 1. Decode each line on its own: UTF-8 when it is valid, else Latin-1.  A CR
    right before the LF belongs to the line end and is dropped.
-2. Find where records start.  A line starts inside a quoted field when the
-   lines before it in the file hold an odd number of quote characters.
-   That running parity is a prefix sum, computed per block of lines and
-   carried between blocks, so no window ever holds more than one block.
-3. Lines that start and end outside quotes are whole records.  Only lines of
-   records that span several lines are grouped (by file and first line) and
-   joined with LF.
+2. Find the records that span several lines.  A line with an odd number of
+   quote characters opens a quoted field that it does not close, or closes one
+   from an earlier line, in turns.  Only these few lines are numbered, per
+   block of lines, so no window ever holds more than one block.
+3. Lines of such records are grouped (by file and first line) and joined with
+   LF.  All other lines are whole records, and are never shuffled.
 4. Split records on ';' outside quotes; a quoted field loses its quotes and
    '""' becomes '"', a bare empty field is NULL, each NUL becomes a space.
 """
@@ -22,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.schemas import COMPANY_COLUMNS, STAGING_COLUMNS
+from matchbook.sources.tables import ensure_checkpoint_dir
 
-# Lines per block for the running quote parity.
+# Lines per block in which lines with an open quote are numbered.
 BLOCK_LINES = 1 << 16
 
 # A separator outside quotes: the rest of the record holds an even number of
@@ -46,55 +46,55 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _running(df: DataFrame, value: str, agg: str, out: str, inclusive: bool) -> DataFrame:
-    """Running sum or max of ``value`` per file in ``line_no`` order, by blocks.
+def _count_before(marked: DataFrame) -> DataFrame:
+    """Add ``before``: how many of the ``marked`` lines come earlier in the file.
 
     Each block gets a carry from the blocks before it (a window over one row
-    per block), and each line a running value inside its block.
+    per block), and each line its number inside its block.
     """
-    fn = F.sum if agg == "sum" else F.max
-    blocked = df.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
-    per_block = blocked.groupBy("file_id", "_block").agg(fn(value).alias("_b"))
-    carry_w = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("file_id", "_block", fn("_b").over(carry_w).alias("_carry"))
-    end = 0 if inclusive else -1
-    inner_w = Window.partitionBy("file_id", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, end)
-    with_inner = blocked.withColumn("_inner", fn(value).over(inner_w))
-    joined = with_inner.join(carry, ["file_id", "_block"], "left")
-    if agg == "sum":
-        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_inner"), F.lit(0))
-    else:
-        total = F.greatest(F.col("_carry"), F.col("_inner"))
-    return joined.withColumn(out, total).drop("_block", "_inner", "_carry")
+    blocked = marked.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocked.groupBy("file_id", "block").agg(F.count("*").alias("lines")).select(
+        "file_id", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("carry"))
+    number = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
+    return blocked.withColumn("number", number).join(carry, ["file_id", "block"]).select(
+        "file_id", "line_no", (F.col("carry") + F.col("number") - 1).alias("before"))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """``(file_id, line_no, source_line)`` for every line of a record that spans several lines.
+
+    A record whose quote is never closed reaches to the end of its file.
+    """
+    quotes = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
+    odd = lines.filter(quotes % 2 == 1).select("file_id", "line_no").checkpoint()
+    spans = _count_before(odd).groupBy("file_id", F.floor(F.col("before") / 2).alias("record")).agg(
+        F.min("line_no").alias("source_line"), F.when(F.count("*") == 2, F.max("line_no")).alias("last")).checkpoint()
+    if not spans.filter("last is null").isEmpty():
+        ends = lines.groupBy("file_id").agg(F.max("line_no").alias("end"))
+        spans = spans.join(ends, "file_id").withColumn("last", F.coalesce("last", "end"))
+    return spans.select("file_id", "source_line", F.explode(F.sequence("source_line", "last")).alias("line_no")).checkpoint()
 
 
 def records(lines: DataFrame) -> DataFrame:
     """Records ``(file_id, kind, source_line, text, arrived_at)`` from decoded lines.
 
-    ``source_line`` is the physical line where the record starts.
+    ``source_line`` is the physical line where the record starts.  Records of
+    several lines are put together and stored first; what is returned reads
+    the lines once.
     """
-    q = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
-    base = lines.select("file_id", "kind", "line_no", "text", "arrived_at", (q % 2).cast("long").alias("_odd"))
-    parity = _running(base, "_odd", "sum", "_before", inclusive=False)
-    parity = parity.withColumn("_in_before", (F.col("_before") % 2) == 1).withColumn(
-        "_in_after", ((F.col("_before") + F.col("_odd")) % 2) == 1
-    )
-    single = parity.filter(~F.col("_in_before") & ~F.col("_in_after")).select(
-        "file_id", "kind", F.col("line_no").alias("source_line"), "text", "arrived_at"
-    )
-    multi = parity.filter(F.col("_in_before") | F.col("_in_after")).withColumn(
-        "_start_mark", F.when(~F.col("_in_before"), F.col("line_no"))
-    )
-    multi = _running(multi, "_start_mark", "max", "_start", inclusive=True)
+    ensure_checkpoint_dir(lines.sparkSession)
+    long_ones = _lines_of_long_records(lines)
     joined = (
-        multi.groupBy("file_id", "kind", "arrived_at", F.col("_start").alias("source_line"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
-        .select(
-            "file_id", "kind", "source_line",
-            F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
-            "arrived_at",
-        )
-    )
+        lines.join(long_ones, ["file_id", "line_no"])
+        .groupBy("file_id", "kind", "source_line", "arrived_at")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+        .select("file_id", "kind", "source_line",
+                F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"), "arrived_at")
+        .checkpoint()
+    )
+    single = lines.join(long_ones, ["file_id", "line_no"], "left_anti").select(
+        "file_id", "kind", F.col("line_no").alias("source_line"), "text", "arrived_at")
     return single.unionByName(joined)
 
 
