@@ -286,6 +286,23 @@ def build_trigram_postings(golden: DataFrame, id_col: str = "id_golden",
     )
 
 
+def first_of_each_name(golden: DataFrame, col: str = "nome_padronizado") -> DataFrame:
+    """Each standard name once, with the lowest ``id_golden`` that has it."""
+    return golden.filter(F.col(col).isNotNull()).groupBy(col).agg(F.min("id_golden").alias("id_golden"))
+
+
+def rows_by_first(golden: DataFrame, col: str = "nome_padronizado") -> DataFrame:
+    """``(first_id, id_golden)``: every row with a standard name, by the lowest id that has the same name."""
+    first = first_of_each_name(golden, col).withColumnRenamed("id_golden", "first_id")
+    return golden.select("id_golden", col).join(first, col).select("first_id", "id_golden")
+
+
+def repeat_for_equal_names(found: DataFrame, rows: DataFrame) -> DataFrame:
+    """What was found for the first row of each name, for all ``rows`` with that name."""
+    firsts = found.withColumnRenamed("id_golden", "first_id")
+    return firsts.join(rows, "first_id").select(found.columns)
+
+
 #: Folders that stored postings are dealt over by a hash of the trigram.
 PARTS = 64
 

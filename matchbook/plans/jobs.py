@@ -492,20 +492,33 @@ def trigram_search_batch(spark, data_dir):
     return SR.trigram_search_batch(golden_table(spark, data_dir), terms(spark, data_dir))
 
 
+def _stored_postings(spark, data_dir) -> tuple[str, str]:
+    """Where the postings of distinct names lie, and which golden rows have each name."""
+    return tuple(table_path(spark, "postings", data_dir, name) for name in ("name_postings", "rows_by_name"))
+
+
 def build_trigram_postings(spark, data_dir):
     """The trigram postings of the stored golden table, stored clustered by
-    trigram and replacing the previous ones."""
-    postings = SR.cluster_postings(SR.build_trigram_postings(golden_table(spark, data_dir)))
-    path = table_path(spark, "postings", data_dir, "trigram_postings")
-    return build_table(spark, path, golden_build(spark, data_dir), lambda: reload_table(postings, path, by=("part",))).drop("part")
+    trigram and replacing the previous ones.
+
+    Each distinct standard name is stored once, beside a table of the rows
+    that have it; the result lists the postings of every row."""
+    postings_path, rows_path = _stored_postings(spark, data_dir)
+    golden, build = golden_table(spark, data_dir), golden_build(spark, data_dir)
+    rows = build_table(spark, rows_path, build, lambda: reload_table(SR.rows_by_first(golden), rows_path))
+    postings = SR.cluster_postings(SR.build_trigram_postings(SR.first_of_each_name(golden)))
+    stored = build_table(spark, postings_path, build, lambda: reload_table(postings, postings_path, by=("part",)))
+    return SR.repeat_for_equal_names(stored.drop("part"), rows)
 
 
 def postings_search(spark, data_dir):
     """The batch trigram search answered from the stored postings (built first if the golden table has none)."""
-    path = table_path(spark, "postings", data_dir, "trigram_postings")
-    if origin_of(spark, path) != golden_build(spark, data_dir):
+    postings_path, rows_path = _stored_postings(spark, data_dir)
+    build = golden_build(spark, data_dir)
+    if origin_of(spark, postings_path) != build or origin_of(spark, rows_path) != build:
         build_trigram_postings(spark, data_dir)
-    return SR.postings_search(spark.read.parquet(path), terms(spark, data_dir))
+    found = SR.postings_search(spark.read.parquet(postings_path), terms(spark, data_dir))
+    return SR.repeat_for_equal_names(found, spark.read.parquet(rows_path))
 
 
 def approx_trigram_search_batch(spark, data_dir):

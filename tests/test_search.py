@@ -97,6 +97,14 @@ def test_trigram_batch_scan_and_postings_equal_brute_force(spark, golden, terms,
     assert idx == want
 
 
+def test_postings_of_distinct_names_find_every_row(golden, terms):
+    more = golden.unionByName(golden.withColumn("id_golden", F.col("id_golden") + 1_000_000))
+    postings = SR.cluster_postings(SR.build_trigram_postings(SR.first_of_each_name(more)), 4)
+    assert postings.agg(F.max("id_golden")).first()[0] < 1_000_000
+    found = SR.repeat_for_equal_names(SR.postings_search(postings, terms), SR.rows_by_first(more))
+    assert {(r["term_id"], r["id_golden"]): r["score"] for r in found.collect()} == _brute_trigram(more, terms, 0.3)
+
+
 def test_prefix_filtered_search_has_full_recall(golden, terms):
     want = _brute_trigram(golden, terms, 0.5)
     for method in ("count", "prefix"):

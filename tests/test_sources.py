@@ -179,3 +179,16 @@ def test_read_delimited_refuses_empty_files(spark, scratch):
             fh.write(content)
         with pytest.raises(ValueError, match="no header"):
             csv_files.read_delimited(spark, f"{scratch}/{name}.csv")
+
+
+def test_records_over_many_lines_and_blocks(spark, monkeypatch):
+    # Made-up lines: quotes that span lines, reopen in a closing line, and one that never closes.
+    files = {"a": ['h', '"x";"1', 'two', '3";"y', 'z"', 'plain', '"p', 'q"', 'end'], "b": ['h', 'one', '"open', 'rest', 'last'], "c": ['h']}
+    lines = spark.createDataFrame([(f, "company", n, text, 0) for f, rows in files.items() for n, text in enumerate(rows, 1)],
+                                  "file_id string, kind string, line_no long, text string, arrived_at int")
+    want = {("a", 1, "h"), ("a", 2, '"x";"1\ntwo\n3";"y\nz"'), ("a", 6, "plain"), ("a", 7, '"p\nq"'), ("a", 9, "end"),
+            ("b", 1, "h"), ("b", 2, "one"), ("b", 3, '"open\nrest\nlast'), ("c", 1, "h")}
+    for size in (1 << 16, 2, 3):
+        monkeypatch.setattr(export_lines, "BLOCK_LINES", size)
+        got = [tuple(r) for r in export_lines.records(lines).select("file_id", "source_line", "text").collect()]
+        assert len(got) == len(want) and set(got) == want
