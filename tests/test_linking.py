@@ -33,6 +33,26 @@ def test_similar_names_equal_brute_force(spark):
     assert len(wanted) > 50 and {(r.left, r.right): r.score for r in got} == wanted and len(got) == len(wanted)
 
 
+def test_names_are_not_broadcast(spark, capsys):
+    names = spark.createDataFrame([(x,) for x in ("PADARIA CENTRAL", "OFICINA DO SOL")], "name string")
+    linking.similar_names(names, names).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_closest_names_hold_each_best_pair(spark):
+    left = sorted({*made_up_names(1, 150), "***", "PADARIA CENTRAL"})
+    right = sorted({*made_up_names(2, 150), "-", "PADARIA CENTRAL", "CENTRAL PADARIA"})
+    rows = [[(block, x) for block in "AB" for x in names if block == "A" or len(x) % 2] for names in (left, right)]
+    got = {(r.block, r.left, r.right): r.score for r in linking.closest_names(
+        *[spark.createDataFrame(r, "block string, name string") for r in rows], 0.6, ("block",)).collect()}
+    for block, a in rows[0]:
+        near = {b: s for other, b in rows[1] if other == block and (s := similarity(a, b)) > 0.6}
+        best = {b: s for b, s in near.items() if s == max(near.values())}
+        found = {b: s for (k, x, b), s in got.items() if (k, x) == (block, a)}
+        assert best.items() <= found.items() <= near.items()
+
+
 def test_orphans_get_the_only_company_that_fits_best(spark):
     companies = [("1", "PADARIA CENTRAL LTDA"), ("2", "OFICINA DO SOL"), ("3", "OFICINA DO SOL ME"), ("4", "OTICA MAR")]
     rows = [("9", "0001", "padaria central"), ("9", "0002", "PADARIA CENTRAL DOIS"), ("8", "0001", "OFICINA DO SOL"),
