@@ -53,6 +53,10 @@ STAGING_ROWS = StructType(
     + [StructField("source_file", StringType()), StructField("source_line", LongType())]
 )
 
+# Landed files that one batch takes at most.  A batch has a fixed cost, so files
+# that are waiting are loaded together.
+FILES_PER_BATCH = 1000
+
 # Buckets of primary blocks that the incremental duplicate report rewrites.
 REPORT_BUCKETS = 256
 
@@ -83,7 +87,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def stream_staging_load(spark: SparkSession, landing: str, staging_path: str, quarantine_path: str,
-                        checkpoint: str, files_per_trigger: int = 1) -> None:
+                        checkpoint: str, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Load export files landed in ``landing`` into staging, one batch at a time.
 
     A landed file holds whole export files, so a record never spans two
@@ -126,7 +130,7 @@ def stream_reject_counts(spark: SparkSession, staging_path: str, counts_path: st
 
 
 def stream_golden_append(spark: SparkSession, landing: str, golden_path: str, counter_path: str,
-                         checkpoint: str, files_per_trigger: int = 1) -> None:
+                         checkpoint: str, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Append golden rows for staging rows landed in ``landing``.
 
     Batch ``n`` numbers its accepted rows from 1 + (rows of all batches

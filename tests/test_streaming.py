@@ -66,6 +66,18 @@ def test_staging_stream_matches_batch_load(spark, scratch):
     assert spark.read.parquet(f"{scratch}/bad").filter(F.col("n_fields") == 5).count() == 2
 
 
+def test_waiting_files_are_loaded_in_one_batch(spark, scratch):
+    header = ";".join(STAGING_COLUMNS).encode()
+    body = ";".join(['"1"'] * 21).encode()
+    schema = "file_id string, line_no bigint, raw binary, kind string, arrived_at timestamp"
+    for seq, fid in enumerate(["a.csv", "b.csv", "c.csv"]):
+        rows = [(fid, i, bytearray(raw), "establishment", TS) for i, raw in enumerate([header, body, body], 1)]
+        _land(spark.createDataFrame(rows, schema), f"{scratch}/landing", seq)
+    INC.stream_staging_load(spark, f"{scratch}/landing/*", f"{scratch}/stg", f"{scratch}/bad", f"{scratch}/chk")
+    stg = spark.read.parquet(f"{scratch}/stg").select("source_file", "source_line", "batch_id").collect()
+    assert sorted(map(tuple, stg)) == [(f"{x}.csv", i, 0) for x in "abc" for i in (2, 3)]
+
+
 def test_golden_ids_survive_a_replayed_batch(spark, scratch):
     stg = _staging_rows(spark, ["ALFA", "BETA", "GAMA"])
     built = G.build_golden(stg.select(*STAGING_COLUMNS), start=10).golden
