@@ -1,7 +1,9 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often Spark evaluates an expression, and over how many rows a task gets."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,12 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     expensive one, such as a trigram set, is made once however often it is used.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def spread(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` partitioned by ``key`` into tasks of about ``rows`` rows.
+
+    For rows that multiply in a later join: Spark plans tasks by the bytes it
+    has, so they would hold far too many results.  ``df`` is counted first.
+    """
+    return df.repartition(max(1, math.ceil(df.count() / rows)), key)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
-from matchbook.operators.layout import compute_once
+from matchbook.operators.layout import compute_once, spread
 from matchbook.sources.tables import ensure_checkpoint_dir
 
 def distinct_names(df: DataFrame, col: str = "nome_fantasia") -> DataFrame:
@@ -227,19 +227,24 @@ def term_trigrams(terms: DataFrame) -> DataFrame:
     )
 
 
+#: Names whose shared trigrams with all terms one task counts, so that the counts fit in its memory.
+NAMES_PER_TASK = 10_000
+
+
 def trigram_matches_by_counting(keys: DataFrame, key_cols: list[str], name_col: str,
                                 terms: DataFrame, threshold: float) -> DataFrame:
     """Exact ``(term_id, *key_cols, score)`` with score >= threshold.
 
     Both sides are exploded into trigrams and equi-joined on the trigram; the
     number of join rows per pair is the shared count, so the score needs no
-    second pass.  Requires ``threshold > 0``: pairs sharing nothing score 0.
+    second pass.  The names are dealt over tasks small enough to count in
+    memory.  Requires ``threshold > 0``: pairs sharing nothing score 0.
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
     tg = term_trigrams(terms)
     bounds = size_range(tg, threshold)
-    with_sets = compute_once(keys, _t=S.trigrams(name_col)).select(*key_cols, "_t")
+    with_sets = compute_once(spread(keys, name_col, NAMES_PER_TASK), _t=S.trigrams(name_col)).select(*key_cols, "_t")
     if bounds is not None:
         with_sets = with_sets.filter(F.size("_t").between(*bounds))
     name_grams = with_sets.select(*key_cols, F.size("_t").alias("n_name"), F.explode("_t").alias("trigram"))

@@ -200,3 +200,11 @@ def test_sound_alike_search_finds_worked_codes(spark):
     rows = spark.createDataFrame([("KOMERCIO",), ("CONRADO",), ("PADARIA",), ("COMERCIO X",), (None,)], "nome_fantasia string")
     got = [(r["nome_fantasia"], r["soundex_code"], r["nota_0_a_4"]) for r in SR.sound_alike_search(rows).collect()]
     assert got == [("CONRADO", "C563", 3), ("KOMERCIO", "K562", 3)]
+
+
+def test_shared_trigrams_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(SR, "NAMES_PER_TASK", 10)
+    names = spark.createDataFrame([(f"PADARIA {i}",) for i in range(95)], "name string")
+    terms = spark.createDataFrame([(1, "PADARIA")], "term_id long, term string")
+    found = SR.trigram_matches_by_counting(names, ["name"], "name", terms, 0.3)
+    assert found.count() == 95 and found.rdd.getNumPartitions() == 10
