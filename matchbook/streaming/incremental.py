@@ -188,6 +188,7 @@ def stream_duplicate_report(spark: SparkSession, golden_path: str, report_path:
         (
             with_bucket.select("id_a", "empresa_a", "id_b", "empresa_b", "score", "bucket")
             .unionByName(markers)
+            .hint("rebalance", "bucket")  # else every task writes a file into every bucket
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
