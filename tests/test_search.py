@@ -205,6 +205,6 @@ def test_sound_alike_search_finds_worked_codes(spark):
 def test_shared_trigrams_are_counted_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(SR, "NAMES_PER_TASK", 10)
     names = spark.createDataFrame([(f"PADARIA {i}",) for i in range(95)], "name string")
-    terms = spark.createDataFrame([(1, "PADARIA")], "term_id long, term string")
+    terms = spark.range(1).select(F.col("id").alias("term_id"), F.lit("PADARIA").alias("term"))
     found = SR.trigram_matches_by_counting(names, ["name"], "name", terms, 0.3)
     assert found.count() == 95 and found.rdd.getNumPartitions() == 10
