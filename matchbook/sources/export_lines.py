@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchbook.operators.layout import compute_once
 from matchbook.schemas import COMPANY_COLUMNS, STAGING_COLUMNS
 from matchbook.sources.tables import ensure_checkpoint_dir
 
@@ -36,11 +37,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     as_utf8 = F.col("raw").cast("string")
     valid = F.is_valid_utf8(as_utf8)
     text = F.when(valid, as_utf8).otherwise(F.decode("raw", "ISO-8859-1"))
+    decoded = compute_once(lines.withColumn("latin1", ~valid), _text=text)
     return (
-        lines.withColumn("latin1", ~valid)
-        .withColumn("_text", text)
+        compute_once(decoded, text=F.regexp_replace("_text", "\r\\z", ""))
         .withColumn("cr", F.col("_text").endswith("\r"))
-        .withColumn("text", F.regexp_replace("_text", "\r\\z", ""))
         .withColumn("nuls", F.length("text") - F.length(F.replace("text", F.lit("\u0000"), F.lit(""))))
         .drop("_text")
     )
@@ -108,31 +108,45 @@ def field_value(raw: Column, bare_empty_as_null: bool) -> Column:
 
 def split_fields(recs: DataFrame) -> DataFrame:
     """Add ``fields`` (raw field texts) and ``n_fields``."""
-    return recs.withColumn("fields", F.split("text", _SEPARATOR, -1)).withColumn("n_fields", F.size("fields"))
+    return compute_once(recs, fields=F.split("text", _SEPARATOR, -1)).withColumn("n_fields", F.size("fields"))
 
 
-def staging_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Establishment lines to ``(staging rows, quarantined records)``.
+def parse_establishments(lines: DataFrame) -> DataFrame:
+    """All data records of establishment lines with their ``status``, 'loaded' or 'quarantined'.
 
-    Staging rows are data records with exactly 21 fields, mapped by position,
-    with ``source_file`` and ``source_line``.  Quarantined records carry the
-    file, the line and the field count.
+    Loaded records have exactly 21 fields, mapped by position to the staging
+    columns; of the others those stay NULL and the ``text`` is kept.
     """
     est = decode_lines(lines.filter(F.col("kind") == "establishment"))
     recs = split_fields(records(est)).filter(F.col("source_line") != 1)
-    good = recs.filter(F.col("n_fields") == len(STAGING_COLUMNS))
-    rows = good.select(
-        *[field_value(F.try_element_at("fields", F.lit(i + 1)), True).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
+    ok = F.col("n_fields") == len(STAGING_COLUMNS)
+    return recs.select(
+        *[F.when(ok, field_value(F.try_element_at("fields", F.lit(i + 1)), True)).alias(c)
+          for i, c in enumerate(STAGING_COLUMNS)],
         F.col("file_id").alias("source_file"),
         F.col("source_line").cast("long").alias("source_line"),
+        "n_fields",
+        F.when(~ok, F.col("text")).alias("text"),
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
     )
-    bad = recs.filter(F.col("n_fields") != len(STAGING_COLUMNS)).select(
-        F.col("file_id").alias("source_file"), F.col("source_line").cast("long").alias("source_line"),
-        "n_fields", "text",
-    )
+
+
+def by_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(staging rows, quarantined records)`` of parsed establishment records.
+
+    Staging rows carry ``source_file`` and ``source_line``; quarantined
+    records carry the file, the line, the field count and the text.
+    """
+    rows = parsed.filter(F.col("status") == "loaded").select(*STAGING_COLUMNS, "source_file", "source_line")
+    bad = parsed.filter(F.col("status") == "quarantined").select("source_file", "source_line", "n_fields", "text")
     return rows, bad
 
 
+def staging_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Establishment lines to ``(staging rows, quarantined records)``."""
+    return by_status(parse_establishments(lines))
+
+
 def load_establishment_files(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse establishment lines once and store loaded and quarantined records.
 
@@ -140,24 +154,8 @@ def load_establishment_files(lines: DataFrame, path: str) -> tuple[DataFrame, Da
     any earlier load, so every line is decoded and parsed a single time.
     Returns ``(staging rows, quarantined records)`` read back.
     """
-    est = decode_lines(lines.filter(F.col("kind") == "establishment"))
-    recs = split_fields(records(est)).filter(F.col("source_line") != 1)
-    ok = F.col("n_fields") == len(STAGING_COLUMNS)
-    combined = recs.select(
-        *[F.when(ok, field_value(F.try_element_at("fields", F.lit(i + 1)), True)).alias(c)
-          for i, c in enumerate(STAGING_COLUMNS)],
-        F.col("file_id").alias("source_file"),
-        F.col("source_line").cast("long").alias("source_line"),
-        "n_fields",
-        F.when(~ok, F.col("text")).alias("text"),
-        F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
-    )
-    combined.write.mode("overwrite").partitionBy("status").parquet(path)
-    spark = lines.sparkSession
-    stored = spark.read.parquet(path)
-    rows = stored.filter(F.col("status") == "loaded").select(*STAGING_COLUMNS, "source_file", "source_line")
-    bad = stored.filter(F.col("status") == "quarantined").select("source_file", "source_line", "n_fields", "text")
-    return rows, bad
+    parse_establishments(lines).write.mode("overwrite").partitionBy("status").parquet(path)
+    return by_status(lines.sparkSession.read.parquet(path))
 
 
 _NAME_CANDIDATES = ["razaosocial", "nomefantasia", "nomerazao", "nome", "razao"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchbook.operators import duplicates as DUP
 from matchbook.operators import golden as G
 from matchbook.schemas import STAGING, STAGING_COLUMNS
+from matchbook.sources import export_lines
 from matchbook.streaming import incremental as INC
 
 TS = dt.datetime(2026, 3, 1)
@@ -85,3 +86,14 @@ def test_golden_ids_survive_a_replayed_batch(spark, scratch):
     assert sorted(r["id_golden"] for r in built.collect()) == [10, 11, 12]
     assert {(r["id_golden"], r["nome_original"]) for r in built.collect()} == {
         (r["id_golden"], r["nome_original"]) for r in again.collect()}
+
+
+def test_arriving_lines_are_parsed_once(spark, scratch, monkeypatch):
+    kept = []
+    split = export_lines.by_status
+    monkeypatch.setattr(export_lines, "by_status", lambda parsed: kept.append(parsed.storageLevel.useMemory) or split(parsed))
+    body = ";".join(['"1"'] * 21).encode()
+    rows = [("a.csv", i, bytearray(body), "establishment", TS) for i in (1, 2)]
+    _land(spark.createDataFrame(rows, INC.EXPORT_LINES), f"{scratch}/landing", 0)
+    INC.stream_staging_load(spark, f"{scratch}/landing/*", f"{scratch}/stg", f"{scratch}/bad", f"{scratch}/chk")
+    assert kept == [True] and spark.read.parquet(f"{scratch}/stg").count() == 1
