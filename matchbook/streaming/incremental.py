@@ -79,6 +79,12 @@ def _replace_partition(df: DataFrame, path: str, column: str, value: int) -> Non
     )
 
 
+def _stored_rows(spark: SparkSession, path: str, column: str, value: int) -> int:
+    """Rows in partition ``column=value`` of ``path``; a partition without rows has no folder."""
+    folder = f"{path}/{column}={value}"
+    return spark.read.parquet(folder).count() if path_exists(spark, folder) else 0
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -106,14 +112,14 @@ def stream_staging_load(spark: SparkSession, landing: str, staging_path: str, qu
         rows, bad = export_lines.by_status(parsed)
         _replace_partition(rows, staging_path, "batch_id", batch_id)
         _replace_partition(bad, quarantine_path, "batch_id", batch_id)
+        parsed.unpersist()
+        lines.unpersist()
 
     _run(stream.writeStream.foreachBatch(load), checkpoint)
 
 
 def stream_reject_counts(spark: SparkSession, staging_path: str, counts_path: str, checkpoint: str) -> None:
     """Running loaded / accepted / rejected counts per export file.
-        parsed.unpersist()
-        lines.unpersist()
 
     The per-file sums live in the streaming state; each batch rewrites the
     small counts table with the complete current result.
@@ -149,8 +155,8 @@ def stream_golden_append(spark: SparkSession, landing: str, golden_path: str, co
             done = spark.read.parquet(counter_path).filter(F.col("batch_id") < batch_id)
             start += int(done.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
         build = G.build_golden(batch.select(*STAGING_COLUMNS), processed_at=dt.datetime.now(), start=start)
-        written = build.golden.count()  # a first batch without accepted rows leaves no table to count
         _replace_partition(build.golden, golden_path, "batch_id", batch_id)
+        written = _stored_rows(spark, golden_path, "batch_id", batch_id)
         counter = spark.createDataFrame([(written,)], "rows long")
         _replace_partition(counter, counter_path, "batch_id", batch_id)
 

@@ -97,3 +97,15 @@ def test_arriving_lines_are_parsed_once(spark, scratch, monkeypatch):
     _land(spark.createDataFrame(rows, INC.EXPORT_LINES), f"{scratch}/landing", 0)
     INC.stream_staging_load(spark, f"{scratch}/landing/*", f"{scratch}/stg", f"{scratch}/bad", f"{scratch}/chk")
     assert kept == [True] and spark.read.parquet(f"{scratch}/stg").count() == 1
+
+
+def test_golden_stream_reads_its_input_twice(spark, scratch, monkeypatch):
+    stored = []
+    replace = INC._replace_partition
+    monkeypatch.setattr(INC, "_replace_partition", lambda df, path, column, value: stored.append(path) or replace(df, path, column, value))
+    monkeypatch.setattr(INC, "_stored_rows", lambda *place, count=INC._stored_rows: stored.append("count") or count(*place))
+    _land(_staging_rows(spark, ["ALFA", "??"]), f"{scratch}/landing", 0)
+    INC.stream_golden_append(spark, f"{scratch}/landing/*", f"{scratch}/golden", f"{scratch}/counter", f"{scratch}/chk")
+    # Rows are counted where they are stored, not by building them again.
+    assert stored == [f"{scratch}/golden", "count", f"{scratch}/counter"]
+    assert spark.read.parquet(f"{scratch}/counter").first()["rows"] == 1
