@@ -46,9 +46,13 @@ def trigram_score_from_counts(shared: Column, size_a: Column, size_b: Column) ->
     )
 
 
+def shared_trigrams(ta: Column, tb: Column) -> Column:
+    """How many trigrams two sets have in common."""
+    return F.size(F.array_intersect(ta, tb))
+
+
 def trigram_similarity_arrays(ta: Column, tb: Column) -> Column:
-    shared = F.size(F.array_intersect(ta, tb))
-    return trigram_score_from_counts(shared, F.size(ta), F.size(tb))
+    return trigram_score_from_counts(shared_trigrams(ta, tb), F.size(ta), F.size(tb))
 
 
 def trigram_similarity(a: str | Column, b: str | Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from matchbook.operators.layout import compute_once
+from matchbook.operators.layout import compute_once, score_sets
 from matchbook.shipping import ship_package
 from matchbook.sources.tables import ensure_checkpoint_dir
 from matchbook.functions import similarity as S
@@ -144,9 +144,9 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
 def score_pairs(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Keep candidates whose standard names score strictly above ``threshold``."""
     sets = compute_once(pairs, _a=S.trigrams("empresa_a"), _b=S.trigrams("empresa_b"))
-    score = S.trigram_similarity_arrays(F.col("_a"), F.col("_b"))
     return (
-        sets.select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
+        score_sets(sets, "_a", "_b")
+        .select("id_a", "empresa_a", "id_b", "empresa_b", "score")
         .filter(S.passes(F.col("score"), threshold, strict=True))
     )
 

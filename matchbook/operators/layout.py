@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchbook.functions import similarity as S
+
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with new columns that are evaluated once per row.
@@ -18,7 +20,14 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def spread(df: DataFrame, key: str, rows: int) -> DataFrame:
+def score_sets(df: DataFrame, a: str, b: str) -> DataFrame:
+    """``df`` with ``score``, the similarity of its trigram sets ``a`` and ``b``, which are compared once per row."""
+    compared = compute_once(df, _shared=S.shared_trigrams(F.col(a), F.col(b)))
+    score = S.trigram_score_from_counts(F.col("_shared"), F.size(a), F.size(b))
+    return compared.withColumn("score", score).drop("_shared")
+
+
+def spread(df: DataFrame, key: str | list[str], rows: int) -> DataFrame:
     """``df`` partitioned by ``key`` into tasks of about ``rows`` rows.
 
     For rows that multiply in a later join: Spark plans tasks by the bytes it

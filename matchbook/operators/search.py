@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchbook.functions import similarity as S
-from matchbook.operators.layout import compute_once, spread
+from matchbook.operators.layout import compute_once, score_sets, spread
 from matchbook.sources.tables import ensure_checkpoint_dir
 
 def distinct_names(df: DataFrame, col: str = "nome_fantasia") -> DataFrame:
@@ -394,7 +394,7 @@ def trigram_matches_by_prefix(keys: DataFrame, key_col: str, terms: DataFrame, t
         .select("term_id", key_col, "_t", "_tt")
         .dropDuplicates(["term_id", key_col])
     )
-    scored = cand.select("term_id", key_col, S.trigram_similarity_arrays(F.col("_t"), F.col("_tt")).alias("score"))
+    scored = score_sets(cand, "_t", "_tt").select("term_id", key_col, "score")
     return scored.filter(S.passes(F.col("score"), threshold, strict=strict))
 
 
