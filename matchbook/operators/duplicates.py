@@ -16,6 +16,7 @@ per partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -103,6 +104,10 @@ def ranged_rows(golden: DataFrame, block_col: str = "fonetica_primaria", name_co
     return ranged.sortWithinPartitions(*keys)
 
 
+#: Rows whose pairs one task makes and scores: far fewer than their bytes suggest, as scoring is slow.
+ROWS_PER_TASK = 50_000
+
+
 def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
                    name_col: str = "nome_padronizado", id_col: str = "id_golden",
                    partitions: int | None = None, collation: str | None = None) -> DataFrame:
@@ -110,9 +115,12 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
 
     Rows with a NULL block are left out; '' is a block.  The per-partition
     pass is checkpointed so that the pairs and the boundary rows come from
-    the same run (the session needs a checkpoint directory).
+    the same run (the session needs a checkpoint directory).  Without a fixed
+    count, the number of ``partitions`` follows from the number of rows.
     """
     spark = golden.sparkSession
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(golden.count() / ROWS_PER_TASK))
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     ranged = ranged_rows(golden, block_col, name_col, id_col, partitions, collation)

@@ -141,3 +141,18 @@ def test_hot_block_is_spread_over_partitions(spark):
     assert len(sizes) == 10 and max(sizes) < 2 * (10000 / 10)
     got = sorted(tuple(r) for r in DUP.neighbor_pairs(golden, partitions=10).collect())
     assert got == sorted(tuple(r) for r in _window_pairs(golden).collect())
+
+
+def test_pairs_are_scored_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(DUP, "ROWS_PER_TASK", 10)
+    golden = spark.range(200).select(F.col("id").alias("id_golden"), F.format_string("PADARIA SOL %03d", "id").alias("nome_padronizado"),
+                                     F.lit("PTRS").alias("fonetica_primaria"))
+    pairs = DUP.neighbor_pairs(golden)
+    assert pairs.count() == 199 and pairs.rdd.getNumPartitions() >= 20
+
+
+def test_trigram_sets_of_a_pair_are_compared_once(spark):
+    pairs = spark.createDataFrame([(1, "PADARIA SOL", 2, "PADARIA SOLAR")], "id_a long, empresa_a string, id_b long, empresa_b string")
+    report = DUP.score_pairs(pairs)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("array_intersect") == 1
+    assert [r["id_b"] for r in report.collect()] == [2]
