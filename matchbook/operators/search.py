@@ -112,11 +112,18 @@ def trigram_vs_edit_search(df: DataFrame, col: str = "nome_fantasia", target: st
 
 def spelling_and_sound(name: Column, target: Column) -> tuple[Column, Column]:
     """How alike two texts are by edit distance and by Soundex, each from 0 to 1, unrounded."""
-    dist = S.edit_distance(name, target)
+    return spelling(name, target), sound(S.soundex_code(name), S.soundex_code(target))
+
+
+def spelling(name: Column, target: Column) -> Column:
+    """How alike two texts are by edit distance, from 0 to 1."""
     longest = F.greatest(F.length(name), F.length(target)).cast("double")
-    lev = F.greatest(F.lit(0.0), F.lit(1.0) - dist.cast("double") / longest)
-    sound = S.soundex_grade(S.soundex_code(name), S.soundex_code(target)).cast("double") / F.lit(4.0)
-    return lev, sound
+    return F.greatest(F.lit(0.0), F.lit(1.0) - S.edit_distance(name, target).cast("double") / longest)
+
+
+def sound(code: Column, target_code: Column) -> Column:
+    """How alike two Soundex codes are, from 0 to 1."""
+    return S.soundex_grade(code, target_code).cast("double") / F.lit(4.0)
 
 
 def hybrid_parts(name: Column, target: Column, trgm: Column,

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from matchbook.functions import similarity as S
 from matchbook.functions import text as T
 from matchbook.operators.golden import assign_surrogate_ids
-from matchbook.operators.layout import compute_once
-from matchbook.operators.search import spelling_and_sound
+from matchbook.operators.layout import compute_once, score_sets, spread
+from matchbook.operators.search import sound, spelling
 
 PARTS = ["trgm", "lev", "sound"]
 
+#: Names that one task scores: far fewer than their bytes suggest, as scoring is slow.
+NAMES_PER_TASK = 20_000
+
 
 def with_next_company(companies: DataFrame) -> DataFrame:
     """``(cnpj_basico, own, other)``: each legal name and the next one in sorted order, the first after the last."""
@@ -38,13 +41,13 @@ def scored_examples(names: DataFrame, companies: DataFrame) -> DataFrame:
     """
     pair = F.inline(F.array(F.struct(F.col("own").alias("target"), F.lit(1.0).alias("label")),
                             F.struct(F.col("other").alias("target"), F.lit(0.0).alias("label"))))
-    # Scoring costs far more than the rows' bytes suggest, so they are not left to be merged into a few tasks.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = names.repartition(tasks, "cnpj_basico", "name").join(companies, "cnpj_basico").select("name", "rows", pair)
-    lev, sound = spelling_and_sound(F.col("name"), F.col("target"))
-    sets = compute_once(pairs, _n=S.trigrams("name"), _t=S.trigrams("target"))
-    trgm = S.trigram_similarity_arrays(F.col("_n"), F.col("_t")).cast("double")
-    scored = sets.select(trgm.alias("trgm"), lev.alias("lev"), sound.alias("sound"), "label", "rows")
+    known = spread(names.join(companies, "cnpj_basico"), ["cnpj_basico", "name"], NAMES_PER_TASK)
+    coded = compute_once(known, _n=S.trigrams("name"), _code=S.soundex_code("name"))
+    pairs = coded.select("name", "rows", "_n", "_code", pair)
+    sets = compute_once(pairs, _t=S.trigrams("target"), _target_code=S.soundex_code("target"))
+    scored = score_sets(sets, "_n", "_t").select(
+        F.col("score").cast("double").alias("trgm"), spelling(F.col("name"), F.col("target")).alias("lev"),
+        sound(F.col("_code"), F.col("_target_code")).alias("sound"), "label", "rows")
     return scored.groupBy(*PARTS, "label").agg(F.sum("rows").alias("rows"))
 
 

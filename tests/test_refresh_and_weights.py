@@ -82,3 +82,13 @@ def test_examples_add_up_repeats(spark):
     got = {tuple(r) for r in weights.scored_examples(names, companies).collect()}
     assert got == {(1.0, 1.0, 1.0, 1.0, 3), (0.0, 0.0, 0.5, 0.0, 3)}
     assert weights.learn_weights(weights.scored_examples(names.limit(0), companies)).count() == 0
+
+
+def test_examples_are_scored_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(weights, "NAMES_PER_TASK", 10)
+    names = spark.createDataFrame([("1", f"SOL {i}", 1) for i in range(95)], "cnpj_basico string, name string, rows long")
+    companies = spark.createDataFrame([("1", "SOL", "MAR")], "cnpj_basico string, own string, other string")
+    scored = weights.scored_examples(names, companies)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [cnpj_basico" in plan and ", 10" in plan and plan.count("array_intersect") == 1
+    assert scored.agg({"rows": "sum"}).first()[0] == 190
