@@ -484,7 +484,8 @@ def phonetic_block_search(golden: DataFrame, terms: DataFrame, purposes: list[st
     Metaphone; rows whose primary key equals either key of the term are the
     candidates (two broadcast equi-joins), ranked by trigram similarity of
     standard names, then id.  This is the lookup the blocking keys serve:
-    only the term's blocks are read, never the whole table.
+    only rows of the terms' blocks are compared.  Each row's and each term's
+    trigram set is made once, before they meet.
     """
     from matchbook.functions.phonetics import double_metaphone_keys
     from matchbook.functions.text import standardize
@@ -496,9 +497,10 @@ def phonetic_block_search(golden: DataFrame, terms: DataFrame, purposes: list[st
         t.select("term_id", "_std", F.col("_k.alternate").alias("block"))
     ).filter(F.col("block").isNotNull()).distinct()
     g = golden.select("id_golden", "nome_padronizado", F.col("fonetica_primaria").alias("block"))
-    cand = g.join(keys, "block").select(
-        "term_id", "id_golden", "nome_padronizado", "block",
-        S.trigram_similarity("nome_padronizado", "_std").alias("score"),
+    rows = compute_once(g.join(keys, "block", "left_semi"), _name=S.trigrams("nome_padronizado"))
+    sets = rows.join(compute_once(keys, _term=S.trigrams("_std")), "block")
+    cand = score_sets(sets, "_name", "_term").select(
+        "term_id", "id_golden", "nome_padronizado", "block", "score"
     )
     w = Window.partitionBy("term_id").orderBy(F.desc("score"), "id_golden")
     return (

@@ -208,3 +208,9 @@ def test_shared_trigrams_are_counted_in_small_tasks(spark, monkeypatch):
     terms = spark.range(1).select(F.col("id").alias("term_id"), F.lit("PADARIA").alias("term"))
     found = SR.trigram_matches_by_counting(names, ["name"], "name", terms, 0.3)
     assert found.count() == 95 and found.rdd.getNumPartitions() == 10
+
+
+def test_phonetic_block_search_makes_each_trigram_set_once(golden, terms):
+    plan = SR.phonetic_block_search(golden, terms)._jdf.queryExecution().optimizedPlan().toString()
+    made = [line for line in plan.splitlines() if "regexp_extract_all" in line]
+    assert len(made) == 2 and all(line.count("regexp_extract_all") == 1 for line in made)
