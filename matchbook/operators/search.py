@@ -331,13 +331,18 @@ def cluster_postings(postings: DataFrame, partitions: int | None = None) -> Data
     return ranged.sortWithinPartitions(*keys)
 
 
+#: Postings whose rows are compared with all terms in one task.
+POSTINGS_PER_TASK = 250_000
+
+
 def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.3,
                     exclude: list[str] = ("phonetic_code",)) -> DataFrame:
     """Answer all terms from stored postings: the indexed form of the batch scan.
 
     ``postings`` come from ``cluster_postings``.  Stored by part, only the
     folders that hold a term's trigrams are read: the join on ``part`` prunes
-    the others when the query runs.
+    the others when the query runs.  Each posting found is sent once to the
+    task that has its row, and meets the terms there.
     """
     if threshold <= 0:
         raise ValueError("threshold must be above 0")
@@ -348,7 +353,8 @@ def postings_search(postings: DataFrame, terms: DataFrame, threshold: float = 0.
     if bounds is not None:
         p = p.filter(F.col("n_name").between(*bounds))
     tg = tg.select("*", _part("trigram"))
-    joined = p.join(tg, (p["part"] == tg["part"]) & (p["trigram"] == tg["trigram"]) & _size_bounds_ok(p["n_name"], tg["n_term"], threshold))
+    found = spread(p.join(tg, ["part", "trigram"], "left_semi").drop("part"), "id_golden", POSTINGS_PER_TASK)
+    joined = found.join(tg, (found["trigram"] == tg["trigram"]) & _size_bounds_ok(found["n_name"], tg["n_term"], threshold))
     # Both sizes are fixed per term and per row, so they ride along as aggregates.
     shared = joined.groupBy("term_id", "id_golden").agg(
         F.count(F.lit(1)).alias("_shared"), F.max("n_name").alias("n_name"), F.max("n_term").alias("n_term")

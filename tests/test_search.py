@@ -214,3 +214,12 @@ def test_phonetic_block_search_makes_each_trigram_set_once(golden, terms):
     plan = SR.phonetic_block_search(golden, terms)._jdf.queryExecution().optimizedPlan().toString()
     made = [line for line in plan.splitlines() if "regexp_extract_all" in line]
     assert len(made) == 2 and all(line.count("regexp_extract_all") == 1 for line in made)
+
+
+def test_postings_meet_the_terms_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(SR, "POSTINGS_PER_TASK", 100)
+    names = spark.range(1, 96).select(F.col("id").alias("id_golden"), F.concat(F.lit("PADARIA "), "id").alias("nome_padronizado"))
+    terms = spark.range(5).select(F.col("id").alias("term_id"), F.lit("PADARIA").alias("term"), F.lit("any").alias("purpose"))
+    found = SR.postings_search(SR.cluster_postings(SR.build_trigram_postings(names)), terms)
+    # Each name shares the eight trigrams of PADARIA: 760 postings, whatever the number of terms.
+    assert found.count() == 5 * 95 and found.rdd.getNumPartitions() == 8
