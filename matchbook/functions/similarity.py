@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from matchbook.functions.text import col_of
 
-# A window starting at each position: two spaces and a word character (the
-# start of a word), or any character, a word character and any character.
-_TRIGRAM_WINDOW = "(?=(  [^ ]|.[^ ].))"
+# A window starting at each position: any character, a word character and any
+# character, or two spaces and a word character (the start of a word).  The
+# more frequent form is tried first.
+_TRIGRAM_WINDOW = "(?=(.[^ ].|  [^ ]))"
 _NON_WORD_RUN = r"[^\p{L}\p{Nd}]+"
+_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
 
 def trigrams(c: str | Column) -> Column:
@@ -36,6 +38,11 @@ def trigrams(c: str | Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(_TRIGRAM_WINDOW), 1))
 
 
+def has_trigrams(c: str | Column) -> Column:
+    """True when a text holds a letter or digit, so that its trigram set is not empty."""
+    return F.lower(col_of(c)).rlike(_WORD_CHARACTER)
+
+
 def trigram_score_from_counts(shared: Column, size_a: Column, size_b: Column) -> Column:
     """Similarity as a 32-bit float from the shared count and both set sizes."""
     union = size_a + size_b - shared

@@ -150,11 +150,17 @@ def neighbor_pairs(golden: DataFrame, block_col: str = "fonetica_primaria",
 
 
 def score_pairs(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Keep candidates whose standard names score strictly above ``threshold``."""
-    sets = compute_once(pairs, _a=S.trigrams("empresa_a"), _b=S.trigrams("empresa_b"))
+    """Keep candidates whose standard names score strictly above ``threshold``.
+
+    Trigram sets are made for different names only.  A name scores 1 with
+    itself, or 0 if it has no trigrams.
+    """
+    a, b = F.col("empresa_a"), F.col("empresa_b")
+    sets = compute_once(pairs, _a=F.when(a != b, S.trigrams(a)), _b=F.when(a != b, S.trigrams(b)))
+    score = F.when(a == b, S.has_trigrams(a).cast("float")).otherwise(F.col("score"))
     return (
         score_sets(sets, "_a", "_b")
-        .select("id_a", "empresa_a", "id_b", "empresa_b", "score")
+        .select("id_a", "empresa_a", "id_b", "empresa_b", score.alias("score"))
         .filter(S.passes(F.col("score"), threshold, strict=True))
     )
 
@@ -221,18 +227,25 @@ def top_duplicates(pairs: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def audit_duplicate_pairs(pairs: DataFrame, golden: DataFrame, min_score: float = 0.99) -> DataFrame:
+def near_identical(pairs: DataFrame, min_score: float = 0.99) -> DataFrame:
+    """The pairs with at least ``min_score``, as ``(id_a, id_b, score)``."""
+    return pairs.filter(S.passes(F.col("score"), min_score, strict=False)).select("id_a", "id_b", "score")
+
+
+def audit_duplicate_pairs(pairs: DataFrame, golden: DataFrame, min_score: float = 0.99, few: bool = False) -> DataFrame:
     """Near-identical pairs beside both original and both standard names.
 
-    The pairs are filtered before the two inner equi-joins to golden.
+    The pairs are filtered before the two inner equi-joins to golden.  A
+    ``few`` pairs are broadcast, so that golden is not shuffled for them.
     """
     g = golden.select("id_golden", "nome_original", "nome_padronizado")
     a = g.select(F.col("id_golden").alias("id_a"), F.col("nome_original").alias("original_a"),
                  F.col("nome_padronizado").alias("limpo_a"))
     b = g.select(F.col("id_golden").alias("id_b"), F.col("nome_original").alias("original_b"),
                  F.col("nome_padronizado").alias("limpo_b"))
-    strong = pairs.filter(S.passes(F.col("score"), min_score, strict=False)).select("id_a", "id_b", "score")
-    return strong.join(a, "id_a").join(b, "id_b").select(
+    strong = near_identical(pairs, min_score)
+    named = F.broadcast(F.broadcast(strong).join(a, "id_a")) if few else strong.join(a, "id_a")
+    return named.join(b, "id_b").select(
         "id_a", "original_a", "limpo_a", "id_b", "original_b", "limpo_b", "score"
     )
 

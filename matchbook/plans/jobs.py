@@ -353,8 +353,14 @@ def audit_duplicate_pairs(spark, data_dir):
 
 
 def audit_sample(spark, data_dir, n: int = 20, seed: int = DEFAULT_SEED):
-    """A repeatable random sample of 20 audited pairs."""
-    return sampling.sample_rows(audit_duplicate_pairs(spark, data_dir), n, "id_a", seed)
+    """A repeatable random sample of 20 audited pairs.
+
+    Every audited pair can be drawn.  The names are joined to the drawn pairs
+    only: both ids of a pair are golden rows, so the join loses none.
+    """
+    drawn = sampling.sample_rows(DUP.near_identical(report_table(spark, data_dir)), n, "id_a", seed)
+    audited = DUP.audit_duplicate_pairs(drawn, golden_table(spark, data_dir), few=True)
+    return sampling.sample_rows(audited, n, "id_a", seed)  # in the order of the draw
 
 
 def duplicate_report_whole_word(spark, data_dir):

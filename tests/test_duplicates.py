@@ -156,3 +156,11 @@ def test_trigram_sets_of_a_pair_are_compared_once(spark):
     report = DUP.score_pairs(pairs)
     assert report._jdf.queryExecution().optimizedPlan().toString().count("array_intersect") == 1
     assert [r["id_b"] for r in report.collect()] == [2]
+
+
+def test_equal_names_are_scored_without_trigram_sets(spark):
+    rows = [(1, "PADARIA SOL", 2, "PADARIA SOL"), (3, "*** /", 4, "*** /"), (5, "", 6, ""), (7, "ÇÃÉ", 8, "ÇÃÉ"), (9, None, 10, None),
+            (11, "PADARIA SOL", 12, "padaria/sol"), (13, "PADARIA SOL", 14, "PADARIA SUL")]
+    report = DUP.score_pairs(spark.createDataFrame(rows, "id_a long, empresa_a string, id_b long, empresa_b string"))
+    assert "CASE WHEN NOT (empresa_a" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["id_a"], r["score"]) for r in report.collect()) == [(1, 1.0), (7, 1.0), (11, 1.0)]

@@ -3,7 +3,11 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from matchbook.operators import sampling
 from matchbook.plans import jobs
+from matchbook.schemas import STAGING_COLUMNS
 
 
 def trigrams(name):
@@ -51,3 +55,18 @@ def test_tables_of_an_earlier_golden_build_are_made_again(spark, small, scratch)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert seen[0] != seen[1] and sorted(seen[0].values()) == sorted(seen[1].values())
+
+
+def test_sampled_pairs_get_their_names_without_a_shuffle_of_the_golden_table(spark, scratch):
+    rows = spark.range(60).select(*[F.lit(None).cast("string").alias(c) for c in STAGING_COLUMNS if c not in ("cnpj_basico", "nome_fantasia")],
+                                  F.format_string("%08d", "id").alias("cnpj_basico"), F.format_string("PADARIA SOL %d", "id").alias("nome_fantasia"))
+    rows.write.parquet(os.path.join(scratch, "establishments_raw.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a large golden table
+        sample = jobs.audit_sample(spark, scratch)
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+        audited = sampling.sample_rows(jobs.audit_duplicate_pairs(spark, scratch), 20, "id_a", jobs.DEFAULT_SEED)
+        assert sample.count() == 20 and sample.collect() == audited.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
